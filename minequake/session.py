@@ -32,9 +32,32 @@ def build_session(master: str = "local[*]", partitions: int = 8, app: str = "min
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
+    ship_package(spark)
     return spark
 
 
+_SHIPPED: set = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the session's Python workers.
+
+    Grouped-map and Pandas UDF tasks import operator code on the executors; a
+    zip of the package is added once per session with ``addPyFile``, which
+    distributes it to every executor of a cluster.
+    """
+    key = id(spark.sparkContext)
+    if key in _SHIPPED:
+        return
+    import shutil
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    out_dir = tempfile.mkdtemp(prefix="minequake-pkg-")
+    archive = shutil.make_archive(os.path.join(out_dir, "minequake"), "zip",
+                                  root_dir=os.path.dirname(pkg_dir), base_dir="minequake")
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(key)
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder of the cluster.
 
