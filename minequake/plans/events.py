@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from minequake import SITE_TZ
@@ -118,10 +118,12 @@ def _arrival_travel_times(spark, root):
 def estimate_origin_time(spark: SparkSession, root: str) -> DataFrame:
     """Origin time per event: mean of pick time minus straight-ray travel time."""
     j = _arrival_travel_times(spark, root)
-    g = j.groupBy("event_id").agg(F.count(F.lit(1)).alias("n_arrivals"),
-                                  F.avg(F.unix_micros("pick_time") - F.col("tt") * 1e6).alias("_m"))
+    ref = F.min(F.unix_micros("pick_time")).over(Window.partitionBy("event_id"))
+    j = j.withColumn("_ref", ref).withColumn("_r", (F.unix_micros("pick_time") - F.col("_ref")) - F.col("tt") * 1e6)
+    g = j.groupBy("event_id").agg(F.count(F.lit(1)).alias("n_arrivals"), F.first("_ref").alias("_ref"),
+                                  F.avg("_r").alias("_m"))
     return g.select("event_id", "n_arrivals",
-                    F.timestamp_micros(F.floor(F.col("_m") + 0.5).cast("bigint")).alias("origin_time"))
+                    F.timestamp_micros(F.col("_ref") + F.floor(F.col("_m") + 0.5).cast("bigint")).alias("origin_time"))
 
 
 def time_residuals(spark: SparkSession, root: str) -> DataFrame:
