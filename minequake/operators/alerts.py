@@ -32,7 +32,7 @@ def large_event_alerts(catalog: DataFrame, as_of, thresholds=(0.0, 1.0, 2.0),
     return ev.select("event_id", "time_utc", "magnitude", "alert_level", "label", "subject")
 
 
-EPOCH_SECONDS = r"^\s*-?[0-9]+(\.[0-9]+)?\s*$"
+EPOCH_SECONDS = r"^\s*-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?\s*$"
 
 
 def parse_last_heard(message: Column) -> Column:
@@ -83,15 +83,32 @@ def heartbeat_alerts(heartbeats: DataFrame, level1: float = 5.0, level2: float =
                                                                             & F.col("_last").isNotNull())
     d = (F.unix_micros("_t") - F.unix_micros("_last")) / 60e6
     u = u.select("source", F.col("_t").alias("check_time"), d.alias("silence_minutes"))
-    u = u.withColumn("alert_level", F.when(F.col("silence_minutes") > level2, 2)
-                     .when(F.col("silence_minutes") > level1, 1).otherwise(0).cast("int"))
+    return silence_states(u, level1, level2, recurrence)
+
+
+def silence_states(checks: DataFrame, level1: float = 5.0, level2: float = 15.0,
+                   recurrence: float = 60.0) -> DataFrame:
+    """Level and notification flag from ``source, check_time, silence_minutes`` rows.
+
+    Consecutive checks of a source at the same level form a run; entering 1
+    (from 0 or 2) or 2 notifies, and a run at level 2 notifies again whenever
+    ``recurrence`` minutes have passed since its last notification.
+    """
+    u = checks.withColumn("alert_level", F.when(F.col("silence_minutes") > level2, 2)
+                          .when(F.col("silence_minutes") > level1, 1).otherwise(0).cast("int"))
     ws = Window.partitionBy("source").orderBy("check_time")
     prev = F.coalesce(F.lag("alert_level").over(ws), F.lit(0))
     u = u.withColumn("_change", (F.col("alert_level") != prev).cast("int"))
     u = u.withColumn("_run", F.sum("_change").over(ws.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     run_start = F.min("check_time").over(Window.partitionBy("source", "_run"))
     since = (F.unix_micros("check_time") - F.unix_micros(run_start)) / 60e6
-    rec = F.pmod(since, F.lit(float(recurrence))) == 0
+    u = u.withColumn("_since", since)
+    # Within a level-2 run the last notification is the latest check at least
+    # ``recurrence`` minutes after the previous one; with checks every minute this
+    # is every ``recurrence`` minutes from the start of the run.
+    rec = F.floor(F.col("_since") / recurrence) > F.floor(
+        F.coalesce(F.lag("_since").over(Window.partitionBy("source", "_run").orderBy("check_time")), F.lit(-1.0))
+        / recurrence)
     notify = ((F.col("alert_level") == 1) & (F.col("_change") == 1)) | \
         ((F.col("alert_level") == 2) & ((F.col("_change") == 1) | rec))
     return u.withColumn("notify", notify).select("source", "check_time", "silence_minutes", "alert_level", "notify")
