@@ -240,3 +240,73 @@ def silent_sensors(spark: SparkSession, root: str, as_of=None, ttl_minutes: floa
 def trigger_amplitude(spark: SparkSession, root: str, half_width: float = 0.01) -> DataFrame:
     """Peak absolute amplitude within ``half_width`` of each trigger onset."""
     return rc.trigger_amplitude(load(spark, root, "sensor_triggers"), _rec(spark, root), half_width)
+
+
+def filter_traces(spark: SparkSession, root: str, low: float = 15.0, high: float | None = None,
+                  corners: int = 4, zerophase: bool = False) -> DataFrame:
+    """Butterworth high-pass (default 15 Hz) or band-pass filtered event traces.
+
+    Traces with NaN samples are zero-filled first, as the filter would spread
+    a NaN over the rest of the trace.
+    """
+    from minequake.operators.response import bandpass
+    t = _traces(spark, root)
+    return t.select("event_id", "kind", "sensor", "channel", "start_time", "sample_rate",
+                    bandpass(tr.fill_nan(F.col("samples")), F.col("sample_rate"), low, high, corners, zerophase)
+                    .alias("samples"))
+
+
+def _with_sensor(spark, root, traces):
+    s = load(spark, root, "sensors").select("sensor", "motion", "resonance_hz", "damping",
+                                            F.col("x").alias("sx"), F.col("y").alias("sy"), F.col("z").alias("sz"))
+    return traces.join(s, "sensor")
+
+
+def remove_response(spark: SparkSession, root: str, output: str = "velocity",
+                    water_level_db: float = 60.0) -> DataFrame:
+    """Event traces converted to ground acceleration, velocity or displacement."""
+    from minequake.operators import response as rp
+    t = _with_sensor(spark, root, _traces(spark, root))
+    return t.select("event_id", "kind", "sensor", "channel", "start_time", "sample_rate", F.lit(output).alias("output"),
+                    rp.remove_response(F.col("samples"), F.col("sample_rate"), F.col("calib"), F.col("motion"),
+                                       F.col("resonance_hz"), F.col("damping"), output, water_level_db).alias("samples"))
+
+
+def peak_motion_report(spark: SparkSession, root: str, vp: float = 5800.0, vs: float = 3400.0) -> DataFrame:
+    """Peak ground velocity, acceleration and displacement per event and sensor.
+
+    Fixed-length traces without NaN or silence are converted to each motion,
+    combined per sensor into a composite and their absolute peaks taken. Rays
+    run straight from the catalog location to the sensor; angles are degrees.
+    """
+    from minequake.functions.geometry import azimuth, takeoff
+    from minequake.functions.time import to_epoch_ns
+    from minequake.operators import response as rp
+    t = tr.drop_dead_traces(_traces(spark, root).where(F.col("kind") == "fixed"))
+    t = _with_sensor(spark, root, t)
+    peaks = {}
+    for out, name in (("velocity", "ppv"), ("acceleration", "ppa"), ("displacement", "ppd")):
+        conv = t.select("event_id", "kind", "sensor", "channel", "start_time",
+                        rp.remove_response(F.col("samples"), F.col("sample_rate"), F.col("calib"), F.col("motion"),
+                                           F.col("resonance_hz"), F.col("damping"), out).alias("samples"))
+        comp = tr.composite(conv)
+        peaks[name] = comp.select("event_id", "sensor", F.array_max(F.transform("samples", lambda x: F.abs(x))).alias(name))
+    p = peaks["ppv"].join(peaks["ppa"], ["event_id", "sensor"]).join(peaks["ppd"], ["event_id", "sensor"])
+    c = load(spark, root, "event_catalog").where(F.col("x").isNotNull() & F.col("y").isNotNull() & F.col("z").isNotNull())
+    s = load(spark, root, "sensors").select("sensor", F.col("x").alias("sensor_x"), F.col("y").alias("sensor_y"),
+                                            F.col("z").alias("sensor_z"))
+    j = p.join(c.select("event_id", "time_utc", F.col("x").alias("event_x"), F.col("y").alias("event_y"),
+                        F.col("z").alias("event_z"), "magnitude", "static_stress_drop", "energy"), "event_id") \
+        .join(s, "sensor")
+    dist = distance3d(F.col("event_x"), F.col("event_y"), F.col("event_z"), F.col("sensor_x"), F.col("sensor_y"),
+                      F.col("sensor_z"))
+    j = j.withColumn("euclidean_distance", dist)
+    return j.select("event_id", "sensor", (to_epoch_ns(F.col("time_utc"))).alias("time_epoch"), "time_utc",
+                    "event_x", "event_y", "event_z", "sensor_x", "sensor_y", "sensor_z", "magnitude",
+                    "euclidean_distance", F.col("euclidean_distance").alias("distance"),
+                    F.col("euclidean_distance").alias("p_ray_length"), F.col("euclidean_distance").alias("s_ray_length"),
+                    F.coalesce(F.degrees(azimuth(F.col("event_x") - F.col("sensor_x"), F.col("event_y") - F.col("sensor_y"))),
+                               F.lit(0.0)).alias("back_azimuth"),
+                    F.coalesce(F.degrees(takeoff(F.col("sensor_z") - F.col("event_z"), F.col("euclidean_distance"))),
+                               F.lit(0.0)).alias("takeoff_angle"),
+                    "ppv", "ppa", "ppd", "static_stress_drop", "energy")
