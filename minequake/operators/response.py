@@ -143,7 +143,8 @@ def _remove_one(x, rate, calib, motion, resonance, damping, output, water_level_
         spec[0] = 0.0
     power = OUTPUT_POWER[output] - native
     if power != 0:
-        factor = np.where(w > 0, s ** power, 0.0)
+        factor = np.zeros_like(s)
+        factor[w > 0] = s[w > 0] ** power
         spec = spec * factor
     return np.fft.irfft(spec, nfft)[:n]
 
