@@ -334,9 +334,16 @@ def trim(samples: Column, start: Column, rate: Column, lo: Column, hi: Column,
     i0 = F.ceil(vs - F.lit(0.5)).cast("int")
     i1 = F.floor(ve + F.lit(0.5)).cast("int")
     if pad:
-        idx = F.when(i1 >= i0, F.sequence(i0, i1)).otherwise(F.array().cast("array<int>"))
-        vals = F.transform(idx, lambda i: F.when((i >= 0) & (i < n), F.element_at(samples, i + 1))
-                           .otherwise(F.lit(0.0)))
+        # zeros before the trace, the overlapping slice, zeros after it: linear
+        # in the output length, with no per-index lookups into the array
+        a = F.greatest(i0, F.lit(0))
+        b = F.least(i1, n - 1)
+        lead = F.greatest(F.least(i1, F.lit(-1)) - i0 + 1, F.lit(0))
+        trail = F.greatest(i1 - F.greatest(i0, n) + 1, F.lit(0))
+        mid = F.when(b >= a, F.slice(samples, a + 1, b - a + 1)).otherwise(F.array().cast("array<double>"))
+        vals = F.when(i1 >= i0, F.concat(F.array_repeat(F.lit(0.0), lead), mid,
+                                         F.array_repeat(F.lit(0.0), trail))) \
+            .otherwise(F.array().cast("array<double>"))
         first = i0
     else:
         a = F.greatest(i0, F.lit(0))

@@ -96,3 +96,70 @@ def pick_phases(spark: SparkSession, root: str, vp: float = gr.VP, vs: float = g
                  F.timestamp_micros(us + F.round(d / vp * 1e6).cast("bigint")).alias("p_time"),
                  F.timestamp_micros(us + F.round(d / vs * 1e6).cast("bigint")).alias("s_time"))
     return ch.pick_phases(t, p, search_s, before_s, after_s)
+
+
+def locate_by_stacking(spark: SparkSession, root: str, decimate_hz: float = 500.0) -> DataFrame:
+    """Location, origin time and normalized stacked power per event from its
+    two-second waveforms."""
+    from minequake.operators import stacking as st
+    return st.locate_by_stacking(_traces(spark, root), load(spark, root, "sensors"), decimate_hz=decimate_hz)
+
+
+def longest_traces(spark: SparkSession, root: str) -> DataFrame:
+    """Per event, sensor and channel, its longest waveform of any kind."""
+    t = load(spark, root, "event_traces")
+    dur = F.size("samples") / F.col("sample_rate")
+    g = t.groupBy("event_id", "sensor", "channel").agg(
+        F.max_by(F.struct("kind", "start_time", "sample_rate", "samples"), dur).alias("_t"))
+    return g.select("event_id", "sensor", "channel", "_t.*")
+
+
+def elect_window(spark: SparkSession, root: str, offsets=(-1.5, -0.5, 0.5, 1.5), seconds: float = 2.0,
+                 low: float = 60.0, high: float = 500.0) -> DataFrame:
+    """Per event: locate in each two-second window starting at the catalog time
+    plus an offset, after a 60-500 Hz band-pass, and keep the window with the
+    highest normalized power (ties: earliest offset).
+
+    Each sensor channel contributes its longest waveform; the part of a window it
+    does not cover is zero."""
+    from minequake.operators import stacking as st
+    from minequake.operators import traces as tr
+    from minequake.operators.response import bandpass
+    c = load(spark, root, "event_catalog").select("event_id", "time_utc")
+    t = longest_traces(spark, root).join(c, "event_id")
+    t = t.withColumn("offset", F.explode(F.array(*[F.lit(float(o)) for o in offsets])))
+    lo = F.timestamp_micros(F.unix_micros("time_utc") + (F.col("offset") * 1e6).cast("bigint"))
+    hi = F.timestamp_micros(F.unix_micros("time_utc") + ((F.col("offset") + seconds) * 1e6).cast("bigint"))
+    t = t.withColumn("_w", tr.trim(tr.fill_nan(F.col("samples")), F.col("start_time"), F.col("sample_rate"), lo, hi,
+                                   pad=True))
+    t = t.select("event_id", "offset", "sensor", "channel", F.col("_w.start_time").alias("start_time"),
+                 "sample_rate", bandpass(F.col("_w.samples"), F.col("sample_rate"), low, high).alias("samples"))
+    loc = st.locate_by_stacking(t, load(spark, root, "sensors"), keys=("event_id", "offset"))
+    best = loc.groupBy("event_id").agg(
+        F.max_by(F.struct("offset", "x", "y", "z", "origin_time", "power", "n_sensors"),
+                 F.struct("power", (-F.col("offset")).alias("_o"))).alias("_b"))
+    return best.select("event_id", "_b.*")
+
+
+def context_from_arrivals(spark: SparkSession, root: str, pad_s: float = 10.0, taper_fraction: float = 0.05,
+                          taper_s: float = 0.005) -> DataFrame:
+    """Per upstream event: the context traces of the sensor with the smallest
+    arrival distance among sensors that have one, linearly detrended, tapered
+    and zero-padded to ``pad_s`` before and after the preferred origin time."""
+    from minequake.operators import traces as tr
+    cur = ev.current_versions(load(spark, root, "quake_events"))
+    arr = ev.resolve_arrivals(cur).where(F.col("distance").isNotNull()).select("event_id", "sensor", "distance")
+    ctx = _traces(spark, root, "context")
+    have = ctx.select("event_id", "sensor").distinct()
+    best = arr.join(have, ["event_id", "sensor"]).groupBy("event_id").agg(
+        F.min_by(F.struct("sensor", "distance"), F.struct("distance", "sensor")).alias("_b"))
+    best = best.select("event_id", "_b.sensor", "_b.distance").join(_origins(cur).select("event_id", "origin_time"),
+                                                                   "event_id")
+    t = ctx.join(best, ["event_id", "sensor"])
+    prepared = tr.taper(tr.detrend(F.col("samples"), "linear"), F.col("sample_rate"), taper_fraction, taper_s)
+    lo = F.timestamp_micros(F.unix_micros("origin_time") - int(pad_s * 1e6))
+    hi = F.timestamp_micros(F.unix_micros("origin_time") + int(pad_s * 1e6))
+    t = t.withColumn("_p", prepared)
+    t = t.withColumn("_c", tr.trim(F.col("_p"), F.col("start_time"), F.col("sample_rate"), lo, hi, pad=True))
+    return t.select("event_id", "sensor", "channel", "distance", "origin_time", "sample_rate",
+                    F.col("_c.start_time").alias("start_time"), F.col("_c.samples").alias("samples"))

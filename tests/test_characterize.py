@@ -150,3 +150,49 @@ def test_moment_and_energy_aggregate_per_event(spark):
     assert en["e1"].energy_p == pytest.approx(sum(ep) / 2)
     assert en["e1"].energy_s == pytest.approx(es)
     assert en["e1"].energy == pytest.approx(sum(ep) / 2 + es)
+
+
+def _synthetic_event(grid, src, origin_us, rate=2000.0, n=4000):
+    """Made-up impulsive arrivals at six sensors around a known source."""
+    import pandas as pd
+    sensors = [(1100.0, 2100.0, -900.0), (2500.0, 2100.0, -900.0), (1100.0, 3200.0, -300.0),
+               (2500.0, 3200.0, -300.0), (1800.0, 2600.0, -950.0), (1800.0, 2600.0, -200.0)]
+    start_us = origin_us - 200_000
+    rows = []
+    for k, (x, y, z) in enumerate(sensors):
+        d = math.dist(src, (x, y, z))
+        i = int(round(((origin_us - start_us) / 1e6 + d / 5800.0) * rate))
+        sig = np.zeros(n)
+        sig[i:i + 20] = np.hanning(20) * 100.0
+        rows.append({"event_id": "e", "sensor": str(k), "channel": "Z",
+                     "start_time": pd.Timestamp(start_us, unit="us"), "sample_rate": rate, "samples": sig,
+                     "sx": x, "sy": y, "sz": z})
+    return pd.DataFrame(rows)
+
+
+def test_stacking_recovers_a_known_source():
+    from minequake.operators import stacking as st
+    from minequake.operators.grid import Grid
+    grid = Grid()
+    src = (grid.x0 + 14 * grid.spacing, grid.y0 + 9 * grid.spacing, grid.z0 + 7 * grid.spacing)
+    origin_us = 1_772_409_600_000_000
+    out = st.locate_group(_synthetic_event(grid, src, origin_us), ["event_id"], grid, 5800.0, 500.0, 3)
+    r = out.iloc[0]
+    assert math.dist((r["x"], r["y"], r["z"]), src) <= grid.spacing
+    assert abs(r["origin_time"].value // 1000 - origin_us) < 15_000
+    assert r["power"] > 0.8 and r["n_sensors"] == 6
+
+
+def test_trim_pads_without_per_sample_lookups(spark):
+    from pyspark.sql import functions as F
+    from minequake.operators import traces as tr
+    t0 = dt.datetime(2026, 3, 2)
+    df = spark.createDataFrame([(t0, 10.0, [1.0, 2.0, 3.0, 4.0])], "start_time timestamp, rate double, s array<double>")
+    cases = [(-0.2, 0.14, [0.0, 0.0, 1.0, 2.0]), (-0.2, 0.15, [0.0, 0.0, 1.0, 2.0, 3.0]), (0.1, 0.6, [2.0, 3.0, 4.0, 0.0, 0.0, 0.0]),
+             (-0.1, 0.4, [0.0, 1.0, 2.0, 3.0, 4.0, 0.0]), (0.5, 0.7, [0.0, 0.0, 0.0]), (0.1, 0.2, [2.0, 3.0])]
+    for lo, hi, want in cases:
+        lo_c = F.lit(t0 + dt.timedelta(seconds=lo)) if lo >= 0 else F.lit(t0 - dt.timedelta(seconds=-lo))
+        got = df.select(tr.trim(F.col("s"), F.col("start_time"), F.col("rate"), lo_c,
+                                F.lit(t0 + dt.timedelta(seconds=hi)), pad=True).alias("c")).first().c
+        assert got.samples == want
+        assert got.start_time == t0 + dt.timedelta(seconds=round(lo, 1))
