@@ -139,8 +139,15 @@ def attach_rays(spark: SparkSession, root: str, vp: float = gr.VP, vs: float = g
     """Straight rays from each event's origin to every inventory sensor, P and S,
     with the arrival whose pick has that sensor and phase."""
     cur = ev.with_preferred(_current(spark, root)).where(F.col("_origin").isNotNull())
+    # Once per event: each arrival in order with the sensor and phase of every
+    # pick sharing its id, so a ray looks up its arrival in one short scan.
+    resolved = F.flatten(F.transform(
+        F.col("_origin.arrivals"), lambda a: F.transform(
+            F.filter("picks", lambda p: p["pick_id"] == a["pick_id"]),
+            lambda p: F.struct(p["sensor"].alias("sensor"), p["phase"].alias("phase"),
+                               a["arrival_id"].alias("arrival_id")))))
     o = cur.select("event_id", F.col("_origin.x").alias("ox"), F.col("_origin.y").alias("oy"),
-                   F.col("_origin.z").alias("oz"), F.col("_origin.arrivals").alias("_arr"), "picks")
+                   F.col("_origin.z").alias("oz"), resolved.alias("_arr"))
     sensors = load(spark, root, "sensors").select("sensor", F.col("x").alias("sx"), F.col("y").alias("sy"),
                                                   F.col("z").alias("sz"))
     phases = F.explode(F.array(F.struct(F.lit("P").alias("phase"), F.lit(vp).alias("v")),
@@ -148,9 +155,7 @@ def attach_rays(spark: SparkSession, root: str, vp: float = gr.VP, vs: float = g
     j = o.crossJoin(gr.checked_broadcast(sensors)).withColumn("_ph", phases)
     length = distance3d(F.col("ox"), F.col("oy"), F.col("oz"), F.col("sx"), F.col("sy"), F.col("sz"))
     j = j.withColumn("length", length)
-    matching = F.filter("_arr", lambda a: F.exists(
-        "picks", lambda p: (p["pick_id"] == a["pick_id"]) & (p["sensor"] == F.col("sensor"))
-        & (p["phase"] == F.col("_ph.phase"))))
+    matching = F.filter("_arr", lambda a: (a["sensor"] == F.col("sensor")) & (a["phase"] == F.col("_ph.phase")))
     return j.select(
         "event_id", "sensor", F.col("_ph.phase").alias("phase"),
         F.try_element_at(matching, F.lit(1))["arrival_id"].alias("arrival_id"), "length",
