@@ -259,3 +259,15 @@ def read_inventory(spark: SparkSession, root: str) -> DataFrame:
     """The clean sensor dimension: one row per sensor and real channel."""
     from minequake.sources.inventory import read_inventory as inv
     return inv(load(spark, root, "sensors"))
+
+
+def event_xml_exchange(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Export the current upstream events as XML documents and import them back.
+
+    ``out`` is the folder for the documents (a new folder below the shared
+    checkpoint folder by default); the result is the imported events."""
+    from minequake.session import scratch_path
+    from minequake.sources import event_xml
+    path = out or scratch_path(spark, "event-xml")
+    event_xml.write_event_xml(_current(spark, root), path)
+    return event_xml.read_event_xml(spark, path)
