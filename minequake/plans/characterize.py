@@ -163,3 +163,74 @@ def context_from_arrivals(spark: SparkSession, root: str, pad_s: float = 10.0, t
     t = t.withColumn("_c", tr.trim(F.col("_p"), F.col("start_time"), F.col("sample_rate"), lo, hi, pad=True))
     return t.select("event_id", "sensor", "channel", "distance", "origin_time", "sample_rate",
                     F.col("_c.start_time").alias("start_time"), F.col("_c.samples").alias("samples"))
+
+
+def characterize_events(spark: SparkSession, root: str, out: str | None = None, vp: float = gr.VP,
+                        vs: float = gr.VS, min_snr_db: float = 3.0, grid: gr.Grid = gr.Grid(),
+                        processed_at=None) -> DataFrame:
+    """The full characterization of stored catalog events from their waveforms.
+
+    Picks near the catalog's predicted arrivals (at least ``min_snr_db``) relocate
+    each event by grid search; the picks then serve as arrivals for the pulse,
+    spectrum and energy measures at the new location, giving moment magnitude,
+    corner frequency, phase energies, source parameters and a focal mechanism.
+    Events without usable picks keep their location; measures left empty keep the
+    stored values. Returns the updated rows of the events that had picks, with
+    ``strike``, ``dip`` and ``rake`` added. With ``out`` the merged catalog is written as a new snapshot
+    below ``out/catalog`` and the straight rays below ``out/rays``.
+    """
+    from minequake.operators import catalog as cat
+    from minequake.sources import catalog_io
+    catalog = load(spark, root, "event_catalog")
+    sensors = load(spark, root, "sensors")
+    picks = pick_phases(spark, root, vp, vs).where(F.col("snr_db") >= min_snr_db)
+    pos = sensors.select("sensor", F.col("x").alias("sx"), F.col("y").alias("sy"), F.col("z").alias("sz"))
+    p = picks.select("event_id", "sensor", "phase", F.unix_micros("pick_time").alias("pick_us")) \
+        .join(F.broadcast(pos), "sensor")
+    loc = gr.grid_search_picks(p, grid, vp, vs)
+    npick = picks.groupBy("event_id").agg(F.count(F.lit(1)).cast("int").alias("_npick"))
+    base = catalog.select("event_id", "time_utc", "x", "y", "z").join(
+        loc.select("event_id", F.col("x").alias("_lx"), F.col("y").alias("_ly"), F.col("z").alias("_lz"),
+                   F.col("origin_time").alias("_lt")), "event_id", "left")
+    origins = base.select("event_id", F.coalesce("_lx", "x").alias("ox"), F.coalesce("_ly", "y").alias("oy"),
+                          F.coalesce("_lz", "z").alias("oz"), F.coalesce("_lt", "time_utc").alias("origin_time"))
+    arrivals = picks.select("event_id", "sensor", F.concat_ws(":", "event_id", "sensor", "phase").alias("arrival_id"),
+                            "phase", "pick_time")
+    m = ch.measure_arrivals(_traces(spark, root), arrivals, origins.drop("origin_time"), sensors)
+    mw = ch.moment_magnitude(m, "frequency", vp, vs)
+    en = ch.radiated_energy(m, vp, vs)
+    fc = m.where(F.col("n_channels") == 3).groupBy("event_id").agg(F.median("corner_frequency").alias("_fc"))
+    pol = m.where(F.col("phase") == "P").select("event_id", "sensor", "polarity") \
+        .join(origins, "event_id").join(F.broadcast(pos), "sensor")
+    length = distance3d(F.col("ox"), F.col("oy"), F.col("oz"), F.col("sx"), F.col("sy"), F.col("sz"))
+    pol = pol.select("event_id", "polarity",
+                     F.degrees(F.when(length > 0, azimuth(F.col("sx") - F.col("ox"), F.col("sy") - F.col("oy"))))
+                     .alias("azimuth"), F.degrees(takeoff(F.col("sz") - F.col("oz"), length)).alias("takeoff_angle"))
+    mech = ch.focal_mechanism(pol)
+    stamp = F.current_timestamp() if processed_at is None else F.lit(processed_at).cast("timestamp")
+    j = catalog.join(origins, "event_id", "left").join(npick, "event_id") \
+        .join(mw.select("event_id", "seismic_moment", "moment_magnitude").withColumnRenamed("seismic_moment", "_m0"),
+              "event_id", "left") \
+        .join(en.select("event_id", F.col("energy_p").alias("_ep"), F.col("energy_s").alias("_es")), "event_id", "left") \
+        .join(fc, "event_id", "left").join(mech.select("event_id", "strike", "dip", "rake"), "event_id", "left")
+    has_mw = F.col("moment_magnitude").isNotNull()
+    j = j.withColumn("time_utc", F.coalesce("origin_time", "time_utc")) \
+        .withColumn("x", F.coalesce("ox", "x")).withColumn("y", F.coalesce("oy", "y")).withColumn("z", F.coalesce("oz", "z")) \
+        .withColumn("npick", F.coalesce("_npick", "npick")) \
+        .withColumn("magnitude", F.when(has_mw, F.col("moment_magnitude")).otherwise(F.col("magnitude"))) \
+        .withColumn("magnitude_type", F.when(has_mw, F.lit("Mw")).otherwise(F.col("magnitude_type"))) \
+        .withColumn("seismic_moment", F.coalesce("_m0", "seismic_moment")) \
+        .withColumn("corner_frequency", F.coalesce("_fc", "corner_frequency")) \
+        .withColumn("energy_p", F.coalesce("_ep", "energy_p")).withColumn("energy_s", F.coalesce("_es", "energy_s")) \
+        .withColumn("modified_at", stamp)
+    sp = cat.source_parameters(j, vs=vs)
+    j = j.drop("energy", "potency", "static_stress_drop", "apparent_stress").join(sp, "event_id")
+    updated = j.select(*catalog.columns, "strike", "dip", "rake")
+    if out:
+        import os
+        catalog_io.write_snapshot(catalog_io.upsert(catalog, updated, "event_id"), os.path.join(out, "catalog"))
+        rays = m.select("event_id", "sensor", "phase", "distance").join(origins, "event_id") \
+            .withColumn("travel_time", F.col("distance") / F.when(F.col("phase") == "P", F.lit(vp)).otherwise(F.lit(vs)))
+        catalog_io.write_snapshot(rays.select("event_id", "sensor", "phase", "distance", "travel_time"),
+                                  os.path.join(out, "rays"))
+    return updated

@@ -196,3 +196,20 @@ def test_trim_pads_without_per_sample_lookups(spark):
                                 F.lit(t0 + dt.timedelta(seconds=hi)), pad=True).alias("c")).first().c
         assert got.samples == want
         assert got.start_time == t0 + dt.timedelta(seconds=round(lo, 1))
+
+
+def test_characterize_events_writes_a_merged_snapshot(spark, sf01, scratch):
+    import glob
+    import os
+    from minequake.plans import characterize as plan
+    out = os.path.join(scratch, "characterized")
+    rows = plan.characterize_events(spark, sf01, out=out, processed_at="2026-04-01 00:00:00").collect()
+    catalog = spark.read.parquet(os.path.join(sf01, "event_catalog.parquet"))
+    assert rows and len({r.event_id for r in rows}) == len(rows)
+    assert all(r.npick > 0 and str(r.modified_at).startswith("2026-04-01") for r in rows)
+    snap = glob.glob(os.path.join(out, "catalog", "snapshot-*"))
+    assert len(snap) == 1
+    merged = spark.read.parquet(snap[0])
+    assert merged.count() == catalog.count()
+    assert merged.select("event_id").distinct().count() == catalog.count()
+    assert glob.glob(os.path.join(out, "rays", "snapshot-*"))
