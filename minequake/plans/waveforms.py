@@ -310,3 +310,10 @@ def peak_motion_report(spark: SparkSession, root: str, vp: float = 5800.0, vs: f
                     F.coalesce(F.degrees(takeoff(F.col("sensor_z") - F.col("event_z"), F.col("euclidean_distance"))),
                                F.lit(0.0)).alias("takeoff_angle"),
                     "ppv", "ppa", "ppd", "static_stress_drop", "energy")
+
+
+def resample_traces(spark: SparkSession, root: str, max_gap_periods: float = 1.5,
+                    max_fill_s: float = 60.0) -> DataFrame:
+    """Continuous recordings of every sensor channel on an even, day-anchored
+    grid by linear interpolation; long gaps and lost samples are NaN."""
+    return rc.resample(_rec(spark, root), max_gap_periods, max_fill_s)
