@@ -234,3 +234,14 @@ def characterize_events(spark: SparkSession, root: str, out: str | None = None,
         catalog_io.write_snapshot(rays.select("event_id", "sensor", "phase", "distance", "travel_time"),
                                   os.path.join(out, "rays"))
     return updated
+
+
+def estimate_orientation(spark: SparkSession, root: str, window_s: float = 0.015, n_grid: int = 100) -> DataFrame:
+    """Horizontal axes of each triaxial sensor from the P picks of the upstream
+    feed and the two-second waveforms; uniaxial sensors keep their cosines."""
+    from minequake.operators import orientation as ori
+    cur = ev.current_versions(load(spark, root, "quake_events"))
+    picks = ev.resolve_arrivals(cur).where((F.col("phase") == "P") & F.col("pick_time").isNotNull()) \
+        .select("event_id", "sensor", "pick_time").dropDuplicates(["event_id", "sensor"])
+    return ori.estimate_orientation(_traces(spark, root), picks, _origins(cur).drop("origin_time"),
+                                    load(spark, root, "sensors"), window_s, n_grid=n_grid)
