@@ -3,12 +3,24 @@
 Creating a Pandas UDF needs an active session. Declaring them lazily keeps
 the modules importable inside Python workers, which import operator modules to
 run grouped-map functions.
+
+Arrow turns NaN inside a returned list into null. Sample arrays use NaN for
+lost samples and never hold nulls, so UDFs returning ``array<double>`` get
+their NaN back by mapping null elements to NaN in the JVM.
 """
 
 from __future__ import annotations
 
 import functools
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def restore_nan(arr: Column) -> Column:
+    """Null elements of a double array become NaN."""
+    return F.transform(arr, lambda v: F.coalesce(v, F.lit(float("nan"))))
+
 
 def lazy_pandas_udf(return_type):
     """Decorator like ``pandas_udf(return_type)`` that builds the UDF at first call."""
@@ -21,7 +33,8 @@ def lazy_pandas_udf(return_type):
 
         @functools.wraps(fn)
         def call(*cols):
-            return build()(*cols)
+            out = build()(*cols)
+            return restore_nan(out) if return_type == "array<double>" else out
 
         call.func = fn
         return call

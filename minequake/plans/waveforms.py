@@ -317,3 +317,15 @@ def resample_traces(spark: SparkSession, root: str, max_gap_periods: float = 1.5
     """Continuous recordings of every sensor channel on an even, day-anchored
     grid by linear interpolation; long gaps and lost samples are NaN."""
     return rc.resample(_rec(spark, root), max_gap_periods, max_fill_s)
+
+
+def export_waveform_files(spark: SparkSession, root: str, out: str | None = None, kind: str = "fixed",
+                          per_sensor: bool = False) -> DataFrame:
+    """Write each event's waveforms of one kind as a miniSEED file (or one file
+    per event and sensor) and return the manifest. ``out`` defaults to a new
+    folder below the shared checkpoint folder."""
+    from minequake.session import scratch_path
+    from minequake.sources import waveform_files as wf
+    path = out or scratch_path(spark, "waveform-files")
+    t = _traces(spark, root).where(F.col("kind") == kind)
+    return wf.write_waveform_files(t, path, per_sensor)
