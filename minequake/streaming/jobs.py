@@ -146,3 +146,17 @@ def stream_cluster_activity(spark: SparkSession, root: str, sink: str | None = N
         .select("event_id", "time_utc", "x", "y", "z", "magnitude", "status", "event_type")
     landed = _run(spark, ev, "cluster-events", sink)
     return window_clusters(landed, hours, slide_minutes, bandwidth, min_events)
+
+
+def detect_triggers_stream(spark: SparkSession, root: str, sink: str | None = None, max_files: int | None = None,
+                           sta: float = 0.01, lta: float = 0.1, on: float = 5.0, off: float = 3.0) -> DataFrame:
+    """Live STA/LTA triggers per sensor over the recording stream, with the
+    filter memory, averages and open trigger of each sensor kept as stream state.
+
+    Chunks arriving after later samples of their sensor were processed, and
+    samples repeated by re-sent or overlapping chunks, are skipped."""
+    from minequake.operators import live_triggers as lt
+    from minequake.tables import load
+    rec = _stream(spark, root, "recordings", max_files)
+    trig = lt.detect_triggers(rec, load(spark, root, "sensors"), sta, lta, on, off)
+    return _run(spark, trig, "live-triggers", sink)
