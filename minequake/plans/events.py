@@ -271,3 +271,32 @@ def event_xml_exchange(spark: SparkSession, root: str, out: str | None = None) -
     path = out or scratch_path(spark, "event-xml")
     event_xml.write_event_xml(_current(spark, root), path)
     return event_xml.read_event_xml(spark, path)
+
+
+def event_features(spark: SparkSession, root: str) -> DataFrame:
+    """Classifier features per current upstream event: summary, two-second
+    waveform statistics and context-trace energy share."""
+    from minequake.operators import scoring
+    o = ev.with_preferred(_current(spark, root)).where(F.col("_origin.time").isNotNull())
+    events = o.select("event_id", F.col("_origin.time").alias("time_utc"), F.col("_magnitude.mag").alias("magnitude"),
+                      F.col("_origin.z").alias("z"), F.col("_origin.uncertainty").alias("uncertainty"),
+                      F.coalesce(F.size("_origin.arrivals"), F.lit(0)).alias("n_arrivals"))
+    t = load(spark, root, "event_traces")
+    return scoring.event_features(events, t.where(F.col("kind") == "fixed"), t.where(F.col("kind") == "context"))
+
+
+def score_events(spark: SparkSession, root: str, model=None, labels=None, predict=None) -> DataFrame:
+    """Class probabilities per event from a caller-supplied model: a fitted Spark
+    ML model over an assembled ``features`` vector, or ``predict``, a function
+    from a pandas frame of features to one probability column per label."""
+    from pyspark.ml.feature import VectorAssembler
+    from minequake.operators import scoring
+    feats = event_features(spark, root)
+    if model is not None:
+        vec = VectorAssembler(inputCols=list(scoring.FEATURES), outputCol="features").transform(feats)
+        scores = scoring.score_with_model(vec, model, labels)
+    elif predict is not None:
+        scores = scoring.score_with_function(feats, predict, labels)
+    else:
+        raise ValueError("score_events needs a model or a predict function")
+    return scoring.with_top_class(scores)
