@@ -300,3 +300,52 @@ def score_events(spark: SparkSession, root: str, model=None, labels=None, predic
     else:
         raise ValueError("score_events needs a model or a predict function")
     return scoring.with_top_class(scores)
+
+
+def ingest_and_split_events(spark: SparkSession, root: str, min_sensors: int = 3, sta: float = 0.01,
+                            lta: float = 0.1, on: float = 5.0, off: float = 3.0, window: float = 1.0,
+                            before: float = 0.5, after: float = 1.5, out: str | None = None) -> DataFrame:
+    """Event ingestion that re-detects sub-events inside each new event's waveforms.
+
+    New catalog rows come from :func:`ingest_new_events`. For each, the longest
+    waveform of every sensor channel is combined into a composite per sensor,
+    STA/LTA triggers are found on it, and the greedy network association runs
+    over that event's onsets (a group bounded by the sensor inventory). Each
+    detection becomes one catalog event with a deterministic id derived from
+    the parent and the detection time, timed at the parent's time plus the
+    detection's delay after the event's first detection; an event without a
+    detection is stored as it is. With ``out`` the rows are added to the catalog
+    as a new snapshot.
+    """
+    from minequake.operators import traces as tr
+    from minequake.plans.characterize import longest_traces
+    new = ingest_new_events(spark, root)
+    t = longest_traces(spark, root).join(new.select("event_id"), "event_id", "left_semi")
+    rates = t.groupBy("event_id", "sensor").agg(F.min("sample_rate").alias("sample_rate"))
+    comp = tr.composite(t).join(rates, ["event_id", "sensor"])
+    comp = comp.withColumn("ratio", tr.sta_lta(tr.fill_nan(F.col("samples")), F.col("sample_rate"), sta, lta))
+    onsets = tr.trigger_intervals(comp.drop("samples"), "ratio", on, off) \
+        .select("event_id", "sensor", F.unix_micros("on_time").alias("t")).withColumn("cand", F.lit(True))
+    w_us, b_us, a_us = int(round(window * 1e6)), int(round(before * 1e6)), int(round(after * 1e6))
+
+    def run(pdf):
+        det = tg._greedy(pdf, min_sensors - 1, w_us, b_us, a_us)
+        return det.assign(parent_id=pdf["event_id"].iloc[0])[["parent_id", "t", "support"]]
+
+    det = onsets.groupBy("event_id").applyInPandas(run, "parent_id string, t long, support long")
+    first = F.min("t").over(Window.partitionBy("parent_id"))
+    det = det.withColumn("_delay", F.col("t") - first)
+    j = new.join(det, new.event_id == det.parent_id, "left")
+    seed = F.concat_ws("|", F.col("event_id"), F.col("t").cast("string"))
+    child_id = F.concat(F.lit("split-"), F.substring(F.sha2(seed, 256), 1, 24))
+    res = j.select(F.when(F.col("t").isNotNull(), child_id).otherwise(F.col("event_id")).alias("event_id"),
+                   F.col("event_id").alias("parent_id"),
+                   F.when(F.col("t").isNotNull(), F.timestamp_micros(F.unix_micros("time_utc") + F.col("_delay")))
+                   .otherwise(F.col("time_utc")).alias("time_utc"),
+                   "x", "y", "z", "magnitude", "event_type", "status", "process",
+                   F.col("support").alias("n_sensors"))
+    if out:
+        catalog = load(spark, root, "event_catalog")
+        catalog_io.write_snapshot(catalog_io.upsert(catalog, res.drop("process", "parent_id", "n_sensors"),
+                                                    "event_id", "ignore"), out)
+    return res
