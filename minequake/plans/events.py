@@ -349,3 +349,57 @@ def ingest_and_split_events(spark: SparkSession, root: str, min_sensors: int = 3
         catalog_io.write_snapshot(catalog_io.upsert(catalog, res.drop("process", "parent_id", "n_sensors"),
                                                     "event_id", "ignore"), out)
     return res
+
+
+def migrate_reviewed_catalog(spark: SparkSession, root: str, skip_existing: bool = True, dedupe_s: float = 1.0,
+                             grid: gr.Grid = gr.Grid(), out: str | None = None) -> DataFrame:
+    """Import reviewed historical events into the catalog.
+
+    Reviewed events (not automatic, with arrivals) of the upstream feed, minus
+    ids already stored when ``skip_existing``, are re-timed from their picks
+    (mean pick time minus straight-ray travel time), de-duplicated at
+    ``dedupe_s`` (an event is dropped when another starts within that time
+    before it; at the same time the larger id goes), relocated by grid search on
+    their picks, classified by their best class score (else their type) and
+    given their ray count. Events that cannot be relocated keep their origin.
+    With ``out`` the rows are added to the catalog as a new snapshot.
+    """
+    cur = _current(spark, root)
+    reviewed = ev.reviewed_events(cur).select("event_id")
+    flat = ev.flatten_events(cur).join(reviewed, "event_id", "left_semi")
+    catalog = load(spark, root, "event_catalog")
+    if skip_existing:
+        flat = cat.new_events(flat, catalog)
+    timed = flat.join(estimate_origin_time(spark, root).select("event_id", "origin_time"), "event_id", "left") \
+        .withColumn("time_utc", F.coalesce("origin_time", "time_utc")).where(F.col("time_utc").isNotNull())
+    others = timed.select(F.col("event_id").alias("_other"), F.col("time_utc").alias("_t"))
+    near = bucket_band_join(timed.select("event_id", "time_utc"), others, "time_utc", "_t", dedupe_s, 0.0)
+    dup = near.where((F.col("_other") != F.col("event_id"))
+                     & ((F.col("_t") < F.col("time_utc")) | (F.col("_other") < F.col("event_id")))) \
+        .select("event_id").distinct()
+    kept = timed.join(dup, "event_id", "left_anti")
+    p = cur.join(kept.select("event_id"), "event_id", "left_semi") \
+        .select("event_id", F.explode("picks").alias("_p")).where(F.col("_p.phase").isin("P", "S"))
+    sensors = load(spark, root, "sensors").select("sensor", F.col("x").alias("sx"), F.col("y").alias("sy"),
+                                                  F.col("z").alias("sz"))
+    p = p.select("event_id", F.col("_p.sensor").alias("sensor"), F.col("_p.phase").alias("phase"),
+                 F.unix_micros(F.col("_p.time")).alias("pick_us")).where(F.col("pick_us").isNotNull()) \
+        .join(F.broadcast(sensors), "sensor")
+    loc = gr.grid_search_picks(p, grid).select("event_id", F.col("x").alias("_lx"), F.col("y").alias("_ly"),
+                                               F.col("z").alias("_lz"), F.col("origin_time").alias("_lt"))
+    npick = p.groupBy("event_id").agg(F.count(F.lit(1)).cast("int").alias("npick"))
+    rays = attach_rays(spark, root).join(kept.select("event_id"), "event_id", "left_semi") \
+        .groupBy("event_id").agg(F.count(F.lit(1)).alias("n_rays"))
+    scores = cur.select("event_id", ev.top_class(F.col("class_scores")).alias("_class"))
+    j = kept.join(loc, "event_id", "left").join(npick, "event_id", "left").join(rays, "event_id", "left") \
+        .join(scores, "event_id", "left")
+    res = j.select("event_id", F.coalesce("_lt", "time_utc").alias("time_utc"), F.coalesce("_lx", "x").alias("x"),
+                   F.coalesce("_ly", "y").alias("y"), F.coalesce("_lz", "z").alias("z"), "magnitude",
+                   "magnitude_type", F.coalesce("_class", "event_type").alias("event_type"),
+                   F.coalesce("evaluation_mode", F.lit("manual")).alias("evaluation_mode"),
+                   F.lit("accepted").alias("status"), F.coalesce("npick", F.lit(0)).alias("npick"),
+                   F.coalesce("n_rays", F.lit(0)).alias("n_rays"), F.col("_lx").isNotNull().alias("relocated"))
+    if out:
+        catalog_io.write_snapshot(catalog_io.upsert(catalog, res.drop("n_rays", "relocated"), "event_id", "ignore"),
+                                  out)
+    return res
