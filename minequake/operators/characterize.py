@@ -34,6 +34,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from minequake.operators.grid import checked_broadcast
 from minequake.operators.response import _remove_one
 
 RHO = 2700.0
@@ -317,7 +318,7 @@ def measure_arrivals(traces: DataFrame, arrivals: DataFrame, origins: DataFrame,
     geo = sensor_geometry(sensors)
     t = traces.select("event_id", "sensor", "channel", "start_time", "sample_rate", "calib", "samples") \
         .join(per_sensor, ["event_id", "sensor"]) \
-        .join(F.broadcast(geo), ["sensor", "channel"], "left") \
+        .join(checked_broadcast(geo), ["sensor", "channel"], "left") \
         .join(origins.select("event_id", "ox", "oy", "oz"), "event_id")
     t = t.where(F.col("sx").isNotNull() & F.col("ox").isNotNull())
     return t.groupBy("event_id", "sensor").applyInPandas(

@@ -45,9 +45,12 @@ def preferred_magnitude(events: DataFrame) -> Column:
 
 
 def with_preferred(events: DataFrame) -> DataFrame:
-    """Adds ``_origin`` and ``_magnitude`` struct columns (the preferred choices)."""
-    return (events.withColumn("_origin", preferred_origin(events))
-            .withColumn("_magnitude", preferred_magnitude(events)))
+    """Adds ``_origin`` and ``_magnitude`` struct columns (the preferred choices);
+    ``_magnitude`` only when the rows carry magnitudes."""
+    out = events.withColumn("_origin", preferred_origin(events))
+    if "magnitudes" in events.columns:
+        out = out.withColumn("_magnitude", preferred_magnitude(events))
+    return out
 
 
 def flatten_events(events: DataFrame) -> DataFrame:

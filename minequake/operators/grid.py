@@ -20,8 +20,8 @@ from minequake.functions.geometry import azimuth, distance3d, takeoff
 VP = 5800.0
 VS = 3400.0
 MAX_BROADCAST_SENSORS = 100_000
-"""Sensor inventories are small fixed tables; beyond this many rows we refuse to
-broadcast them and ask for a partitioned plan instead."""
+"""Sensor inventories are small fixed tables; beyond this many rows they are
+joined with a shuffle instead of being broadcast."""
 
 
 @dataclass(frozen=True)
@@ -52,11 +52,10 @@ def speed(phase) -> F.Column:
 
 
 def checked_broadcast(df: DataFrame, limit: int = MAX_BROADCAST_SENSORS) -> DataFrame:
-    """Broadcast a dimension after checking its row count against a fixed bound."""
+    """Broadcast a dimension after checking its row count against a fixed bound;
+    above the bound the plain frame is returned and Spark plans a shuffle join."""
     n = df.count()
-    if n > limit:
-        raise ValueError(f"dimension has {n} rows, above the broadcast bound {limit}")
-    return F.broadcast(df)
+    return F.broadcast(df) if n <= limit else df
 
 
 def travel_time_table(spark, sensors: DataFrame, grid: Grid = Grid(), vp: float = VP,

@@ -163,7 +163,8 @@ def detect_triggers(recordings, sensors, sta: float = 0.01, lta: float = 0.1, on
     docstring. Sensors missing from the inventory use the default corner."""
     from pyspark.sql import functions as F
     from pyspark.sql.streaming.state import GroupStateTimeout
-    c = recordings.join(F.broadcast(sensor_corners(sensors)), "sensor", "left") \
+    from minequake.operators.grid import checked_broadcast
+    c = recordings.join(checked_broadcast(sensor_corners(sensors)), "sensor", "left") \
         .withColumn("corner", F.coalesce("corner", F.lit(15.0))) \
         .select("sensor", "time", "end_time", "sample_rate", "corner", "x", "y", "z")
     return c.groupBy("sensor").applyInPandasWithState(

@@ -21,6 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from minequake.operators.grid import checked_broadcast
 from minequake.operators.response import butter_sos, sosfilt_batch
 
 COV_SCHEMA = ("event_id string, sensor string, day date, c_xx double, c_xy double, c_xz double, "
@@ -115,7 +116,8 @@ def estimate_orientation(traces: DataFrame, p_picks: DataFrame, origins: DataFra
                      zc["cz"].alias("zz"), xc["cx"].alias("inv_xx"), xc["cy"].alias("inv_xy"),
                      xc["cz"].alias("inv_xz"))
     tri = inv.where((F.col("n_real") == 3) & F.col("zx").isNotNull())
-    p = p_picks.join(origins, "event_id").join(F.broadcast(tri), "sensor")
+    tri_b = checked_broadcast(tri)
+    p = p_picks.join(origins, "event_id").join(tri_b, "sensor")
     norm = F.sqrt((F.col("sx") - F.col("ox")) ** 2 + (F.col("sy") - F.col("oy")) ** 2
                   + (F.col("sz") - F.col("oz")) ** 2)
     p = p.where(norm > 0).select("event_id", "sensor", "pick_time", F.to_date("pick_time").alias("day"),
@@ -132,7 +134,7 @@ def estimate_orientation(traces: DataFrame, p_picks: DataFrame, origins: DataFra
         .groupBy("sensor", "candidate").agg(F.sum("score").alias("score"), F.sum("n_picks").alias("n_picks"))
     best = per.groupBy("sensor").agg(F.max_by(F.struct("candidate", "score", "n_picks"),
                                               F.struct("score", (-F.col("candidate")).alias("_c"))).alias("_b"))
-    best = best.select("sensor", "_b.*").join(F.broadcast(tri), "sensor")
+    best = best.select("sensor", "_b.*").join(tri_b, "sensor")
     axes = _axes_udf(n_grid)
     best = best.withColumn("_ax", axes(F.col("zx"), F.col("zy"), F.col("zz"), F.col("candidate")))
     cos_angle = F.abs(F.col("_ax.x1") * F.col("inv_xx") + F.col("_ax.x2") * F.col("inv_xy")

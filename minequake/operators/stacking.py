@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from minequake.operators.grid import VP, Grid
+from minequake.operators.grid import VP, Grid, checked_broadcast
 
 LOCATION_SCHEMA = ("event_id string, x double, y double, z double, origin_time timestamp, power double, "
                    "n_sensors int")
@@ -128,7 +128,7 @@ def locate_by_stacking(traces: DataFrame, sensors: DataFrame, keys=("event_id",)
     keys = list(keys)
     s = sensors.select("sensor", F.col("x").alias("sx"), F.col("y").alias("sy"), F.col("z").alias("sz"))
     t = traces.select(*keys, "sensor", "channel", "start_time", "sample_rate", "samples") \
-        .join(F.broadcast(s), "sensor")
+        .join(checked_broadcast(s), "sensor")
     key_schema = ", ".join(f"{k} {traces.schema[k].dataType.simpleString()}" for k in keys)
     schema = key_schema + ", " + LOCATION_SCHEMA.split(", ", 1)[1]
     return t.groupBy(*keys).applyInPandas(

@@ -21,15 +21,23 @@ def _traces(spark, root, kind: str = "fixed"):
     return load(spark, root, "event_traces").where(F.col("kind") == kind)
 
 
+def _current(spark, root) -> DataFrame:
+    """Current upstream versions carrying only what the waveform jobs use, so the
+    scan reads neither magnitudes nor class scores."""
+    feed = load(spark, root, "quake_events").select("event_id", "modified_at", "preferred_origin_id", "origins",
+                                                    "picks")
+    return ev.current_versions(feed)
+
+
 def _origins(cur: DataFrame) -> DataFrame:
-    o = ev.with_preferred(cur).where(F.col("_origin").isNotNull())
+    o = cur.withColumn("_origin", ev.preferred_origin(cur)).where(F.col("_origin").isNotNull())
     return o.select("event_id", F.col("_origin.x").alias("ox"), F.col("_origin.y").alias("oy"),
                     F.col("_origin.z").alias("oz"), F.col("_origin.time").alias("origin_time"))
 
 
-def measures(spark: SparkSession, root: str, window_s: float = 0.05) -> DataFrame:
+def measures(spark: SparkSession, root: str, window_s: float = 0.05, cur: DataFrame | None = None) -> DataFrame:
     """Every waveform measure per arrival of the current upstream events."""
-    cur = ev.current_versions(load(spark, root, "quake_events"))
+    cur = _current(spark, root) if cur is None else cur
     arr = ev.resolve_arrivals(cur).where(F.col("phase").isin("P", "S") & F.col("pick_time").isNotNull()) \
         .select("event_id", "sensor", "arrival_id", "phase", "pick_time")
     return ch.measure_arrivals(_traces(spark, root), arr, _origins(cur), load(spark, root, "sensors"), window_s)
@@ -61,11 +69,11 @@ def moment_magnitude(spark: SparkSession, root: str, domain: str = "frequency",
 
 def polarities(spark: SparkSession, root: str) -> DataFrame:
     """P first-motion polarities with the ray's azimuth and take-off angle (degrees)."""
-    cur = ev.current_versions(load(spark, root, "quake_events"))
-    m = measures(spark, root).where(F.col("phase") == "P").select("event_id", "sensor", "polarity")
+    cur = _current(spark, root)
+    m = measures(spark, root, cur=cur).where(F.col("phase") == "P").select("event_id", "sensor", "polarity")
     s = load(spark, root, "sensors").select("sensor", F.col("x").alias("sx"), F.col("y").alias("sy"),
                                             F.col("z").alias("sz"))
-    j = m.join(_origins(cur), "event_id").join(F.broadcast(s), "sensor")
+    j = m.join(_origins(cur), "event_id").join(gr.checked_broadcast(s), "sensor")
     length = distance3d(F.col("ox"), F.col("oy"), F.col("oz"), F.col("sx"), F.col("sy"), F.col("sz"))
     return j.select("event_id", "sensor", "polarity",
                     F.degrees(F.when(length > 0, azimuth(F.col("sx") - F.col("ox"), F.col("sy") - F.col("oy"))))
@@ -89,7 +97,7 @@ def pick_phases(spark: SparkSession, root: str, vp: float = gr.VP, vs: float = g
                                                            "event_id")
     s = load(spark, root, "sensors").select("sensor", F.col("x").alias("sx"), F.col("y").alias("sy"),
                                             F.col("z").alias("sz"))
-    p = pairs.join(F.broadcast(s), "sensor")
+    p = pairs.join(gr.checked_broadcast(s), "sensor")
     d = distance3d(F.col("x"), F.col("y"), F.col("z"), F.col("sx"), F.col("sy"), F.col("sz"))
     us = F.unix_micros("time_utc")
     p = p.select("event_id", "sensor",
@@ -147,7 +155,7 @@ def context_from_arrivals(spark: SparkSession, root: str, pad_s: float = 10.0, t
     arrival distance among sensors that have one, linearly detrended, tapered
     and zero-padded to ``pad_s`` before and after the preferred origin time."""
     from minequake.operators import traces as tr
-    cur = ev.current_versions(load(spark, root, "quake_events"))
+    cur = _current(spark, root)
     arr = ev.resolve_arrivals(cur).where(F.col("distance").isNotNull()).select("event_id", "sensor", "distance")
     ctx = _traces(spark, root, "context")
     have = ctx.select("event_id", "sensor").distinct()
@@ -186,7 +194,7 @@ def characterize_events(spark: SparkSession, root: str, out: str | None = None,
     picks = pick_phases(spark, root, vp, vs).where(F.col("snr_db") >= min_snr_db)
     pos = sensors.select("sensor", F.col("x").alias("sx"), F.col("y").alias("sy"), F.col("z").alias("sz"))
     p = picks.select("event_id", "sensor", "phase", F.unix_micros("pick_time").alias("pick_us")) \
-        .join(F.broadcast(pos), "sensor")
+        .join(gr.checked_broadcast(pos), "sensor")
     loc = gr.grid_search_picks(p, grid, vp, vs)
     npick = picks.groupBy("event_id").agg(F.count(F.lit(1)).cast("int").alias("_npick"))
     base = catalog.select("event_id", "time_utc", "x", "y", "z").join(
@@ -201,7 +209,7 @@ def characterize_events(spark: SparkSession, root: str, out: str | None = None,
     en = ch.radiated_energy(m, vp, vs)
     fc = m.where(F.col("n_channels") == 3).groupBy("event_id").agg(F.median("corner_frequency").alias("_fc"))
     pol = m.where(F.col("phase") == "P").select("event_id", "sensor", "polarity") \
-        .join(origins, "event_id").join(F.broadcast(pos), "sensor")
+        .join(origins, "event_id").join(gr.checked_broadcast(pos), "sensor")
     length = distance3d(F.col("ox"), F.col("oy"), F.col("oz"), F.col("sx"), F.col("sy"), F.col("sz"))
     pol = pol.select("event_id", "polarity",
                      F.degrees(F.when(length > 0, azimuth(F.col("sx") - F.col("ox"), F.col("sy") - F.col("oy"))))
@@ -240,7 +248,7 @@ def estimate_orientation(spark: SparkSession, root: str, window_s: float = 0.015
     """Horizontal axes of each triaxial sensor from the P picks of the upstream
     feed and the two-second waveforms; uniaxial sensors keep their cosines."""
     from minequake.operators import orientation as ori
-    cur = ev.current_versions(load(spark, root, "quake_events"))
+    cur = _current(spark, root)
     picks = ev.resolve_arrivals(cur).where((F.col("phase") == "P") & F.col("pick_time").isNotNull()) \
         .select("event_id", "sensor", "pick_time").dropDuplicates(["event_id", "sensor"])
     return ori.estimate_orientation(_traces(spark, root), picks, _origins(cur).drop("origin_time"),

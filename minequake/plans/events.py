@@ -384,7 +384,7 @@ def migrate_reviewed_catalog(spark: SparkSession, root: str, skip_existing: bool
                                                   F.col("z").alias("sz"))
     p = p.select("event_id", F.col("_p.sensor").alias("sensor"), F.col("_p.phase").alias("phase"),
                  F.unix_micros(F.col("_p.time")).alias("pick_us")).where(F.col("pick_us").isNotNull()) \
-        .join(F.broadcast(sensors), "sensor")
+        .join(gr.checked_broadcast(sensors), "sensor")
     loc = gr.grid_search_picks(p, grid).select("event_id", F.col("x").alias("_lx"), F.col("y").alias("_ly"),
                                                F.col("z").alias("_lz"), F.col("origin_time").alias("_lt"))
     npick = p.groupBy("event_id").agg(F.count(F.lit(1)).cast("int").alias("npick"))
