@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from minequake import SITE_TZ
 from minequake.functions.time import seconds_between, to_local
 from minequake.operators.events import flatten_events
-from minequake.operators.timejoin import nearest_in_time, nearest_one
+from minequake.operators.timejoin import bucket_band_join, nearest_in_time, nearest_one
 
 
 def accepted_seismic(catalog: DataFrame) -> DataFrame:
@@ -245,3 +245,17 @@ def reconcile_catalogs(upstream: DataFrame, catalog: DataFrame, as_of, days: flo
     return j.select("event_id", "time_utc", "action",
                     F.when(F.col("action") == "reinstate", F.col("_rej.event_id"))
                     .alias("target_id"))
+
+
+def drop_near_duplicates(events: DataFrame, seconds: float = 1.0, key: str = "event_id",
+                         time_col: str = "time_utc") -> DataFrame:
+    """Drop each event that has another event starting within ``seconds`` before
+    it (inclusive); of events at the same time the smallest id stays.
+
+    Pairs are found with a bucketed band join on time, so only events in
+    neighbouring buckets meet."""
+    others = events.select(F.col(key).alias("_other"), F.col(time_col).alias("_t"))
+    near = bucket_band_join(events.select(key, time_col), others, time_col, "_t", seconds, 0.0)
+    dup = near.where((F.col("_other") != F.col(key))
+                     & ((F.col("_t") < F.col(time_col)) | (F.col("_other") < F.col(key)))).select(key).distinct()
+    return events.join(dup, key, "left_anti")

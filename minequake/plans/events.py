@@ -372,12 +372,7 @@ def migrate_reviewed_catalog(spark: SparkSession, root: str, skip_existing: bool
         flat = cat.new_events(flat, catalog)
     timed = flat.join(estimate_origin_time(spark, root).select("event_id", "origin_time"), "event_id", "left") \
         .withColumn("time_utc", F.coalesce("origin_time", "time_utc")).where(F.col("time_utc").isNotNull())
-    others = timed.select(F.col("event_id").alias("_other"), F.col("time_utc").alias("_t"))
-    near = bucket_band_join(timed.select("event_id", "time_utc"), others, "time_utc", "_t", dedupe_s, 0.0)
-    dup = near.where((F.col("_other") != F.col("event_id"))
-                     & ((F.col("_t") < F.col("time_utc")) | (F.col("_other") < F.col("event_id")))) \
-        .select("event_id").distinct()
-    kept = timed.join(dup, "event_id", "left_anti")
+    kept = cat.drop_near_duplicates(timed, dedupe_s)
     p = cur.join(kept.select("event_id"), "event_id", "left_semi") \
         .select("event_id", F.explode("picks").alias("_p")).where(F.col("_p.phase").isin("P", "S"))
     sensors = load(spark, root, "sensors").select("sensor", F.col("x").alias("sx"), F.col("y").alias("sy"),
