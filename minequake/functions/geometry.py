@@ -63,3 +63,23 @@ def point_on_line(p1: tuple, p2: tuple, m1: Column, m2: Column, m: Column,
     ok = (norm > 0) & (m1 != m2)
     return F.when(ok, F.struct((ax + step * dx).alias("x"), (ay + step * dy).alias("y"),
                                (az + step * dz).alias("z")))
+
+
+def ray_basis(ex: Column, ey: Column, ez: Column, sx: Column, sy: Column, sz: Column) -> Column:
+    """Unit ray directions from an event to a sensor: ``p`` along the ray, ``sh``
+    horizontal and normal to it, ``sv = p x sh``; each a struct of x, y, z. A
+    vertical ray takes ``sh`` along grid east; a zero-length ray gives nulls."""
+    dx, dy, dz = sx - ex, sy - ey, sz - ez
+    n = F.sqrt(dx * dx + dy * dy + dz * dz)
+    px, py, pz = dx / n, dy / n, dz / n
+    h = F.sqrt(px * px + py * py)
+    shx = F.when(h > 1e-12, -py / h).otherwise(F.lit(1.0))
+    shy = F.when(h > 1e-12, px / h).otherwise(F.lit(0.0))
+    shz = F.lit(0.0)
+    ok = n > 0
+
+    def vec(x, y, z):
+        return F.when(ok, F.struct(x.alias("x"), y.alias("y"), z.alias("z")))
+
+    return F.struct(vec(px, py, pz).alias("p"), vec(shx, shy, shz).alias("sh"),
+                    vec(py * shz - pz * shy, pz * shx - px * shz, px * shy - py * shx).alias("sv"))

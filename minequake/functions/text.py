@@ -92,3 +92,20 @@ def event_link(base: str, event_id: Column) -> Column:
     encoded = F.replace(encoded, F.lit("*"), F.lit("%2A"))
     encoded = F.replace(encoded, F.lit("%7E"), F.lit("~"))
     return F.concat(F.lit(base.rstrip("/") + "/"), encoded)
+
+
+def parse_request(text: Column, now: Column | None = None) -> Column:
+    """``struct(start, end, sensor)`` from request text ``"start, end, sensor"``;
+    a blank end means ``now`` (the current time by default) and unparsable times
+    are null."""
+    parts = F.split(text, ",")
+
+    def part(i):
+        return F.trim(F.try_element_at(parts, F.lit(i)))
+
+    end_text = part(2)
+    now = F.current_timestamp() if now is None else now
+    end = F.when(F.coalesce(end_text, F.lit("")) == "", now).otherwise(F.try_to_timestamp(end_text))
+    sensor = part(3)
+    return F.struct(F.try_to_timestamp(part(1)).alias("start"), end.alias("end"),
+                    F.when(sensor != "", sensor).alias("sensor"))

@@ -207,3 +207,16 @@ def upsert_catalog(spark: SparkSession, root: str, on_match: str = "replace",
         catalog_io.write_snapshot(merged, out)
     return merged
 
+
+
+def recover_late_events(spark: SparkSession, root: str, as_of=None, days: float = 1.0, tolerance: float = 0.5,
+                        force_accept: bool = False, force_automatic: bool = False) -> DataFrame:
+    """Late data: the reviewed upstream events of ``[as_of - days, as_of - 1 h]``
+    that the catalog missed, routed with the force flags, ready to ingest.
+    ``as_of`` defaults to the latest upstream modification."""
+    up = _upstream(spark, root)
+    if as_of is None:
+        as_of = scalar(load(spark, root, "quake_events").agg(F.max("modified_at")))
+    actions = cat.reconcile_catalogs(up, _catalog(spark, root), as_of, days, tolerance)
+    missed = up.join(actions.where(F.col("action") == "ingest").select("event_id"), "event_id", "left_semi")
+    return ev.route_events(missed, force_accept, force_automatic)
