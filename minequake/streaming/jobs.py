@@ -160,3 +160,15 @@ def detect_triggers_stream(spark: SparkSession, root: str, sink: str | None = No
     rec = _stream(spark, root, "recordings", max_files)
     trig = lt.detect_triggers(rec, load(spark, root, "sensors"), sta, lta, on, off)
     return _run(spark, trig, "live-triggers", sink)
+
+
+def stream_network_detections(spark: SparkSession, root: str, sink: str | None = None, min_sensors: int = 10,
+                              delay_s: float = 60.0, max_files: int | None = None) -> DataFrame:
+    """Greedy network detections over the trigger stream of the detection band,
+    emitted as soon as the watermark closes each island of onsets; onsets within
+    the last islands stay in state until newer triggers arrive."""
+    from minequake.operators import live_detection as ld
+    from minequake.operators.triggers import DETECTION_BAND
+    trig = _stream(spark, root, "sensor_triggers", max_files)
+    onsets = trig.where((F.col("band") == DETECTION_BAND) & F.col("on_time").isNotNull()).select("sensor", "on_time")
+    return _run(spark, ld.stream_detections(onsets, min_sensors, delay_s=delay_s), "network-detections", sink)
