@@ -172,3 +172,14 @@ def stream_network_detections(spark: SparkSession, root: str, sink: str | None =
     trig = _stream(spark, root, "sensor_triggers", max_files)
     onsets = trig.where((F.col("band") == DETECTION_BAND) & F.col("on_time").isNotNull()).select("sensor", "on_time")
     return _run(spark, ld.stream_detections(onsets, min_sensors, delay_s=delay_s), "network-detections", sink)
+
+
+def stream_recording_segments(spark: SparkSession, root: str, sink: str | None = None, min_seconds: float = 2.0,
+                              overlap_s: float = 0.02, max_backlog_s: float = 120.0,
+                              max_files: int | None = None) -> DataFrame:
+    """Two-second (by default) segments per sensor from the recording stream,
+    overlapping by 20 ms, with re-sent samples skipped and backlog beyond
+    two minutes dropped; a sensor's unfinished buffer stays in state."""
+    from minequake.operators import live_segments as ls
+    rec = _stream(spark, root, "recordings", max_files)
+    return _run(spark, ls.stream_segments(rec, min_seconds, overlap_s, max_backlog_s), "recording-segments", sink)
