@@ -237,9 +237,34 @@ def composite(traces: DataFrame) -> DataFrame:
     return t.groupBy("event_id", "kind", "sensor").applyInPandas(_composite_group, schema)
 
 
+def exponential_average(x: np.ndarray, alpha: np.ndarray) -> np.ndarray:
+    """Row-wise ``s_j = s_{j-1} + alpha (x_j - s_{j-1})`` from ``s_{-1} = 0``.
+
+    Within a block of ``m`` samples ``s_j = r^j (s_0 + alpha sum_i x_i r^-i)``
+    with ``r = 1 - alpha``, so each block is one cumulative sum. Blocks are
+    short enough that ``r^-m`` stays below about e^4, which keeps the rounding
+    error near that of the sample-by-sample recursion."""
+    rows, n = x.shape
+    out = np.empty_like(x, dtype=float)
+    if n == 0:
+        return out
+    r = 1.0 - alpha
+    block = int(max(8, min(256, 4.0 / max(float(alpha.max()), 1e-12))))
+    k = np.arange(1, block + 1, dtype=float)
+    s = np.zeros(rows)
+    for b0 in range(0, n, block):
+        blk = x[:, b0:b0 + block]
+        m = blk.shape[1]
+        rp = r[:, None] ** k[None, :m]
+        vals = rp * (s[:, None] + np.cumsum(alpha[:, None] * blk / rp, axis=1))
+        out[:, b0:b0 + m] = vals
+        s = vals[:, -1]
+    return out
+
+
 def _sta_lta_batch(arrays: pd.Series, ns_arr: np.ndarray, nl_arr: np.ndarray) -> list:
-    """Recursive STA/LTA for a batch of traces, looping over time and vectorized
-    across traces. Traces containing NaN (or null) give None."""
+    """Recursive STA/LTA for a batch of traces, vectorized across traces and in
+    short blocks over time. Traces containing NaN (or null) give None."""
     out = [None] * len(arrays)
     rows = [i for i, a in enumerate(arrays) if a is not None and len(a) > 0
             and not np.isnan(np.asarray(a, dtype=float)).any()]
@@ -253,15 +278,14 @@ def _sta_lta_batch(arrays: pd.Series, ns_arr: np.ndarray, nl_arr: np.ndarray) ->
     sq = x * x
     ns = np.maximum(ns_arr[rows].astype(float), 1.0)
     nl = np.maximum(nl_arr[rows].astype(float), 1.0)
-    cs, cl = 1.0 / ns, 1.0 / nl
-    s = np.zeros(len(rows))
-    lt = np.zeros(len(rows))
-    ratio = np.zeros_like(x)
-    for j in range(1, width):
-        s = s + (sq[:, j] - s) * cs
-        lt = lt + (sq[:, j] - lt) * cl
-        with np.errstate(divide="ignore", invalid="ignore"):
-            ratio[:, j] = np.where(lt != 0, s / lt, 0.0)
+    # the recursion starts from the second sample with both averages at 0
+    s = np.zeros_like(sq)
+    lt = np.zeros_like(sq)
+    s[:, 1:] = exponential_average(sq[:, 1:], 1.0 / ns)
+    lt[:, 1:] = exponential_average(sq[:, 1:], 1.0 / nl)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        ratio = np.where(lt != 0, s / lt, 0.0)
+    ratio[:, 0] = 0.0
     for k, i in enumerate(rows):
         r = ratio[k, :lengths[k]].copy()
         r[: int(min(nl_arr[i], lengths[k]))] = 0.0
