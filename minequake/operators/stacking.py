@@ -24,9 +24,13 @@ LOCATION_SCHEMA = ("event_id string, x double, y double, z double, origin_time t
                    "n_sensors int")
 
 
-def sensor_envelopes(pdf: pd.DataFrame, decimate_hz: float):
-    """Per sensor: peak-normalized magnitude envelope (block maxima at about
-    ``decimate_hz``), its start in microseconds and its position."""
+def sensor_envelopes(pdf: pd.DataFrame, decimate_hz: float, characteristic: str = "envelope"):
+    """Per sensor: a peak-normalized characteristic function at about
+    ``decimate_hz``, its start in microseconds and its position.
+
+    ``envelope`` is the block maximum of the channels' magnitude; ``onset`` is
+    the rise of that envelope (its positive first difference), which peaks
+    at arrivals rather than at the largest amplitude."""
     out = []
     for sensor, g in pdf.groupby("sensor", sort=True):
         g = g.sort_values("channel", kind="mergesort")
@@ -43,6 +47,8 @@ def sensor_envelopes(pdf: pd.DataFrame, decimate_hz: float):
         if m == 0:
             continue
         env = mag[:m * block].reshape(m, block).max(axis=1)
+        if characteristic == "onset":
+            env = np.maximum(np.diff(env, prepend=env[0]), 0.0)
         peak = env.max()
         if not peak > 0:
             continue
@@ -100,8 +106,8 @@ def _grid_nodes(grid: Grid, step: int, around=None, radius: int = 2) -> np.ndarr
 
 
 def locate_group(pdf: pd.DataFrame, keys: list, grid: Grid, v: float, decimate_hz: float,
-                 min_sensors: int) -> pd.DataFrame:
-    envs = sensor_envelopes(pdf, decimate_hz)
+                 min_sensors: int, characteristic: str = "envelope") -> pd.DataFrame:
+    envs = sensor_envelopes(pdf, decimate_hz, characteristic)
     cols = keys + ["x", "y", "z", "origin_time", "power", "n_sensors"]
     if len(envs) < min_sensors:
         return pd.DataFrame(columns=cols)
@@ -120,7 +126,8 @@ def locate_group(pdf: pd.DataFrame, keys: list, grid: Grid, v: float, decimate_h
 
 
 def locate_by_stacking(traces: DataFrame, sensors: DataFrame, keys=("event_id",), grid: Grid = Grid(),
-                       v: float = VP, decimate_hz: float = 500.0, min_sensors: int = 3) -> DataFrame:
+                       v: float = VP, decimate_hz: float = 500.0, min_sensors: int = 3,
+                       characteristic: str = "envelope") -> DataFrame:
     """Node, origin time and normalized power per group of ``keys``.
 
     ``traces``: keys, sensor, channel, start_time, sample_rate, samples. Sensor
@@ -132,4 +139,4 @@ def locate_by_stacking(traces: DataFrame, sensors: DataFrame, keys=("event_id",)
     key_schema = ", ".join(f"{k} {traces.schema[k].dataType.simpleString()}" for k in keys)
     schema = key_schema + ", " + LOCATION_SCHEMA.split(", ", 1)[1]
     return t.groupBy(*keys).applyInPandas(
-        lambda pdf: locate_group(pdf, keys, grid, v, decimate_hz, min_sensors), schema)
+        lambda pdf: locate_group(pdf, keys, grid, v, decimate_hz, min_sensors, characteristic), schema)
