@@ -12,7 +12,8 @@ the sensor inventory.
 Definitions (SI units; ``R`` distance, ``v`` wave speed, ``rho`` density):
 
 - pick: the time maximizing ``10 log10(energy after / energy before)`` within a
-  search half-width of the predicted arrival (energy-ratio picking);
+  search half-width of the predicted arrival (energy-ratio picking); S is
+  searched around the P pick plus the predicted S - P delay, after P;
 - first pulse: the run of one sign around the first displacement extremum after
   the pick that rises above the pre-pick noise; polarity is its sign along the
   ray for P (positive = away from the source), peak its largest magnitude and
@@ -53,12 +54,14 @@ PICK_SCHEMA = ("event_id string, sensor string, phase string, predicted_time tim
 
 # ---------------------------------------------------------------- NumPy kernels
 
-def energy_ratio_pick(energy: np.ndarray, center: int, half: int, n_before: int, n_after: int):
-    """Index in ``[center - half, center + half]`` maximizing the energy ratio of
-    ``n_after`` samples from it over ``n_before`` samples before it, and that
-    ratio in dB. Returns None when no candidate has both windows inside."""
+def energy_ratio_pick(energy: np.ndarray, center: int, half: int, n_before: int, n_after: int,
+                      not_before: int | None = None):
+    """Index in ``[center - half, center + half]`` (and not before ``not_before``)
+    maximizing the energy ratio of ``n_after`` samples from it over ``n_before``
+    samples before it, and that ratio in dB. Returns None when no candidate has
+    both windows inside."""
     n = len(energy)
-    lo = max(center - half, n_before)
+    lo = max(center - half, n_before, not_before if not_before is not None else 0)
     hi = min(center + half, n - n_after)
     if hi < lo:
         return None
@@ -252,16 +255,30 @@ def _pick_group(pdf: pd.DataFrame, search_s: float, before_s: float, after_s: fl
     energy = (energy * energy).sum(axis=0)
     start_us = pd.Timestamp(row["start_time"]).value // 1000
     out = []
+    centers = {}
     for phase, col in (("P", "p_time"), ("S", "s_time")):
         pred = row[col]
-        if pred is None or pd.isna(pred):
+        if pred is not None and not pd.isna(pred):
+            centers[phase] = (pred, int(round((pd.Timestamp(pred).value // 1000 - start_us) * rate / 1e6)))
+    p_index = None
+    for phase in ("P", "S"):
+        if phase not in centers:
             continue
-        pred_us = pd.Timestamp(pred).value // 1000
-        center = int(round((pred_us - start_us) * rate / 1e6))
-        best = energy_ratio_pick(energy, center, int(search_s * rate), max(1, int(before_s * rate)),
-                                 max(1, int(after_s * rate)))
+        pred, center = centers[phase]
+        half, floor = int(search_s * rate), None
+        if phase == "S" and p_index is not None and "P" in centers:
+            # S - P depends on distance only: centre S on the P pick plus the
+            # predicted delay and search within half that delay, after P
+            delay = max(1, center - centers["P"][1])
+            center = p_index + delay
+            half = max(int(0.01 * rate), delay // 2)
+            floor = p_index + max(1, delay // 2)
+        best = energy_ratio_pick(energy, center, half, max(1, int(before_s * rate)),
+                                 max(1, int(after_s * rate)), floor)
         if best is None:
             continue
+        if phase == "P":
+            p_index = best[0]
         t_us = start_us + int(round(best[0] * 1e6 / rate))
         out.append({"event_id": row["event_id"], "sensor": row["sensor"], "phase": phase, "predicted_time": pred,
                     "pick_time": pd.Timestamp(t_us, unit="us"), "snr_db": best[1]})
@@ -325,7 +342,7 @@ def measure_arrivals(traces: DataFrame, arrivals: DataFrame, origins: DataFrame,
         lambda pdf: _measure_group(pdf, window_s, spectrum_s, f_low, fmin, fmax_fraction), MEASURE_SCHEMA)
 
 
-def pick_phases(traces: DataFrame, predicted: DataFrame, search_s: float = 0.05, before_s: float = 0.010,
+def pick_phases(traces: DataFrame, predicted: DataFrame, search_s: float = 0.5, before_s: float = 0.010,
                 after_s: float = 0.015) -> DataFrame:
     """P and S picks per event and sensor near predicted arrival times.
 

@@ -86,10 +86,12 @@ def focal_mechanism(spark: SparkSession, root: str, step: float = 10.0, min_pola
     return ch.focal_mechanism(polarities(spark, root), step, min_polarities)
 
 
-def pick_phases(spark: SparkSession, root: str, vp: float = gr.VP, vs: float = gr.VS, search_s: float = 0.05,
+def pick_phases(spark: SparkSession, root: str, vp: float = gr.VP, vs: float = gr.VS, search_s: float = 0.5,
                 before_s: float = 0.010, after_s: float = 0.015) -> DataFrame:
     """P and S onsets per event and sensor near the arrivals predicted from the
-    catalog location and time by straight rays."""
+    catalog location and time by straight rays. The catalog time can be off by
+    a few tenths of a second, hence the wide P search; S is then sought around
+    the P pick plus the predicted S - P delay."""
     c = load(spark, root, "event_catalog").where(F.col("x").isNotNull() & F.col("y").isNotNull()
                                                  & F.col("z").isNotNull())
     t = _traces(spark, root)

@@ -213,3 +213,24 @@ def test_characterize_events_writes_a_merged_snapshot(spark, sf01, scratch):
     assert merged.count() == catalog.count()
     assert merged.select("event_id").distinct().count() == catalog.count()
     assert glob.glob(os.path.join(out, "rays", "snapshot-*"))
+
+
+def test_picks_find_p_and_s_despite_a_biased_prediction():
+    import pandas as pd
+    rate = 1000.0
+    rng = np.random.default_rng(6)
+    # made-up record: noise, P onset at 400, decaying P coda, stronger S onset at 700
+    x = rng.normal(scale=0.01, size=1500)
+    x[400:] += rng.normal(scale=1.0, size=1100) * np.exp(-np.arange(1100) / 150.0)
+    x[700:] += rng.normal(scale=4.0, size=800) * np.exp(-np.arange(800) / 200.0)
+    start = pd.Timestamp("2026-03-02 00:00:00")
+    shift = pd.Timedelta(milliseconds=150)
+    pdf = pd.DataFrame({"event_id": ["e"], "sensor": ["s"], "channel": ["Z"], "start_time": [start],
+                        "sample_rate": [rate], "samples": [x],
+                        "p_time": [start + pd.Timedelta(milliseconds=400) + shift],
+                        "s_time": [start + pd.Timedelta(milliseconds=700) + shift]})
+    out = ch._pick_group(pdf, 0.5, 0.010, 0.015).set_index("phase")
+    assert abs((out.loc["P", "pick_time"] - start) / pd.Timedelta(milliseconds=1) - 400) <= 2
+    # S rides on the P coda; an energy ratio over 10/15 ms windows resolves it to
+    # within the after-window length
+    assert abs((out.loc["S", "pick_time"] - start) / pd.Timedelta(milliseconds=1) - 700) <= 15
