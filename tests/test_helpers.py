@@ -84,3 +84,21 @@ def test_apply_per_key_reports_failures(spark):
     rows = {r.sensor: r for r in apply_per_key(df, ["sensor"], fn, "sensor string, total double").collect()}
     assert rows["a"].total == 3.0 and rows["a"].error is None
     assert rows["b"].total is None and "negative sample" in rows["b"].error
+
+
+def test_recover_late_events_returns_only_missed_reviewed_events(spark, sf01):
+    import os
+    from minequake.operators import events as ev
+    from minequake.plans import catalog as plan
+    up = ev.flatten_events(ev.current_versions(spark.read.parquet(os.path.join(sf01, "quake_events.parquet"))))
+    as_of = up.agg(F.max("time_utc")).first()[0] + dt.timedelta(hours=2)
+    got = plan.recover_late_events(spark, sf01, as_of=as_of, days=30.0).collect()
+    stored = {r.event_id for r in spark.read.parquet(os.path.join(sf01, "event_catalog.parquet"))
+              .select("event_id").collect()}
+    times = {r.event_id: (r.time_utc, r.evaluation_mode) for r in up.collect()}
+    assert got
+    for r in got:
+        assert r.event_id not in stored
+        t, mode = times[r.event_id]
+        assert as_of - dt.timedelta(days=30) <= t <= as_of - dt.timedelta(hours=1)
+        assert mode != "automatic"
