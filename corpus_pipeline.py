@@ -25,10 +25,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id of each class of near duplicates, once if it is repeated."""
     ship_package(spark)
-    classes = near_duplicates.near_duplicate_classes(docs)
-    first = classes.where(F.col("doc_id").eqNullSafe(F.col("class_id"))).select("doc_id").distinct()
-    first = first.withColumnRenamed("doc_id", "kept_id")
-    return docs.join(first, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi").dropDuplicates(["doc_id"])
+    kept = (near_duplicates.near_duplicate_classes(docs).where("stays")
+            .select(F.col("doc_id").alias("kept_id"), F.col("text_key").alias("kept_key")).distinct())
+    keyed = docs.withColumn("key", near_duplicates.text_key("text"))
+    same = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col("key") == F.col("kept_key"))
+    return keyed.join(kept, same, "left_semi").dropDuplicates(["doc_id", "key"]).select(docs.columns)
 
 
 def drop_test_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

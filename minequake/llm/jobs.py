@@ -58,8 +58,10 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
     def listed(spans: str) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    counts = [F.size(F.filter("base", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}")
-              for kind in personal_data.PATTERN_KINDS]
+    def count(kind: str) -> Column:
+        return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    counts = [count(kind) for kind in personal_data.PATTERN_KINDS]
     return found.select("doc_id", *counts, F.sha2(listed("base"), 256).alias("base_sha256"), listed("spans").alias("spans"))
 
 
@@ -114,4 +116,4 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 def document_classes(spark: SparkSession, root: str) -> DataFrame:
     """The near-duplicate class of every document and its number of verified links."""
     ship_package(spark)
-    return near_duplicates.near_duplicate_classes(load(spark, root, "documents"))
+    return near_duplicates.near_duplicate_classes(load(spark, root, "documents")).drop("text_key", "stays")

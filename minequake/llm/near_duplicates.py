@@ -77,7 +77,7 @@ def ordered_similarity(one: np.ndarray, other: np.ndarray, least: float) -> floa
     return share if share >= least else 0.0
 
 
-def _text_key(column: str) -> Column:
+def text_key(column: str) -> Column:
     return F.unhex(F.md5(F.coalesce(F.col(column), F.lit(""))))
 
 
@@ -133,7 +133,8 @@ def near_duplicate_classes(docs: DataFrame, least: float = 0.8) -> DataFrame:
 
     Two texts are linked if the five-word shingles they share in order are at least ``least`` of all their
     shingles; classes are the connected texts. Returns ``doc_id``, ``class_id`` (the least ``doc_id`` of the class, null
-    only if all are null) and ``n_links``, the verified links of the row's text. Equal texts are always one class,
+    only if all are null), ``n_links`` (the verified links of the row's text), ``text_key`` (the text's MD5 hash) and ``stays``, true for
+    the rows of one text and the least id in each class. Equal texts are always one class,
     also null and empty ones, which count as equal; texts of fewer than five words are one shingle.
 
     Equal texts are one node from the start. In each group of equal sketches, all texts are compared with one that a
@@ -141,7 +142,7 @@ def near_duplicate_classes(docs: DataFrame, least: float = 0.8) -> DataFrame:
     themselves. So a large group of copies costs one comparison per text and sketch, and no group is cut.
     """
     checkpoint_dir(docs.sparkSession)
-    docs = docs.select("doc_id", "text", _text_key("text").alias("key"))
+    docs = docs.select("doc_id", "text", text_key("text").alias("key"))
 
     def sketches(batches):
         for batch in batches:
@@ -187,6 +188,9 @@ def near_duplicate_classes(docs: DataFrame, least: float = 0.8) -> DataFrame:
     counts = links.select(F.explode(F.array("a", "b")).alias("key")).groupBy("key").agg(F.count("*").alias("n_links"))
     classes = (nodes.select("key", "least_id").join(roots, "key", "left").join(counts, "key", "left")
                .select("key", "least_id", F.coalesce("root", "key").alias("root"), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links")))
-    least_ids = classes.groupBy("root").agg(F.min("least_id").alias("class_id"))
-    classes = classes.join(least_ids, "root").select("key", "class_id", "n_links")
-    return rows.select("doc_id", "key").join(classes, "key").select("doc_id", "class_id", "n_links")
+    kept = classes.groupBy("root").agg(F.min(F.struct(F.col("least_id").isNull().alias("no_id"), "least_id", "key")).alias("kept"))
+    classes = classes.join(kept, "root").select(
+        "key", F.col("kept.least_id").alias("class_id"), "n_links", (F.col("key") == F.col("kept.key")).alias("kept"))
+    stays = F.col("kept") & F.col("doc_id").eqNullSafe(F.col("class_id"))
+    return (rows.select("doc_id", "key").join(classes, "key")
+            .select("doc_id", "class_id", "n_links", F.col("key").alias("text_key"), stays.alias("stays")))

@@ -1,10 +1,10 @@
 """Remove byte strings that an earlier document already has, with merged Burrows-Wheeler transforms.
 
-Every 50-byte window of a text is named by the least hash of its 20-byte strings, so equal windows have
+Every 50-byte window of a text is named by the least hash of its 16-byte strings, so equal windows have
 equal names and neighbouring windows mostly share one. Windows whose name occurs only once cannot repeat. The
 others are cut out as fragments, and each shard of documents sends the Burrows-Wheeler transform of its fragments to
-the bucket of their names. A bucket merges its shards' transforms by refining their interleaving one
-symbol at a time: after 50 steps, suffixes that still lie in one interval have 50 bytes in common.
+the bucket of their names. A bucket merges its shards' transforms by refining their interleaving two
+symbols at a time: after 25 steps, suffixes that lie in one interval have 50 bytes in common.
 """
 
 from __future__ import annotations
@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from minequake.llm import text as T
 
-WINDOW, GRAM = 50, 20
-SHARD_BYTES, BUCKET_BYTES = 16 << 20, 2 << 20
+WINDOW, GRAM = 50, 16
+SHARD_BYTES, BUCKET_BYTES = 16 << 20, 1 << 19
 _BLOCK = 1 << 20
 _PLACE = np.uint64((1 << 24) - 1)
 _LAST_ID = np.iinfo(np.int64).max
@@ -102,40 +102,47 @@ def merged_repeats(shards: list[np.ndarray], owners: np.ndarray) -> tuple[np.nda
     of each window for which a string with a lower number has an equal window.
     """
     symbols = np.concatenate(shards)
-    left, ends, string, base = [], [], [], 0
+    base, left, ends = 0, [], []
     for shard in shards:
         order = np.argsort(shard, kind="stable")
-        to = np.empty(len(shard), np.int64)
-        to[order] = np.arange(len(shard))
-        left.append(to + base)
-        ends.append(base + np.arange(np.count_nonzero(shard == 0)))
+        to = np.empty(len(shard), np.int32)
+        to[order] = np.arange(base, base + len(shard), dtype=np.int32)
+        left.append(to)
+        ends.append(base + np.arange(np.count_nonzero(shard == 0), dtype=np.int32))
         base += len(shard)
     left, ends = np.concatenate(left), np.concatenate(ends)
 
     # Walk every string backwards from its end to learn which suffix is where.
-    string, from_end = np.empty(base, np.int64), np.empty(base, np.int64)
-    at, who, far = ends, np.arange(len(ends)), 0
-    length = np.zeros(len(ends), np.int64)
+    string, from_end = np.empty(base, np.int32), np.empty(base, np.int32)
+    at, who, far = ends, np.arange(len(ends), dtype=np.int32), 0
+    length = np.zeros(len(ends), np.int32)
     while len(at):
         string[at], from_end[at] = who, far
         length[who] = far
         more = symbols[at] > 0
         at, who, far = left[at[more]], who[more], far + 1
 
-    # Refine: suffixes sorted by k symbols, extended to the left and dealt by the new symbol, are sorted by k + 1.
-    order, interval = np.arange(base), np.zeros(base, np.int64)
-    for _ in range(WINDOW):
-        symbol = symbols[order]
-        dealt = np.argsort(symbol, kind="stable")[len(ends):]
-        symbol, interval = symbol[dealt], interval[dealt]
-        new = np.ones(len(dealt), bool)
-        new[1:] = (symbol[1:] != symbol[:-1]) | (interval[1:] != interval[:-1])
-        interval = np.concatenate([np.zeros(len(ends), np.int64), np.cumsum(new)])
-        order = np.concatenate([ends, left[order[dealt]]])
+    # Refine the interleaving: suffixes sorted by k symbols, extended to the left by two more and dealt by these, are
+    # sorted by k + 2. Suffixes that cannot grow to a window or are alone in their interval drop out.
+    two = symbols[left].astype(np.uint16) << 8 | symbols
+    two[(symbols == 0) | (two < 256)] = 0
+    before = left[left]
+    order, interval = np.arange(base, dtype=np.int32), np.zeros(base, np.int32)
+    for _ in range(WINDOW // 2):
+        pair = two[order]
+        dealt = np.argsort(pair, kind="stable")[np.count_nonzero(pair == 0):]
+        pair, interval = pair[dealt], interval[dealt]
+        new = np.ones(len(dealt) + 1, bool)
+        new[1:-1] = (pair[1:] != pair[:-1]) | (interval[1:] != interval[:-1])
+        together = ~(new[:-1] & new[1:])
+        interval = np.cumsum(new[:-1], dtype=np.int32)[together]
+        order = before[order[dealt[together]]]
+    if not len(order):
+        return order, order
     owner = owners[string[order]]
     first = np.flatnonzero(np.append(True, interval[1:] != interval[:-1]))
-    least = np.repeat(np.minimum.reduceat(owner, first), np.diff(np.append(first, base)))
-    repeated = order[(least < owner) & (from_end[order] >= WINDOW)]
+    least = np.repeat(np.minimum.reduceat(owner, first), np.diff(np.append(first, len(order))))
+    repeated = order[least < owner]
     return string[repeated], length[string[repeated]] - from_end[repeated]
 
 
@@ -169,6 +176,18 @@ class _Shard:
                 at += part.num_rows
 
 
+def _distinct(ranked: np.ndarray) -> np.ndarray:
+    """The different values of a sorted array."""
+    return ranked[np.append(True, ranked[1:] != ranked[:-1])[:len(ranked)]]
+
+
+def _within(values: np.ndarray, ranked: np.ndarray) -> np.ndarray:
+    """Which values a sorted array holds."""
+    if not len(ranked):
+        return np.zeros(len(values), bool)
+    return ranked[np.minimum(np.searchsorted(ranked, values), len(ranked) - 1)] == values
+
+
 def _batch(**columns) -> pa.RecordBatch:
     arrays = [pa.array([x.tobytes() if isinstance(x, np.ndarray) else x for x in values],
                        pa.binary() if values and isinstance(values[0], np.ndarray) else pa.int64())
@@ -178,7 +197,7 @@ def _batch(**columns) -> pa.RecordBatch:
 
 def _names(key: tuple[pa.Scalar, ...], table: pa.Table, buckets: int) -> pa.Table:
     names = [fragments(data, offsets)["name"] for _, data, offsets in _Shard(table).slices()]
-    names = np.unique(np.concatenate(names))
+    names = _distinct(np.sort(np.concatenate(names)))
     bucket = (names % np.uint64(buckets)).astype(np.int64)
     order = np.argsort(bucket, kind="stable")
     names, bucket = names[order], bucket[order]
@@ -194,9 +213,9 @@ def _shared_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         shards += batch.column("shard").to_pylist()
         names += [np.frombuffer(x, np.uint64) for x in batch.column("names").to_pylist()]
     ranked = np.sort(np.concatenate(names))
-    shared = np.unique(ranked[1:][ranked[1:] == ranked[:-1]])
+    shared = _distinct(ranked[1:][ranked[1:] == ranked[:-1]])
     for shard, own in zip(shards, names):
-        own = own[np.isin(own, shared, assume_unique=True)]
+        own = own[_within(own, shared)]
         if len(own):
             yield pa.RecordBatch.from_arrays([pa.array([shard]), pa.array([own.tobytes()])], ["shard", "names"])
 
@@ -217,8 +236,8 @@ def _transforms(documents: pa.Table, replies: pa.Table, buckets: int) -> pa.Tabl
                        found["windows"] + WINDOW - 1))
     name, content, row, start, size = map(np.concatenate, zip(*pieces))
     ranked = np.sort(name)
-    shared = np.union1d(shared, ranked[1:][ranked[1:] == ranked[:-1]])
-    keep = np.isin(name, shared)
+    shared = _distinct(np.sort(np.concatenate([shared, ranked[1:][ranked[1:] == ranked[:-1]]])))
+    keep = _within(name, shared)
     name, content, row, start, size = name[keep], content[keep], row[keep], start[keep], size[keep]
     order = np.lexsort((start, row, content, name))
     name, content, row, start, size = name[order], content[order], row[order], start[order], size[order]
