@@ -11,7 +11,7 @@ from bisect import bisect_left
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from minequake.llm import text as T
@@ -102,6 +102,37 @@ def _verify(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     return pairs.join(one, "a").join(other, "b").select("a", "b", "a_text", "b_text").mapInArrow(check, "a binary, b binary")
 
 
+def _share_rare_shingles(texts: DataFrame, least: float) -> DataFrame:
+    """All pairs of rows (``key``, ``own``, ``text``) with different ``own`` whose shingles may be alike.
+
+    With its shingles sorted from rare to frequent, a text as similar as ``least`` to another shares one of its first
+    few shingles with it, early enough that what follows can still reach the similarity. Texts that differ from all
+    others have rare shingles of their own there, so even a large group of related texts makes few pairs.
+    """
+    def explode(batches):
+        for batch in batches:
+            for part in T.slices(batch):
+                grams, first = _labelled(part.column("text"))
+                n = np.diff(first)
+                row = pa.array(T.rows_of(first))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("key").take(row), part.column("own").take(row), pa.array(np.repeat(n, n)),
+                     pa.array(grams.astype(np.int64))], ["key", "own", "n", "gram"])
+
+    grams = texts.mapInArrow(explode, "key binary, own binary, n long, gram long").checkpoint()
+    ranked = (grams.join(grams.groupBy("gram").count(), "gram")
+              .withColumn("place", F.row_number().over(Window.partitionBy("key").orderBy("count", "gram")) - 1))
+    overlap = least / (1 + least)
+    probe = ranked.where((F.col("count") > 1) & (F.col("place") <= F.col("n") * (1 - least)))
+    index = probe.where(F.col("place") <= F.col("n") * (1 - 2 * overlap))
+    other = probe.select("gram", *(F.col(c).alias(f"{c}2") for c in ("key", "own", "n", "place")))
+    smaller = F.struct("n", "key") < F.struct("n2", "key2")
+    rest = F.least(F.col("n") - F.col("place"), F.col("n2") - F.col("place2"))
+    return (index.join(other, "gram").where(smaller & (F.col("own") != F.col("own2")) & (F.col("n") >= F.col("n2") * least)
+                                            & (rest >= (F.col("n") + F.col("n2")) * overlap - 1e-6))
+            .select(F.least("key", "key2").alias("a"), F.greatest("key", "key2").alias("b")).distinct())
+
+
 def connected(links: DataFrame) -> DataFrame:
     """``node`` and ``root`` (the least node of its component) for every node of ``links`` (``a``, ``b``).
 
@@ -138,8 +169,8 @@ def near_duplicate_classes(docs: DataFrame, least: float = 0.8) -> DataFrame:
     also null and empty ones, which count as equal; texts of fewer than five words are one shingle.
 
     Equal texts are one node from the start. In each group of equal sketches, all texts are compared with one that a
-    hash picks, a different one in each of the groups that a pair shares; those unlike it are then compared among
-    themselves. So a large group of copies costs one comparison per text and sketch, and no group is cut.
+    hash picks, a different one in each of the groups that a pair shares. Texts of other classes than their picks' are
+    then joined on their rarest shingles. So a large group of copies costs one comparison per text and sketch, and no group is cut.
     """
     checkpoint_dir(docs.sparkSession)
     docs = docs.select("doc_id", "text", text_key("text").alias("key"))
@@ -170,16 +201,13 @@ def near_duplicate_classes(docs: DataFrame, least: float = 0.8) -> DataFrame:
     texts = docs.join(candidates, "key", "left_semi").groupBy("key").agg(F.first("text").alias("text"))
     links = _verify(pairs, texts, least).checkpoint()
 
-    # Members that are not linked to their group's picked text, nor in its component, form smaller groups.
+    # Texts unlike the picked one of a group may still be alike: these are joined on their rarest shingles.
     roots = connected(links)
     root = F.coalesce("root", "key")
     placed = (members.join(roots.withColumnRenamed("node", "key"), "key", "left").withColumn("own", root).drop("root")
               .join(roots.select(F.col("node").alias("picked_key"), "root"), F.col("picked.key") == F.col("picked_key"), "left"))
-    apart = placed.where(F.col("own") != F.coalesce("root", "picked.key")).select("sketch", "key", "n", "own")
-    apart = apart.join(apart.groupBy("sketch").count().where("count > 1").select("sketch"), "sketch", "left_semi").checkpoint()
-    other = apart.select("sketch", F.col("key").alias("key2"), F.col("n").alias("n2"), F.col("own").alias("own2"))
-    more = (apart.join(other, "sketch").where((F.col("key") < F.col("key2")) & (F.col("own") != F.col("own2")) & may_match(F.col("n"), F.col("n2")))
-            .select(F.col("key").alias("a"), F.col("key2").alias("b")).distinct())
+    apart = placed.where(F.col("own") != F.coalesce("root", "picked.key")).select("key", "own").distinct().checkpoint()
+    more = _share_rare_shingles(docs.join(apart, "key").groupBy("key", "own").agg(F.first("text").alias("text")), least)
     candidates = more.select(F.explode(F.array("a", "b")).alias("key")).distinct()
     texts = docs.join(candidates, "key", "left_semi").groupBy("key").agg(F.first("text").alias("text"))
     links = links.unionByName(_verify(more, texts, least)).distinct().checkpoint()
