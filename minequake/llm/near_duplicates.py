@@ -15,10 +15,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from minequake.llm import text as T
+from minequake.llm.bloom import mark_possible
 from minequake.session import checkpoint_dir
 
 SHINGLE_WORDS = 5
 SKETCHES, PICKED = 16, 3
+#: Two texts of similarity 0.8 agree in about half of their sketches, and once in 4,000 pairs in fewer than this many.
+AGREEING = 2
 _PLACE_BITS = np.uint64(26)
 
 
@@ -81,6 +84,12 @@ def text_key(column: str) -> Column:
     return F.unhex(F.md5(F.coalesce(F.col(column), F.lit(""))))
 
 
+def _texts(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """``key`` and ``text`` of the given keys. A Bloom filter spares most other texts the shuffle."""
+    possible = mark_possible(docs, "key", keys, "possible").where("possible")
+    return possible.join(keys, "key", "left_semi").groupBy("key").agg(F.first("text").alias("text"))
+
+
 def _labelled(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     grams, first = T.shingles(*T.tokens(*T.utf8(column, lower=True)), SHINGLE_WORDS)
     return T.label_occurrences(grams, first), first
@@ -169,8 +178,9 @@ def near_duplicate_classes(docs: DataFrame, least: float = 0.8) -> DataFrame:
     also null and empty ones, which count as equal; texts of fewer than five words are one shingle.
 
     Equal texts are one node from the start. In each group of equal sketches, all texts are compared with one that a
-    hash picks, a different one in each of the groups that a pair shares. Texts of other classes than their picks' are
-    then joined on their rarest shingles. So a large group of copies costs one comparison per text and sketch, and no group is cut.
+    hash picks, a different one in each of the groups that a pair shares, and then with the one that has most links. Groups
+    that still hold several classes are joined on their texts' rarest shingles. So a large group of copies costs a few comparisons
+    per text, and no group is cut.
     """
     checkpoint_dir(docs.sparkSession)
     docs = docs.select("doc_id", "text", text_key("text").alias("key"))
@@ -186,30 +196,35 @@ def near_duplicate_classes(docs: DataFrame, least: float = 0.8) -> DataFrame:
     rows = docs.mapInArrow(sketches, "doc_id long, key binary, n long, sketches array<long>").checkpoint()
     nodes = rows.groupBy("key").agg(F.min("doc_id").alias("least_id"), F.first("n").alias("n"), F.first("sketches").alias("sketches"))
     members = nodes.where("n > 0").select(F.explode("sketches").alias("sketch"), "key", "n")
-    shared = members.groupBy("sketch").agg(F.count("*").alias("size"), F.min(F.struct(F.xxhash64("sketch", "key").alias("h"), "key", "n")).alias("picked"))
-    members = members.join(shared.where("size > 1"), "sketch").select("sketch", "key", "n", "picked").checkpoint()
-
-    def may_match(n: Column, m: Column) -> Column:
-        return F.least(n, m) >= F.greatest(n, m) * least
-
-    def ordered(a: Column, b: Column) -> list[Column]:
-        return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
-
-    to_picked = members.where((F.col("key") != F.col("picked.key")) & may_match(F.col("n"), F.col("picked.n")))
-    pairs = to_picked.select(*ordered(F.col("key"), F.col("picked.key"))).distinct()
-    candidates = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    texts = docs.join(candidates, "key", "left_semi").groupBy("key").agg(F.first("text").alias("text"))
-    links = _verify(pairs, texts, least).checkpoint()
-
-    # Texts unlike the picked one of a group may still be alike: these are joined on their rarest shingles.
-    roots = connected(links)
-    root = F.coalesce("root", "key")
-    placed = (members.join(roots.withColumnRenamed("node", "key"), "key", "left").withColumn("own", root).drop("root")
-              .join(roots.select(F.col("node").alias("picked_key"), "root"), F.col("picked.key") == F.col("picked_key"), "left"))
-    apart = placed.where(F.col("own") != F.coalesce("root", "picked.key")).select("key", "own").distinct().checkpoint()
-    more = _share_rare_shingles(docs.join(apart, "key").groupBy("key", "own").agg(F.first("text").alias("text")), least)
-    candidates = more.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    texts = docs.join(candidates, "key", "left_semi").groupBy("key").agg(F.first("text").alias("text"))
+    shared = members.groupBy("sketch").count().where("count > 1").select("sketch")
+    members = members.join(shared, "sketch", "left_semi")
+    often = members.groupBy("key").count().where(F.col("count") >= AGREEING).select("key")
+    members = members.join(often, "key", "left_semi").withColumn("own", F.col("key")).withColumn("links", F.lit(0)).checkpoint()
+
+    hashes = nodes.select("key", "sketches")
+    agree = F.size(F.filter(F.zip_with("sketches", "other", lambda x, y: x == y), lambda same: same))
+    links = None
+    for turn in range(2):
+        picked = members.groupBy("sketch").agg(
+            F.max(F.struct("links", F.xxhash64("sketch", "key").alias("h"), "key", "n", "own")).alias("picked"))
+        alike = (F.col("own") != F.col("picked.own")) & (F.least("n", "picked.n") >= F.greatest("n", "picked.n") * least)
+        pairs = (members.join(picked, "sketch").where(alike)
+                 .select(F.least("key", "picked.key").alias("a"), F.greatest("key", "picked.key").alias("b")).distinct())
+        pairs = (pairs.join(hashes.withColumnRenamed("key", "a"), "a")
+                 .join(hashes.select(F.col("key").alias("b"), F.col("sketches").alias("other")), "b")
+                 .where(agree >= AGREEING).select("a", "b").checkpoint())
+        found = _verify(pairs, _texts(docs, pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()), least)
+        links = (found if links is None else links.unionByName(found)).checkpoint()
+        counts = links.select(F.explode(F.array("a", "b")).alias("key")).groupBy("key").agg(F.count("*").alias("links"))
+        members = (members.select("sketch", "key", "n").join(connected(links).withColumnRenamed("node", "key"), "key", "left")
+                   .join(counts, "key", "left")
+                   .select("sketch", "key", "n", F.coalesce("root", "key").alias("own"), F.coalesce("links", F.lit(0)).alias("links"))
+                   .checkpoint())
+
+    mixed = members.groupBy("sketch").agg(F.min("own").alias("x"), F.max("own").alias("y")).where("x <> y").select("sketch")
+    apart = members.join(mixed, "sketch", "left_semi").select("key", "own").distinct().checkpoint()
+    more = _share_rare_shingles(_texts(docs, apart.select("key")).join(apart, "key"), least).checkpoint()
+    texts = _texts(docs, more.select(F.explode(F.array("a", "b")).alias("key")).distinct())
     links = links.unionByName(_verify(more, texts, least)).distinct().checkpoint()
 
     roots = connected(links).withColumnRenamed("node", "key")

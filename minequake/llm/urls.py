@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-FILTER_WORDS = 1 << 17
+from minequake.llm.bloom import FILTER_WORDS, mark_possible
+
 _ADDRESS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -30,16 +31,6 @@ def canonical_url(host: str | Column, path: str | Column) -> Column:
     return F.regexp_replace(F.concat(host, path), "/+$", "")
 
 
-def _filter_word(url: Column, words: int) -> tuple[Column, Column]:
-    """The filter word of a URL and its four bits in that word."""
-    h = F.xxhash64(url, F.lit(1))
-    one = F.lit(1).cast("long")
-    bits = [F.call_function("shiftleft", one, F.shiftrightunsigned(h, 6 * i).bitwiseAND(F.lit(63)).cast("int"))
-            for i in range(4)]
-    mask = bits[0].bitwiseOR(bits[1]).bitwiseOR(bits[2]).bitwiseOR(bits[3])
-    return F.pmod(F.xxhash64(url), F.lit(words)), mask
-
-
 def filter_urls(pages: DataFrame, rules: list[tuple[str, str]], listed: DataFrame, words: int = FILTER_WORDS) -> DataFrame:
     """Judge the ``url`` of every row of ``pages``; keeps the row's columns and adds the five below.
 
@@ -66,14 +57,10 @@ def filter_urls(pages: DataFrame, rules: list[tuple[str, str]], listed: DataFram
 
     listed = (listed.select(canonical_url(url_host("url"), url_path("url")).alias("__listed"))
               .where("__listed <> ''").distinct())
-    word, mask = _filter_word(F.col("__listed"), words)
-    bloom = listed.groupBy(word.alias("__word")).agg(F.bit_or(mask).alias("__bits"))
-    word, mask = _filter_word(F.col("canonical"), words)
-    open_pages = pages.where("rule is null").join(F.broadcast(bloom), word == F.col("__word"), "left")
-    possible = F.coalesce(F.col("__bits").bitwiseAND(mask) == mask, F.lit(False))
+    open_pages = mark_possible(pages.where("rule is null"), "canonical", listed, "__possible", words)
 
     columns = pages.columns
-    checked = (open_pages.where(possible).join(listed, F.col("canonical") == F.col("__listed"), "left")
+    checked = (open_pages.where("__possible").join(listed, F.col("canonical") == F.col("__listed"), "left")
                .withColumn("verdict", F.when(F.col("__listed").isNotNull(), "block").otherwise("allow")))
-    passed = open_pages.where(~possible).withColumn("verdict", F.lit("allow"))
+    passed = open_pages.where("not __possible").withColumn("verdict", F.lit("allow"))
     return (pages.where("rule is not null").unionByName(passed.select(columns)).unionByName(checked.select(columns)))
