@@ -19,7 +19,7 @@ def to_epoch_ns(ts: Column) -> Column:
 
 def from_epoch_ns(ns: Column) -> Column:
     """UTC timestamp from epoch nanoseconds; sub-microsecond digits are floored."""
-    return F.timestamp_micros(F.floor(ns / F.lit(1000)).cast("bigint"))
+    return F.timestamp_micros(F.call_function("div", ns - F.pmod(ns, F.lit(1000)), F.lit(1000)))
 
 
 def to_local(ts: Column, tz: str = SITE_TZ) -> Column:

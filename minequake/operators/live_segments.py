@@ -5,9 +5,9 @@ contiguous samples; samples at or before the last buffered one (re-sent or
 overlapping chunks) are skipped and a gap of more than ``max_gap_periods``
 sample periods starts a new buffer. Once the buffer spans ``min_seconds`` it is
 emitted as one segment, and its last ``overlap_s`` seconds stay to begin the
-next, so consecutive segments overlap. A buffer that falls more than
-``max_backlog_s`` behind the newest chunk keeps only its newest
-``max_backlog_s``. State is one buffer per sensor, at most ``min_seconds`` of
+next, so consecutive segments overlap. What a gap leaves in the buffer is
+emitted as a shorter segment, as is a chunk older than the buffer. At the end of each batch the unfinished buffer is
+emitted too; a later, longer segment with the same start replaces it. State is one buffer per sensor, at most ``min_seconds`` of
 samples plus a chunk. Lost samples (NaN in the chunks) arrive as null elements
 in the segments, as Arrow carries them out of the stateful step.
 """
@@ -19,17 +19,19 @@ import pandas as pd
 
 SEGMENT_SCHEMA = ("sensor string, start_time timestamp, end_time timestamp, sample_rate double, n_samples int, "
                   "x array<double>, y array<double>, z array<double>")
-STATE_SCHEMA = "start_us long, rate double, x array<double>, y array<double>, z array<double>"
+STATE_SCHEMA = "start_us long, rate double, x array<double>, y array<double>, z array<double>, sent int"
 
 
 class SegmentBuffer:
-    def __init__(self, state, min_seconds: float, overlap_s: float, max_backlog_s: float, max_gap_periods: float):
-        self.min_s, self.overlap_s, self.backlog_s, self.gap = min_seconds, overlap_s, max_backlog_s, max_gap_periods
+    def __init__(self, state, min_seconds: float, overlap_s: float, max_gap_periods: float):
+        self.min_s, self.overlap_s, self.gap = min_seconds, overlap_s, max_gap_periods
+        self.sent = 0  # samples at the start of the buffer that an emitted segment already has
         if state is None:
             self.start_us, self.rate, self.chans = None, None, None
         else:
             self.start_us, self.rate = int(state[0]), float(state[1])
             self.chans = [None if c is None else np.asarray(c, dtype=float) for c in state[2:5]]
+            self.sent = int(state[5])
 
     def _n(self) -> int:
         return 0 if self.chans is None else len(self.chans[0])
@@ -40,11 +42,24 @@ class SegmentBuffer:
     def state(self):
         if self.chans is None or self._n() == 0:
             return None
-        return (self.start_us, self.rate, *[None if c is None else c.tolist() for c in self.chans])
+        return (self.start_us, self.rate, *[None if c is None else c.tolist() for c in self.chans], self.sent)
 
-    def add(self, start_us: int, rate: float, chans: list, out: list, sensor: str, newest_us: int) -> None:
+    def _emit(self, out: list, sensor: str, n: int) -> None:
+        out.append((sensor, self.start_us, self.start_us + int(round((n - 1) * 1e6 / self.rate)), self.rate, n,
+                    *[None if c is None else c[:n] for c in self.chans]))
+
+    def rest(self, out: list, sensor: str) -> None:
+        """Emit what no segment has yet."""
+        if self._n() > self.sent:
+            self._emit(out, sensor, self._n())
+
+    def add(self, start_us: int, rate: float, chans: list, out: list, sensor: str) -> None:
         chans = [None if c is None else np.asarray(c, dtype=float) for c in chans]
         n = len(chans[0])
+        if self._n() and start_us + (n - 1) * 1e6 / rate < self.start_us:
+            late = SegmentBuffer((start_us, rate, *chans, 0), self.min_s, self.overlap_s, self.gap)
+            late.rest(out, sensor)
+            return
         if self.chans is not None and self._n() and rate == self.rate:
             last = self._end_us()
             if start_us <= last:
@@ -55,41 +70,34 @@ class SegmentBuffer:
                 start_us += int(round(skip * 1e6 / rate))
                 n -= skip
             if (start_us - last) * rate / 1e6 > self.gap:
+                self.rest(out, sensor)
                 self.chans = None
         elif self.chans is not None and rate != self.rate:
+            self.rest(out, sensor)
             self.chans = None
         if self.chans is None or self._n() == 0:
-            self.start_us, self.rate, self.chans = start_us, rate, chans
+            self.start_us, self.rate, self.chans, self.sent = start_us, rate, chans, 0
         else:
             self.chans = [None if (a is None or b is None) else np.concatenate([a, b])
                           for a, b in zip(self.chans, chans)]
-        behind = newest_us - self.start_us
-        if behind > self.backlog_s * 1e6:
-            drop = int(np.ceil((behind - self.backlog_s * 1e6) * self.rate / 1e6))
-            drop = min(drop, self._n())
-            self.chans = [None if c is None else c[drop:] for c in self.chans]
-            self.start_us += int(round(drop * 1e6 / self.rate))
         need = int(round(self.min_s * self.rate))
         keep = max(1, int(round(self.overlap_s * self.rate)))
         while self._n() >= need:
-            seg = [None if c is None else c[:need] for c in self.chans]
-            out.append((sensor, self.start_us, self.start_us + int(round((need - 1) * 1e6 / self.rate)), self.rate,
-                        need, *seg))
+            self._emit(out, sensor, need)
+            self.sent = keep
             cut = need - keep
             self.chans = [None if c is None else c[cut:] for c in self.chans]
             self.start_us += int(round(cut * 1e6 / self.rate))
 
 
-def segment_sensor(key, pdfs, state, min_seconds: float, overlap_s: float, max_backlog_s: float,
-                   max_gap_periods: float):
+def segment_sensor(key, pdfs, state, min_seconds: float, overlap_s: float, max_gap_periods: float):
     """``applyInPandasWithState`` body: extend the sensor's buffer and emit segments."""
     chunks = pd.concat(list(pdfs), ignore_index=True).sort_values(["time", "end_time"], kind="mergesort")
-    buf = SegmentBuffer(state.get if state.exists else None, min_seconds, overlap_s, max_backlog_s, max_gap_periods)
-    newest = int(pd.Timestamp(chunks["end_time"].max()).value // 1000)
+    buf = SegmentBuffer(state.get if state.exists else None, min_seconds, overlap_s, max_gap_periods)
     out: list = []
     for row in chunks.itertuples(index=False):
-        buf.add(pd.Timestamp(row.time).value // 1000, float(row.sample_rate), [row.x, row.y, row.z], out, key[0],
-                newest)
+        buf.add(pd.Timestamp(row.time).value // 1000, float(row.sample_rate), [row.x, row.y, row.z], out, key[0])
+    buf.rest(out, key[0])
     st = buf.state()
     if st is None:
         if state.exists:
@@ -102,11 +110,10 @@ def segment_sensor(key, pdfs, state, min_seconds: float, overlap_s: float, max_b
                         "x": [o[5] for o in out], "y": [o[6] for o in out], "z": [o[7] for o in out]})
 
 
-def stream_segments(recordings, min_seconds: float = 2.0, overlap_s: float = 0.02, max_backlog_s: float = 120.0,
-                    max_gap_periods: float = 1.5):
+def stream_segments(recordings, min_seconds: float = 2.0, overlap_s: float = 0.02, max_gap_periods: float = 1.5):
     """Segments of at least ``min_seconds`` per sensor from a (streaming) chunk feed."""
     from pyspark.sql.streaming.state import GroupStateTimeout
     r = recordings.select("sensor", "time", "end_time", "sample_rate", "x", "y", "z")
     return r.groupBy("sensor").applyInPandasWithState(
-        lambda k, it, st: segment_sensor(k, it, st, min_seconds, overlap_s, max_backlog_s, max_gap_periods),
-        SEGMENT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+        lambda k, it, st: segment_sensor(k, it, st, min_seconds, overlap_s, max_gap_periods),
+        SEGMENT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)

@@ -32,9 +32,11 @@ def measure_rows(allocations: DataFrame, measures: DataFrame) -> DataFrame:
     return measures.join(allocations, "allocation_id")
 
 
-def decode_activity(allocations: DataFrame, measures: DataFrame, log_codes: DataFrame) -> DataFrame:
+def decode_activity(allocations: DataFrame, measures: DataFrame, log_codes: DataFrame,
+                    keep: tuple[str, ...] = ()) -> DataFrame:
     """Facts decoded into names: location, status (matched in lower case), equipment,
     its model and function, operator and measure. A row failing a lookup drops out.
+    ``keep`` names code columns to return besides the names.
 
     Dimensions are small and deduplicated; Spark broadcasts them when their
     measured size is under the broadcast threshold and shuffles otherwise.
@@ -61,7 +63,7 @@ def decode_activity(allocations: DataFrame, measures: DataFrame, log_codes: Data
            .join(equip, "equipment_code").join(model, "_model_code").join(func, "_function_code")
            .join(oper, "operator_code").join(meas, "measure_code"))
     return out.select("allocation_id", "shift_key", "time", "heading", "status", "equipment",
-                      "model", "function", "operator", "measure", "value")
+                      "model", "function", "operator", "measure", "value", *keep)
 
 
 def coded_activity(allocations: DataFrame, measures: DataFrame, log_codes: DataFrame) -> DataFrame:
@@ -283,10 +285,6 @@ def heading_advance_report(location_measures: DataFrame, allocations: DataFrame,
                       F.coalesce("explosive_kg", F.lit(0.0)).alias("explosive_kg"))
 
 
-CHARGING_MEASURES = ("HOLES_A", "HOLES_B", "HOLES_C", "HOLES_D", "HOLES_E", "HOLES_F",
-                     "HOLES_G", "HOLES_H")
-"""The eight charged-hole measures."""
-
 
 def cycle_summary(cycles: DataFrame, activity: DataFrame, location_measures: DataFrame,
                   drill_functions=("drill", "bolt bore"), drill_statuses=("drilling",
@@ -295,10 +293,10 @@ def cycle_summary(cycles: DataFrame, activity: DataFrame, location_measures: Dat
     """Per cycle: chainage, charge hours, holes, explosive, advances by kind, blast
     time and status.
 
-    ``activity`` is :func:`decode_activity` output (names, not codes); label
-    lists compare in lower case.
+    ``activity`` is :func:`decode_activity` output with ``location_code``, which cycles
+    carry as their heading; label lists compare in lower case.
     """
-    rows = activity.select(F.col("heading").alias("location_code"), "time", "shift_key",
+    rows = activity.select("location_code", "time", "shift_key",
                            F.lower("function").alias("_f"), F.lower("status").alias("_s"),
                            "measure", "value", "allocation_id")
     tagged = assign_to_cycles(rows, cycles).where(F.col("start_time").isNotNull())

@@ -75,11 +75,12 @@ def nearest_in_time(left: DataFrame, right: DataFrame, left_time: str, right_tim
     w_prev = (Window.partitionBy("_bucket")
               .orderBy(F.col("_us"), F.col("_side").desc(), F.col("_tie").desc_nulls_first())
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    # next: the same in reverse, so that each frame only grows and a bucket costs one pass.
     w_next = (Window.partitionBy("_bucket")
-              .orderBy(F.col("_us"), F.col("_side"), F.col("_tie").asc_nulls_last())
-              .rowsBetween(Window.currentRow, Window.unboundedFollowing))
+              .orderBy(F.col("_us").desc(), F.col("_side").desc(), F.col("_tie").desc_nulls_first())
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     u = u.withColumn("_prev", F.last("_payload", ignorenulls=True).over(w_prev)) \
-        .withColumn("_next", F.first("_payload", ignorenulls=True).over(w_next))
+        .withColumn("_next", F.last("_payload", ignorenulls=True).over(w_next))
     radius = int(round(radius_s * 1e6))
     out = u.where(F.col("_side") == 0)
     near_prev = (_micros("_t") - _micros(F.col("_prev.t"))) <= radius

@@ -14,7 +14,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from minequake.functions.udf import lazy_pandas_udf as pandas_udf
+from minequake.functions.udf import lazy_pandas_udf as pandas_udf, restore_nan
 
 from minequake.functions.time import sample_time
 
@@ -201,14 +201,20 @@ def taper(samples: Column, rate: Column, max_fraction: float = 0.01,
     return _taper_udf(samples, rate, F.lit(float(max_fraction)), F.lit(float(max_seconds)))
 
 
+MAX_CHANNEL_DELAY = pd.Timedelta(milliseconds=1)
+"""How much later than the first channel another channel of a sensor may start."""
+
+
 def _composite_group(pdf: pd.DataFrame) -> pd.DataFrame:
     pdf = pdf.sort_values("channel", kind="mergesort")
     first = pdf.iloc[0]
-    n0 = len(first["samples"]) if first["samples"] is not None else -1
-    same = pdf[[s is not None and len(s) == n0 and t == first["start_time"]
-                for s, t in zip(pdf["samples"], pdf["start_time"])]]
-    if len(same) == 0:
+    sizes = pdf["samples"].map(lambda s: -1 if s is None else len(s))
+    n0 = sizes.max()
+    if n0 < 0:
         return pdf.iloc[0:0][["event_id", "kind", "sensor", "start_time"]].assign(n_channels=[], samples=[])
+    same = pdf[sizes == n0]
+    start = same["start_time"].min()
+    same = same[same["start_time"] <= start + MAX_CHANNEL_DELAY]
     x = np.vstack([np.asarray(s, dtype=float) for s in same["samples"]]) if n0 > 0 \
         else np.zeros((len(same), 0))
     var = []
@@ -219,14 +225,14 @@ def _composite_group(pdf: pd.DataFrame) -> pd.DataFrame:
     sign = np.where(x[dom] < 0, -1.0, 1.0)
     comp = np.sqrt((x * x).sum(axis=0)) * sign
     return pd.DataFrame({"event_id": [first["event_id"]], "kind": [first["kind"]], "sensor": [first["sensor"]],
-                         "start_time": [first["start_time"]], "n_channels": [len(same)], "samples": [comp]})
+                         "start_time": [start], "n_channels": [len(same)], "samples": [comp]})
 
 
 def composite(traces: DataFrame) -> DataFrame:
     """One composite trace per event, kind and sensor: root sum of squares of the
     channels, signed like the channel of greatest variance (ties: smallest code;
-    zero counts +). Only channels with the same start time and length as the
-    sensor's first channel (smallest code) take part; NaN in any gives NaN.
+    zero counts +). The longest channels take part that start within a
+    millisecond of the earliest of them; NaN in any gives NaN.
 
     A group holds one sensor's channels (at most three rows), so the grouped
     NumPy step is bounded.
@@ -234,7 +240,8 @@ def composite(traces: DataFrame) -> DataFrame:
     t = traces.select("event_id", "kind", "sensor", "channel", "start_time", "samples")
     schema = ("event_id string, kind string, sensor string, start_time timestamp, n_channels int, "
               "samples array<double>")
-    return t.groupBy("event_id", "kind", "sensor").applyInPandas(_composite_group, schema)
+    out = t.groupBy("event_id", "kind", "sensor").applyInPandas(_composite_group, schema)
+    return out.withColumn("samples", restore_nan("samples"))
 
 
 def exponential_average(x: np.ndarray, alpha: np.ndarray) -> np.ndarray:

@@ -217,10 +217,15 @@ def spawn_events(spark: SparkSession, root: str, before: float = 1.0, after: flo
     (or one clone at ``t``), with new deterministic ids."""
     flat = ev.flatten_events(_current(spark, root)).where(F.col("time_utc").isNotNull()) \
         .select(F.col("event_id").alias("parent_id"), "time_utc", "x", "y", "z", "magnitude", "event_type")
-    det = _detections(spark, root)
-    j = bucket_band_join(flat, det, "time_utc", "detection_time", before, after, how="left")
-    j = j.withColumn("_t", F.coalesce("detection_time", "time_utc")).drop("time_utc", "detection_time", "support") \
-        .dropDuplicates(["parent_id", "_t"])
+    return clone_at_detections(flat, _detections(spark, root), before, after)
+
+
+def clone_at_detections(events: DataFrame, detections: DataFrame, before: float = 1.0, after: float = 3.0) -> DataFrame:
+    """One clone of each event per ``detection_time`` in its window, or one at the event's own time without any."""
+    found = bucket_band_join(events, detections.select("detection_time"), "time_utc", "detection_time", before, after) \
+        .withColumn("_t", F.col("detection_time")).drop("detection_time")
+    alone = events.join(found.select("parent_id").distinct(), "parent_id", "left_anti").withColumn("_t", F.col("time_utc"))
+    j = found.unionByName(alone).drop("time_utc").dropDuplicates(["parent_id", "_t"])
     seed = F.concat_ws("|", F.col("parent_id"), F.unix_micros("_t").cast("string"))
     return j.select("parent_id",
                     F.concat(F.lit("spawn-"), F.substring(F.sha2(F.concat(seed, F.lit("|event")), 256), 1, 24)).alias("event_id"),

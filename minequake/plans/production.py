@@ -95,7 +95,8 @@ def cycle_status(spark: SparkSession, root: str) -> DataFrame:
 
 def cycle_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per cycle: chainage, charge hours, holes, explosive, advances, blast time, status."""
-    act = decode_activity(spark, root)
+    act = pr.decode_activity(_t(spark, root, "allocations"), _t(spark, root, "alloc_measures"),
+                             _t(spark, root, "log_codes"), keep=("location_code",))
     out = pr.cycle_summary(_cycles(spark, root), act, _t(spark, root, "location_measures"))
     return out.select("shift_id", "heading", "start_time", "end_time", "charge_hours", "holes",
                       "explosive", "full_round", "full_round_count", "strip_round", "strip_count",

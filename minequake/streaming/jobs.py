@@ -4,10 +4,8 @@ from __future__ import annotations
 
 import os
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from minequake.operators import events as ev
 from minequake.session import checkpoint_dir, scratch_path
@@ -18,11 +16,12 @@ def _stream(spark: SparkSession, root: str, name: str, max_files: int | None = N
     """A file stream over one table: a folder of Parquet files, or a single
     ``name.parquet`` file picked from ``root`` by a glob filter."""
     path = f"{root.rstrip('/')}/{name}.parquet"
-    schema = spark.read.parquet(path).schema
+    table = spark.read.parquet(path)
+    schema = table.schema
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if os.path.isdir(path):
+    if any(f"/{name}.parquet/" in file for file in table.inputFiles()[:1]):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
 
@@ -93,43 +92,28 @@ def hopping_record_counts(spark: SparkSession, root: str, sink: str | None = Non
     return _run_updates(spark, agg, ["sensor", "channel", "window_start"], "hopping", sink)
 
 
-NEW_EVENT_SCHEMA = "event_id string, event_time timestamp, modified_at timestamp, event_type string"
-STATE_SCHEMA = "event_time timestamp, modified_at timestamp, event_type string"
-
-
-def _latest_version(key, pdfs, state):
-    """Keep the newest version of one event until the watermark passes its time."""
-    (event_id,) = key
-    if state.hasTimedOut:
-        et, mod, typ = state.get
-        state.remove()
-        yield pd.DataFrame({"event_id": [event_id], "event_time": [et], "modified_at": [mod], "event_type": [typ]})
-        return
-    best = state.get if state.exists else None
-    for pdf in pdfs:
-        for row in pdf.itertuples(index=False):
-            if best is None or row.modified_at > best[1]:
-                best = (row.event_time, row.modified_at, row.event_type)
-    if best is not None:
-        state.update(best)
-        state.setTimeoutTimestamp(int(pd.Timestamp(best[0]).timestamp() * 1000) + 1)
-    yield pd.DataFrame(columns=["event_id", "event_time", "modified_at", "event_type"])
-
-
-def new_event_feed(stream: DataFrame, hold_back: str = "2 minutes") -> DataFrame:
-    """Latest version of each upstream event, released once the watermark (latest event
-    time minus ``hold_back``) passes the event's time; releases are final."""
-    located = ev.with_preferred(stream).where(F.col("_origin.time").isNotNull()) \
-        .select("event_id", F.col("_origin.time").alias("event_time"), "modified_at", "event_type")
-    return located.withWatermark("event_time", hold_back).groupBy("event_id").applyInPandasWithState(
-        _latest_version, NEW_EVENT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
+def settled_events(versions: DataFrame, hold_back: str | None) -> DataFrame:
+    """The newest version of each event, one row per ``event_id``.
+
+    With ``hold_back``, events wait until their time is that much older than the latest one seen."""
+    newest = versions.groupBy("event_id").agg(F.max_by(F.struct("event_time", "modified_at", "event_type"), "modified_at").alias("v")) \
+        .select("event_id", "v.*")
+    if hold_back is None:
+        return newest
+    latest = versions.agg(F.max("event_time").alias("_latest"))
+    return newest.join(F.broadcast(latest), F.col("event_time") <= F.col("_latest") - F.expr(f"interval {hold_back}")).drop("_latest")
 
 
 def stream_new_events(spark: SparkSession, root: str, hold_back: str = "2 minutes", sink: str | None = None,
-                      max_files: int | None = None) -> DataFrame:
-    """Incremental upstream feed; restart with the same ``sink`` resumes from its checkpoint."""
-    feed = new_event_feed(_stream(spark, root, "quake_events", max_files), hold_back)
-    return _run(spark, feed, "new-events", sink)
+                      max_files: int | None = None, more_to_come: bool = False) -> DataFrame:
+    """Incremental upstream feed: every event with an origin once, in its newest version.
+
+    New rows are appended to a checkpointed table, so a restart with the same ``sink`` neither loses nor repeats
+    any. The end of the input settles every event; while ``more_to_come``, the newest ``hold_back`` waits.
+    """
+    located = ev.with_preferred(_stream(spark, root, "quake_events", max_files)).where(F.col("_origin.time").isNotNull()) \
+        .select("event_id", F.col("_origin.time").alias("event_time"), "modified_at", "event_type")
+    return settled_events(_run(spark, located, "new-events", sink), hold_back if more_to_come else None)
 
 
 def stream_cluster_activity(spark: SparkSession, root: str, sink: str | None = None, hours: float = 1.0,
@@ -175,11 +159,10 @@ def stream_network_detections(spark: SparkSession, root: str, sink: str | None =
 
 
 def stream_recording_segments(spark: SparkSession, root: str, sink: str | None = None, min_seconds: float = 2.0,
-                              overlap_s: float = 0.02, max_backlog_s: float = 120.0,
-                              max_files: int | None = None) -> DataFrame:
-    """Two-second (by default) segments per sensor from the recording stream,
-    overlapping by 20 ms, with re-sent samples skipped and backlog beyond
-    two minutes dropped; a sensor's unfinished buffer stays in state."""
+                              overlap_s: float = 0.02, max_files: int | None = None) -> DataFrame:
+    """Two-second (by default) segments per sensor from the recording stream, overlapping by 20 ms,
+    with re-sent samples skipped. What a gap or the end of the input leaves over is a shorter segment."""
     from minequake.operators import live_segments as ls
     rec = _stream(spark, root, "recordings", max_files)
-    return _run(spark, ls.stream_segments(rec, min_seconds, overlap_s, max_backlog_s), "recording-segments", sink)
+    return _run_updates(spark, ls.stream_segments(rec, min_seconds, overlap_s), ["sensor", "start_time"],
+                        "recording-segments", sink)

@@ -1,4 +1,4 @@
-"""Live segments: overlapping fixed-length pieces of the contiguous samples."""
+"""Live segments: overlapping fixed-length pieces that together hold every sample."""
 
 from __future__ import annotations
 
@@ -7,14 +7,15 @@ import numpy as np
 from minequake.operators.live_segments import SegmentBuffer
 
 
-def _feed(pieces, rate=100.0, backlog=120.0):
+def _feed(pieces, rate=100.0):
+    """Segments by start; a later one with the same start replaces the earlier one."""
     out, state = [], None
     for start_us, x in pieces:
-        buf = SegmentBuffer(state, 2.0, 0.1, backlog, 1.5)
-        newest = start_us + int(round((len(x) - 1) * 1e6 / rate))
-        buf.add(start_us, rate, [x, None, None], out, "s", newest)
+        buf = SegmentBuffer(state, 2.0, 0.1, 1.5)
+        buf.add(start_us, rate, [x, None, None], out, "s")
+        buf.rest(out, "s")
         state = buf.state()
-    return out
+    return [*{o[1]: o for o in out}.values()]
 
 
 def test_segments_overlap_and_skip_repeats():
@@ -24,17 +25,16 @@ def test_segments_overlap_and_skip_repeats():
     pieces.insert(3, pieces[2])
     pieces.insert(6, (4 * 700_000 - 50_000, x[4 * 70 - 5:4 * 70 + 30]))
     out = _feed(pieces)
-    assert [o[4] for o in out] == [200] * len(out)
+    assert [o[4] for o in out] == [200] * 5 + [30]
     for k, o in enumerate(out):
         first = k * 190
-        assert np.array_equal(o[5], x[first:first + 200])
+        assert np.array_equal(o[5], x[first:min(first + 200, 980)])
         assert o[1] == first * 10_000
-    assert len(out) == (980 - 10) // 190
 
 
-def test_gap_restarts_and_backlog_is_trimmed():
-    x = np.arange(500, dtype=float)
-    out = _feed([(0, x[:150]), (10_000_000, x[150:400])])
-    assert out and out[0][1] == 10_000_000 and np.array_equal(out[0][5], x[150:350])
-    late = _feed([(0, np.arange(30_000, dtype=float))], backlog=120.0)
-    assert late[0][1] >= (30_000 / 100 - 120) * 1e6 - 10_000
+def test_gaps_backlog_and_late_chunks_lose_no_sample():
+    x = np.arange(40_000, dtype=float)
+    pieces = [(0, x[:150]), (10_000_000, x[1000:1250]), (5_000_000, x[500:600]), (20_000_000, x[2000:])]
+    out = _feed(pieces)
+    seen = {v for o in out for v in o[5]}
+    assert seen == {v for _, piece in pieces for v in piece}
