@@ -22,6 +22,7 @@ SHINGLE_WORDS = 5
 SKETCHES, PICKED = 16, 3
 #: Two texts of similarity 0.8 agree in about half of their sketches, and once in 4,000 pairs in fewer than this many.
 AGREEING = 2
+BLOCK_TEXTS = 500
 _PLACE_BITS = np.uint64(26)
 
 
@@ -95,20 +96,31 @@ def _labelled(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return T.label_occurrences(grams, first), first
 
 
-def _verify(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
-    """The rows of ``pairs`` (keys ``a`` and ``b``) whose texts are alike."""
-    def check(batches):
-        for batch in batches:
-            for part in T.slices(batch, "a_text", T.SLICE_BYTES // 4):
-                one, first = _labelled(part.column("a_text"))
-                other, second = _labelled(part.column("b_text"))
-                good = [ordered_similarity(one[first[i]:first[i + 1]], other[second[i]:second[i + 1]], least) > 0
-                        for i in range(part.num_rows)]
-                yield part.select(["a", "b"]).filter(pa.array(good))
+def _verify(docs: DataFrame, pairs: DataFrame, least: float) -> DataFrame:
+    """The rows of ``pairs`` (keys ``a`` and ``b``) whose texts are alike.
+
+    Keys are dealt into blocks, and each pair of blocks gets every text it needs once, not once per pair.
+    """
+    keys = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct().checkpoint()
+    blocks = max(1, keys.count() // BLOCK_TEXTS)
+    block = [F.pmod(F.xxhash64(c), F.lit(blocks)) for c in ("a", "b")]
+    pairs = pairs.withColumn("block", F.struct(block[0].alias("i"), block[1].alias("j")))
+    needed = pairs.select("block", F.explode(F.array("a", "b")).alias("key")).distinct()
+
+    def check(texts: pa.Table, pairs: pa.Table) -> pa.Table:
+        place = {key: i for i, key in enumerate(texts.column("key").to_pylist())}
+        grams = []
+        for batch in texts.to_batches():
+            for part in T.slices(batch):
+                labelled, first = _labelled(part.column("text"))
+                grams += np.split(labelled, first[1:-1])
+        good = [ordered_similarity(grams[place[a]], grams[place[b]], least) > 0
+                for a, b in zip(pairs.column("a").to_pylist(), pairs.column("b").to_pylist())]
+        return pairs.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
-    one = texts.select(F.col("key").alias("a"), F.col("text").alias("a_text"))
-    other = texts.select(F.col("key").alias("b"), F.col("text").alias("b_text"))
-    return pairs.join(one, "a").join(other, "b").select("a", "b", "a_text", "b_text").mapInArrow(check, "a binary, b binary")
+    texts = needed.join(_texts(docs, keys), "key").select(F.col("block.i").alias("i"), F.col("block.j").alias("j"), "key", "text")
+    pairs = pairs.select(F.col("block.i").alias("i"), F.col("block.j").alias("j"), "a", "b")
+    return texts.groupBy("i", "j").cogroup(pairs.groupBy("i", "j")).applyInArrow(check, "a binary, b binary")
 
 
 def _share_rare_shingles(texts: DataFrame, least: float) -> DataFrame:
@@ -213,7 +225,7 @@ def near_duplicate_classes(docs: DataFrame, least: float = 0.8) -> DataFrame:
         pairs = (pairs.join(hashes.withColumnRenamed("key", "a"), "a")
                  .join(hashes.select(F.col("key").alias("b"), F.col("sketches").alias("other")), "b")
                  .where(agree >= AGREEING).select("a", "b").checkpoint())
-        found = _verify(pairs, _texts(docs, pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()), least)
+        found = _verify(docs, pairs, least)
         links = (found if links is None else links.unionByName(found)).checkpoint()
         counts = links.select(F.explode(F.array("a", "b")).alias("key")).groupBy("key").agg(F.count("*").alias("links"))
         members = (members.select("sketch", "key", "n").join(connected(links).withColumnRenamed("node", "key"), "key", "left")
@@ -224,8 +236,7 @@ def near_duplicate_classes(docs: DataFrame, least: float = 0.8) -> DataFrame:
     mixed = members.groupBy("sketch").agg(F.min("own").alias("x"), F.max("own").alias("y")).where("x <> y").select("sketch")
     apart = members.join(mixed, "sketch", "left_semi").select("key", "own").distinct().checkpoint()
     more = _share_rare_shingles(_texts(docs, apart.select("key")).join(apart, "key"), least).checkpoint()
-    texts = _texts(docs, more.select(F.explode(F.array("a", "b")).alias("key")).distinct())
-    links = links.unionByName(_verify(more, texts, least)).distinct().checkpoint()
+    links = links.unionByName(_verify(docs, more, least)).distinct().checkpoint()
 
     roots = connected(links).withColumnRenamed("node", "key")
     counts = links.select(F.explode(F.array("a", "b")).alias("key")).groupBy("key").agg(F.count("*").alias("n_links"))
