@@ -137,14 +137,15 @@ def _share_rare_shingles(texts: DataFrame, least: float) -> DataFrame:
                 n = np.diff(first)
                 row = pa.array(T.rows_of(first))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("key").take(row), part.column("own").take(row), pa.array(np.repeat(n, n)),
-                     pa.array(grams.astype(np.int64))], ["key", "own", "n", "gram"])
+                    [part.column("key").take(row), pa.array(np.repeat(n, n).astype(np.int32)), pa.array(grams.astype(np.int64))],
+                    ["key", "n", "gram"])
 
-    grams = texts.mapInArrow(explode, "key binary, own binary, n long, gram long").checkpoint()
+    grams = texts.select("key", "text").mapInArrow(explode, "key binary, n int, gram long")
     ranked = (grams.join(grams.groupBy("gram").count(), "gram")
               .withColumn("place", F.row_number().over(Window.partitionBy("key").orderBy("count", "gram")) - 1))
     overlap = least / (1 + least)
-    probe = ranked.where((F.col("count") > 1) & (F.col("place") <= F.col("n") * (1 - least)))
+    probe = (ranked.where((F.col("count") > 1) & (F.col("place") <= F.col("n") * (1 - least)))
+             .join(texts.select("key", "own"), "key").select("gram", "key", "own", "n", "place").checkpoint())
     index = probe.where(F.col("place") <= F.col("n") * (1 - 2 * overlap))
     other = probe.select("gram", *(F.col(c).alias(f"{c}2") for c in ("key", "own", "n", "place")))
     smaller = F.struct("n", "key") < F.struct("n2", "key2")
