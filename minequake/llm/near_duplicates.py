@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from minequake.llm import text as T
 from minequake.llm.bloom import mark_possible
-from minequake.session import checkpoint_dir
+from minequake.session import scratch_path
 
 SHINGLE_WORDS = 5
 SKETCHES, PICKED = 16, 3
@@ -81,6 +81,13 @@ def ordered_similarity(one: np.ndarray, other: np.ndarray, least: float) -> floa
     return share if share >= least else 0.0
 
 
+def _written(df: DataFrame) -> DataFrame:
+    """``df`` as a table in the checkpoint folder: lost executors cost no earlier step, and small tables few tasks."""
+    path = scratch_path(df.sparkSession, "near-duplicates")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def text_key(column: str) -> Column:
     return F.unhex(F.md5(F.coalesce(F.col(column), F.lit(""))))
 
@@ -101,7 +108,7 @@ def _verify(docs: DataFrame, pairs: DataFrame, least: float) -> DataFrame:
 
     Keys are dealt into blocks, and each pair of blocks gets every text it needs once, not once per pair.
     """
-    keys = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct().checkpoint()
+    keys = _written(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct())
     blocks = max(1, keys.count() // BLOCK_TEXTS)
     block = [F.pmod(F.xxhash64(c), F.lit(blocks)) for c in ("a", "b")]
     pairs = pairs.withColumn("block", F.struct(block[0].alias("i"), block[1].alias("j")))
@@ -144,8 +151,8 @@ def _share_rare_shingles(texts: DataFrame, least: float) -> DataFrame:
     ranked = (grams.join(grams.groupBy("gram").count(), "gram")
               .withColumn("place", F.row_number().over(Window.partitionBy("key").orderBy("count", "gram")) - 1))
     overlap = least / (1 + least)
-    probe = (ranked.where((F.col("count") > 1) & (F.col("place") <= F.col("n") * (1 - least)))
-             .join(texts.select("key", "own"), "key").select("gram", "key", "own", "n", "place").checkpoint())
+    probe = _written(ranked.where((F.col("count") > 1) & (F.col("place") <= F.col("n") * (1 - least)))
+                     .join(texts.select("key", "own"), "key").select("gram", "key", "own", "n", "place"))
     index = probe.where(F.col("place") <= F.col("n") * (1 - 2 * overlap))
     other = probe.select("gram", *(F.col(c).alias(f"{c}2") for c in ("key", "own", "n", "place")))
     smaller = F.struct("n", "key") < F.struct("n2", "key2")
@@ -155,30 +162,38 @@ def _share_rare_shingles(texts: DataFrame, least: float) -> DataFrame:
             .select(F.least("key", "key2").alias("a"), F.greatest("key", "key2").alias("b")).distinct())
 
 
+def _both_ways(links: DataFrame) -> DataFrame:
+    return links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+
+
+def _nearby_root(links: DataFrame) -> DataFrame:
+    """``node`` and ``root``, the least neighbour of its least neighbour. Nodes with one root are connected, but
+    connected nodes may have several roots."""
+    least = _both_ways(links).groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("b"))
+    return least.select(F.col("a").alias("node"), "b").join(least.select(F.col("a").alias("b"), F.col("b").alias("root")), "b").drop("b")
+
+
 def connected(links: DataFrame) -> DataFrame:
     """``node`` and ``root`` (the least node of its component) for every node of ``links`` (``a``, ``b``).
 
     Nodes hook onto their least neighbour in turns, first the larger neighbours and then the smaller ones, until
-    all links of a component meet in its root. Every turn is written to the checkpoint folder.
+    every node is either a root or linked to one root only. Every turn is written to the checkpoint folder.
     """
-    def state(links: DataFrame):
-        return links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
-
-    links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct().checkpoint()
-    before = state(links)
+    links = _written(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct())
     while True:
-        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        roots = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m"))
-        large = (both.where("b > a").join(roots, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-                 .where("a <> b").distinct())
-        least = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = (large.join(least, "a").select(F.when(F.col("b") == F.col("m"), F.col("a")).otherwise(F.col("b")).alias("a"),
-                                               F.col("m").alias("b")).where("a <> b").distinct().checkpoint())
-        links, after = small, state(small)
-        before, same = after, before == after
-        if same:
+        ends = links.select(F.explode(F.array(F.struct(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")),
+                                              F.struct(F.col("b").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down")))).alias("end"))
+        unsettled = (ends.groupBy("end.node").agg(F.sum("end.up").alias("up"), F.max("end.down").alias("down"))
+                     .where(F.col("up") + F.col("down") > 1))
+        if not unsettled.agg(F.count("*")).first()[0]:
             return links.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(
                 links.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())
+        both = _both_ways(links)
+        roots = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m"))
+        large = both.where("b > a").join(roots, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        least = large.groupBy("a").agg(F.min("b").alias("m"))
+        links = _written(large.join(least, "a").select(F.when(F.col("b") == F.col("m"), F.col("a")).otherwise(F.col("b")).alias("a"),
+                                                       F.col("m").alias("b")).where("a <> b").distinct())
 
 
 def near_duplicate_classes(docs: DataFrame, least: float = 0.8) -> DataFrame:
@@ -195,7 +210,6 @@ def near_duplicate_classes(docs: DataFrame, least: float = 0.8) -> DataFrame:
     that still hold several classes are joined on their texts' rarest shingles. So a large group of copies costs a few comparisons
     per text, and no group is cut.
     """
-    checkpoint_dir(docs.sparkSession)
     docs = docs.select("doc_id", "text", text_key("text").alias("key"))
 
     def sketches(batches):
@@ -206,13 +220,13 @@ def near_duplicate_classes(docs: DataFrame, least: float = 0.8) -> DataFrame:
                     [part.column("doc_id"), part.column("key"), pa.array(n),
                      pa.array(list(hashes.astype(np.int64)), pa.list_(pa.int64()))], ["doc_id", "key", "n", "sketches"])
 
-    rows = docs.mapInArrow(sketches, "doc_id long, key binary, n long, sketches array<long>").checkpoint()
+    rows = _written(docs.mapInArrow(sketches, "doc_id long, key binary, n long, sketches array<long>"))
     nodes = rows.groupBy("key").agg(F.min("doc_id").alias("least_id"), F.first("n").alias("n"), F.first("sketches").alias("sketches"))
     members = nodes.where("n > 0").select(F.explode("sketches").alias("sketch"), "key", "n")
     shared = members.groupBy("sketch").count().where("count > 1").select("sketch")
     members = members.join(shared, "sketch", "left_semi")
     often = members.groupBy("key").count().where(F.col("count") >= AGREEING).select("key")
-    members = members.join(often, "key", "left_semi").withColumn("own", F.col("key")).withColumn("links", F.lit(0)).checkpoint()
+    members = _written(members.join(often, "key", "left_semi").withColumn("own", F.col("key")).withColumn("links", F.lit(0)))
 
     hashes = nodes.select("key", "sketches")
     agree = F.size(F.filter(F.zip_with("sketches", "other", lambda x, y: x == y), lambda same: same))
@@ -223,23 +237,24 @@ def near_duplicate_classes(docs: DataFrame, least: float = 0.8) -> DataFrame:
         alike = (F.col("own") != F.col("picked.own")) & (F.least("n", "picked.n") >= F.greatest("n", "picked.n") * least)
         pairs = (members.join(picked, "sketch").where(alike)
                  .select(F.least("key", "picked.key").alias("a"), F.greatest("key", "picked.key").alias("b")).distinct())
-        pairs = (pairs.join(hashes.withColumnRenamed("key", "a"), "a")
-                 .join(hashes.select(F.col("key").alias("b"), F.col("sketches").alias("other")), "b")
-                 .where(agree >= AGREEING).select("a", "b").checkpoint())
+        pairs = _written(pairs.join(hashes.withColumnRenamed("key", "a"), "a")
+                         .join(hashes.select(F.col("key").alias("b"), F.col("sketches").alias("other")), "b")
+                         .where(agree >= AGREEING).select("a", "b"))
         found = _verify(docs, pairs, least)
-        links = (found if links is None else links.unionByName(found)).checkpoint()
+        links = _written(found if links is None else links.unionByName(found).distinct())
+        roots = connected(links) if turn else _nearby_root(links)
         counts = links.select(F.explode(F.array("a", "b")).alias("key")).groupBy("key").agg(F.count("*").alias("links"))
-        members = (members.select("sketch", "key", "n").join(connected(links).withColumnRenamed("node", "key"), "key", "left")
-                   .join(counts, "key", "left")
-                   .select("sketch", "key", "n", F.coalesce("root", "key").alias("own"), F.coalesce("links", F.lit(0)).alias("links"))
-                   .checkpoint())
+        members = _written(members.select("sketch", "key", "n").join(roots.withColumnRenamed("node", "key"), "key", "left")
+                           .join(counts, "key", "left")
+                           .select("sketch", "key", "n", F.coalesce("root", "key").alias("own"), F.coalesce("links", F.lit(0)).alias("links")))
 
     mixed = members.groupBy("sketch").agg(F.min("own").alias("x"), F.max("own").alias("y")).where("x <> y").select("sketch")
-    apart = members.join(mixed, "sketch", "left_semi").select("key", "own").distinct().checkpoint()
-    more = _share_rare_shingles(_texts(docs, apart.select("key")).join(apart, "key"), least).checkpoint()
-    links = links.unionByName(_verify(docs, more, least)).distinct().checkpoint()
+    apart = _written(members.join(mixed, "sketch", "left_semi").select("key", "own").distinct())
+    more = _written(_share_rare_shingles(_texts(docs, apart.select("key")).join(apart, "key"), least))
+    found = _written(_verify(docs, more, least))
+    links = links.unionByName(found).distinct()
 
-    roots = connected(links).withColumnRenamed("node", "key")
+    roots = connected(roots.toDF("a", "b").unionByName(found)).withColumnRenamed("node", "key")
     counts = links.select(F.explode(F.array("a", "b")).alias("key")).groupBy("key").agg(F.count("*").alias("n_links"))
     classes = (nodes.select("key", "least_id").join(roots, "key", "left").join(counts, "key", "left")
                .select("key", "least_id", F.coalesce("root", "key").alias("root"), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links")))

@@ -101,7 +101,6 @@ def test_connected_components(spark):
     for _ in root:
         for a, b in links:
             root[a] = root[b] = min(root[a], root[b])
-    near_duplicates.checkpoint_dir(spark)
     got = near_duplicates.connected(spark.createDataFrame(links, "a long, b long")).collect()
     assert {r["node"]: r["root"] for r in got} == {n: r for n, r in root.items() if any(n in x for x in links if x[0] != x[1])}
 
