@@ -1,6 +1,6 @@
 """Waveform files: fixed-length miniSEED records of float samples.
 
-A record is 512 bytes, big-endian: the 48-byte fixed header (sequence number,
+Reading takes records of any length; a written record is 512 bytes, big-endian: the 48-byte fixed header (sequence number,
 quality ``D``, station 8-13, location 13-15, channel 15-18, network 18-20, start
 time as year, day of year, hour, minute, second and ten-thousandths 20-30,
 sample count 30-32, rate factor 32-34 and multiplier 34-36, one blockette, data
@@ -161,50 +161,58 @@ def write_waveform_files(traces: DataFrame, out: str, per_sensor: bool = False,
     return recs.groupBy(*keys).applyInPandas(lambda g: _write_file(g, out, keys, suffix), schema)
 
 
-def read_waveform_files(spark: SparkSession, path: str, glob: str = "*.mseed") -> DataFrame:
-    """Records of every file below ``path``: file, record index, header fields and
-    samples. A trailing piece shorter than a record is dropped."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", "true") \
-        .load(path)
-    n = F.floor(F.col("length") / RECORD_LENGTH).cast("int")
-    # slice the content into records first, so exploded rows carry one record
-    # each and not the whole file
-    pieces = F.transform(F.sequence(F.lit(0), n - 1),
-                         lambda i: F.substring("content", i * RECORD_LENGTH + 1, RECORD_LENGTH))
-    recs = files.where(n > 0).select(F.col("path").alias("file"), pieces.alias("_recs")) \
-        .select("file", F.posexplode("_recs").alias("record_index", "record"))
+def split_records(files: DataFrame, default_length: int = RECORD_LENGTH) -> DataFrame:
+    """Records of waveform files (``path``, binary ``content``): file, record index, bytes, header fields and samples.
+
+    The record length is read from the first record's Blockette 1000; files without one have records of
+    ``default_length`` bytes. A trailing piece shorter than a record is dropped, as are empty and null files.
+    """
     from minequake.functions.udf import restore_nan
+    has_blockette = F.hex(F.substring("content", 49, 2)) == "03E8"
+    exponent = F.conv(F.hex(F.substring("content", 55, 1)), 16, 10).cast("int")
+    length = F.when(has_blockette & exponent.between(7, 20), F.call_function("shiftleft", F.lit(1), exponent)).otherwise(default_length)
+    sized = files.withColumn("_size", length).withColumn("_n", F.floor(F.octet_length("content") / F.col("_size")).cast("int"))
+    # slice the content first, so that exploded rows carry one record each and not the whole file
+    pieces = F.transform(F.sequence(F.lit(0), F.col("_n") - 1),
+                         lambda i: F.substring(F.col("content"), i * F.col("_size") + 1, F.col("_size")))
+    recs = sized.where("_n > 0").select(F.col("path").alias("file"), pieces.alias("_recs")) \
+        .select("file", F.posexplode("_recs").alias("record_index", "record"))
     recs = recs.select("file", "record_index", "record", _decode_udf(F.col("record")).alias("_h")) \
         .select("file", "record_index", "record", "_h.*")
     return recs.withColumn("samples", restore_nan(F.col("samples")))
 
 
+def read_waveform_files(spark: SparkSession, path: str, glob: str = "*.mseed") -> DataFrame:
+    """The records of every file below ``path``, as :func:`split_records` returns them."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", "true") \
+        .load(path)
+    return split_records(files)
+
+
 def regroup_records(records: DataFrame) -> DataFrame:
     """Per file and start time: the records sharing that start time concatenated
     in file order, with their count and channels."""
     g = records.groupBy("file", "start_time").agg(
         F.array_sort(F.collect_list(F.struct("record_index", "channel", "record"))).alias("_r"))
-    blob = F.aggregate("_r", F.lit(b"").cast("binary"), lambda acc, r: F.concat(acc, r["record"]))
+    blob = F.unhex(F.array_join(F.transform("_r", lambda r: F.hex(r["record"])), ""))
     return g.select("file", "start_time", F.size("_r").alias("n_records"),
                     F.transform("_r", lambda r: r["channel"]).alias("channels"),
                     F.transform("_r", lambda r: r["record_index"]).alias("record_indexes"), blob.alias("block"))
 
 
-def pair_event_files(spark: SparkSession, path: str, event_ext: str = "xml", waveform_ext: str = "mseed") -> DataFrame:
+def pair_event_files(files: DataFrame, event_ext: str = "xml", waveform_ext: str = "mseed") -> DataFrame:
     """Pair each event file with the waveform file of the same stem in the same
     folder for bulk upload.
 
-    Files are listed with the ``binaryFile`` source, whose content column is
-    never read here. Returns one row per stem and folder: both paths, ``status``
-    ("paired" or "rejected") and the reason of a rejection."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select("path", "length")
-    pattern = r"^(.*)/([^/]+)\.([^./]+)$"
-    f = files.select("path", F.regexp_extract("path", pattern, 1).alias("folder"),
-                     F.regexp_extract("path", pattern, 2).alias("stem"),
-                     F.lower(F.regexp_extract("path", pattern, 3)).alias("ext"))
-    ev = f.where(F.col("ext") == event_ext.lower()).select("folder", "stem", F.col("path").alias("event_file"))
-    wv = f.where(F.col("ext") == waveform_ext.lower()).select("folder", "stem", F.col("path").alias("waveform_file"))
-    j = ev.join(wv, ["folder", "stem"], "full_outer")
+    ``files`` has one ``path`` per file; repeated paths count once. Returns one row per stem and folder: both
+    paths, ``status`` ("paired" or "rejected") and the reason of a rejection."""
+    pattern = r"^(?:(.*)/)?([^/]+)\.([^./]+)$"
+    f = files.select("path").distinct().select(
+        "path", F.regexp_extract("path", pattern, 1).alias("folder"), F.regexp_extract("path", pattern, 2).alias("stem"),
+        F.lower(F.regexp_extract("path", pattern, 3)).alias("ext"))
+    event, waveform = (F.min(F.when(F.col("ext") == ext.lower(), F.col("path"))) for ext in (event_ext, waveform_ext))
+    j = f.where(F.col("ext").isin(event_ext.lower(), waveform_ext.lower())).groupBy("folder", "stem").agg(
+        event.alias("event_file"), waveform.alias("waveform_file"))
     paired = F.col("event_file").isNotNull() & F.col("waveform_file").isNotNull()
     return j.select("folder", "stem", "event_file", "waveform_file",
                     F.when(paired, "paired").otherwise("rejected").alias("status"),
