@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from minequake.functions.geometry import point_on_line
 from minequake.functions.text import blast_id, log_heading_keys, survey_heading_keys
 from minequake.operators.production import BLAST_MEASURES
+from minequake.session import checkpoint_dir
 
 MATCH_COLUMNS = ("blast_id", "blast_time", "heading", "chainage", "c_from", "c_to", "x", "y", "z",
                  "correctness")
@@ -34,21 +35,26 @@ def heading_keys(log_codes: DataFrame, surveys: DataFrame) -> DataFrame:
 
 
 def blasts(location_measures: DataFrame, allocations: DataFrame, measures: DataFrame) -> DataFrame:
-    """Blasts from the log: one per heading and time of an advance row, with the
-    heading's latest non-null chainage at or before it, keys and blast id.
+    """Blasts from the log: one per heading and time of an advance row, as :func:`describe_blasts` returns them."""
+    b = location_measures.where(F.col("measure_code").isin(*BLAST_MEASURES)
+                                & F.col("location_code").isNotNull()) \
+        .select(F.col("location_code").alias("heading"), F.col("time").alias("blast_time"))
+    return describe_blasts(b, allocations, measures)
+
+
+def describe_blasts(b: DataFrame, allocations: DataFrame, measures: DataFrame) -> DataFrame:
+    """Distinct blasts (``heading``, ``blast_time``) with the heading's greatest
+    non-null chainage at or before them, keys and blast id.
 
     The chainage is an as-of maximum: chainage rows and blast rows of a heading
     are sorted together and a running maximum is read at each blast.
     """
-    b = location_measures.where(F.col("measure_code").isin(*BLAST_MEASURES)
-                                & F.col("location_code").isNotNull()) \
-        .select(F.col("location_code").alias("heading"), F.col("time").alias("blast_time")).distinct()
     ch = measures.where((F.col("measure_code") == "CHAINAGE") & F.col("value").isNotNull()) \
         .join(allocations.where(F.col("location_code").isNotNull()), "allocation_id") \
         .select(F.col("location_code").alias("heading"), F.col("time").alias("blast_time"),
                 F.col("value").alias("_c"), F.lit(0).alias("_k"))
-    u = b.select("heading", "blast_time", F.lit(None).cast("double").alias("_c"),
-                 F.lit(1).alias("_k")).unionByName(ch)
+    u = b.select("heading", "blast_time").distinct().select("heading", "blast_time", F.lit(None).cast("double").alias("_c"),
+                                                            F.lit(1).alias("_k")).unionByName(ch)
     w = Window.partitionBy("heading").orderBy(F.unix_micros("blast_time")) \
         .rangeBetween(Window.unboundedPreceding, Window.currentRow)
     u = u.withColumn("chainage", F.max("_c").over(w)).where(F.col("_k") == 1)
@@ -174,22 +180,25 @@ def match_by_survey_date(bl: DataFrame, segments: DataFrame, days: float = 14.0)
 
 def locate_blasts(bl: DataFrame, segments: DataFrame, days_previous: float = 14.0,
                   chainage_range: float = 30.0, days_survey: float = 14.0,
-                  legacy: bool = False) -> tuple[DataFrame, DataFrame]:
-    """Runs the four passes, each on the previous leftovers.
+                  legacy: bool = False, placed: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Runs the four passes, each on the previous leftovers; each is computed once and checkpointed.
 
+    ``placed`` holds accurately placed blasts of earlier runs, which pass 2 may copy too.
     Returns ``(matched, unmatched)``: matched rows from all passes, and the
     blasts no pass placed.
     """
-    p1 = match_by_chainage(bl, segments)
-    p2 = match_by_previous_blast(bl, p1, days_previous)
-    done = p1.select("blast_id").unionByName(p2.select("blast_id"))
-    left3 = bl.join(done, "blast_id", "left_anti")
-    p3 = match_by_projection(left3, segments, chainage_range, legacy)
-    left4 = left3.join(p3.select("blast_id"), "blast_id", "left_anti")
-    p4 = match_by_survey_date(left4, segments, days_survey)
-    matched = p1.unionByName(p2).unionByName(p3).unionByName(p4)
-    unmatched = left4.join(p4.select("blast_id"), "blast_id", "left_anti")
-    return matched, unmatched
+    checkpoint_dir(bl.sparkSession)
+    bl, segments = bl.checkpoint(), segments.checkpoint()
+    matched = match_by_chainage(bl, segments).checkpoint()
+    accurate = matched if placed is None else matched.unionByName(placed.select(*MATCH_COLUMNS))
+    left = bl.join(matched.select("blast_id"), "blast_id", "left_anti")
+    for place in (lambda b: match_by_previous_blast(b, accurate, days_previous),
+                  lambda b: match_by_projection(b, segments, chainage_range, legacy),
+                  lambda b: match_by_survey_date(b, segments, days_survey)):
+        found = place(left).checkpoint()
+        matched = matched.unionByName(found)
+        left = left.join(found.select("blast_id"), "blast_id", "left_anti")
+    return matched, left
 
 
 def pending_blasts(new: DataFrame, backlog: DataFrame, accurate: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from minequake.functions.text import blast_id, shift_id
 from minequake.operators import blasts as bz
 from minequake.operators import production as pr
 from minequake.operators.timejoin import bucket_band_join
+from minequake.session import scratch_path
 from minequake.sources import catalog_io
 from minequake.tables import load, scalar
 
@@ -178,26 +179,34 @@ def match_by_survey_date(spark: SparkSession, root: str, days: float = 14.0) ->
     return bz.match_by_survey_date(left, seg, days)
 
 
-def locate_blasts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Production log to blast log: all four passes over the fired blasts.
+def locate_blasts(spark: SparkSession, root: str, as_of=None, out: str | None = None) -> DataFrame:
+    """Production log to blast log: the blasts of cycles fired by ``as_of`` (default: the latest
+    allocation), placed by four passes over the valid surveys.
 
-    Returns every blast with its placement (``correctness`` null when no pass
-    placed it). With ``out`` the matched and unmatched tables are merged into
-    the blast log folders ``out/matched`` and ``out/unmatched`` as snapshots,
-    replacing rows by blast id.
+    The log in ``out`` (a new folder below the checkpoint folder by default) has a ``matched`` and an ``unmatched``
+    table, both kept as snapshots. A run takes up the newest ones: unmatched blasts are tried again, accurately placed ones
+    stay, and other rows are replaced by blast id. Returns the whole log; ``correctness`` is null for blasts
+    without a place.
     """
-    bl = _blasts(spark, root)
-    matched, unmatched = bz.locate_blasts(bl, _segments(spark, root))
-    if out:
-        catalog_io.write_snapshot(matched, f"{out}/matched")
-        catalog_io.write_snapshot(unmatched, f"{out}/unmatched")
-    rest = unmatched.select("blast_id", "blast_time", "heading", "chainage",
-                            F.lit(None).cast("double").alias("c_from"),
-                            F.lit(None).cast("double").alias("c_to"),
-                            F.lit(None).cast("double").alias("x"), F.lit(None).cast("double").alias("y"),
-                            F.lit(None).cast("double").alias("z"),
-                            F.lit(None).cast("string").alias("correctness"))
-    return matched.unionByName(rest)
+    if as_of is None:
+        as_of = _max_alloc_time(spark, root)
+    if out is None:
+        out = scratch_path(spark, "blast-log")
+    fired = pr.fired_cycles(_cycles(spark, root, as_of), _t(spark, root, "location_measures"), as_of)
+    pending = bz.describe_blasts(fired, _t(spark, root, "allocations"), _t(spark, root, "alloc_measures"))
+    earlier = catalog_io.read_latest_snapshot(spark, f"{out}/matched")
+    backlog = catalog_io.read_latest_snapshot(spark, f"{out}/unmatched")
+    placed = None if earlier is None else earlier.where(F.col("correctness") == "Accurate")
+    if placed is not None and backlog is not None:
+        pending = bz.pending_blasts(pending, backlog, placed).drop("origin")
+    segments = bz.survey_segments(bz.valid_surveys(_t(spark, root, "surveys"), as_of))
+    matched, unmatched = bz.locate_blasts(pending, segments, placed=placed)
+    if earlier is not None:
+        gone = matched.select("blast_id").unionByName(unmatched.select("blast_id"))
+        matched = earlier.join(gone, "blast_id", "left_anti").unionByName(matched)
+    matched = spark.read.parquet(catalog_io.write_snapshot(matched, f"{out}/matched"))
+    unmatched = spark.read.parquet(catalog_io.write_snapshot(unmatched, f"{out}/unmatched"))
+    return matched.unionByName(unmatched.drop("short_key", "exact_key"), allowMissingColumns=True)
 
 
 def post_blast_seismicity(spark: SparkSession, root: str, distance_m: float = 150.0,

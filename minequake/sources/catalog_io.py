@@ -168,6 +168,17 @@ def write_snapshot(df: DataFrame, root: str, partition_by: list[str] | None = No
     return path
 
 
+def read_latest_snapshot(spark: SparkSession, root: str) -> DataFrame | None:
+    """The newest complete snapshot below ``root``, or None if there is none.
+
+    Snapshots are looked up by their ``_SUCCESS`` markers through Hadoop, so ``root`` can be on any store Spark reads.
+    """
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(os.path.join(root, "snapshot-*/_SUCCESS"))
+    markers = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    newest = max(((m.getModificationTime(), m.getPath().getParent().toString()) for m in markers), default=None)
+    return None if newest is None else spark.read.parquet(newest[1])
+
+
 CATALOG_PAGE_FIELDS = T.StructType([
     T.StructField("event_id", T.StringType()), T.StructField("time_utc", T.TimestampType()),
     T.StructField("x", T.DoubleType()), T.StructField("y", T.DoubleType()),
