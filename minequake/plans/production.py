@@ -13,6 +13,7 @@ from minequake.operators import production as pr
 from minequake.operators.timejoin import bucket_band_join
 from minequake.session import scratch_path
 from minequake.sources import catalog_io
+from minequake.sources.remote import read_table
 from minequake.tables import load, scalar
 
 
@@ -66,12 +67,9 @@ def decode_activity(spark: SparkSession, root: str) -> DataFrame:
 def select_activity(spark: SparkSession, root: str, status_in=("drl", "lop", "chg"),
                     function_not_in=("f-lhd", "f-scl"), since=None) -> DataFrame:
     """Coded activity passing include and exclude lists, ignoring case."""
-    codes = _t(spark, root, "log_codes")
-    measures = [r[0] for r in codes.where(F.col("dimension") == "measure").select("code")
-                .distinct().collect()]
-    act = pr.coded_activity(_t(spark, root, "allocations"), _t(spark, root, "alloc_measures"), codes)
-    return pr.select_activity(act, status_in=status_in, function_not_in=function_not_in,
-                              measure_in=measures, since=since)
+    act = pr.coded_activity(_t(spark, root, "allocations"), _t(spark, root, "alloc_measures"),
+                            _t(spark, root, "log_codes"))
+    return pr.select_activity(act, status_in=status_in, function_not_in=function_not_in, since=since)
 
 
 def dedupe_activity(spark: SparkSession, root: str) -> DataFrame:
@@ -233,18 +231,20 @@ def post_blast_seismicity(spark: SparkSession, root: str, distance_m: float = 15
                       "max_magnitude", "first_event_time")
 
 
-def read_remote_table(spark: SparkSession, root: str, table: str = "allocations",
-                      since=None, time_column: str = "time",
-                      columns=("allocation_id", "shift_key", "time", "location_code",
-                               "status_code", "equipment_code", "operator_code")) -> DataFrame:
-    """Extract of a production-log table with a look-back predicate and column list.
+EXTRACTS = {
+    "allocations": ("time", ["allocation_id", "shift_key", "time", "location_code", "status_code", "equipment_code",
+                             "operator_code"]),
+    "surveys": ("excavated", ["heading", "c_from", "c_to", "to_x", "to_y", "to_z", "excavated"]),
+}
+"""Time column and extracted columns of each production-log and survey table."""
 
-    ``since`` defaults to seven days before the table's latest row. See
-    :func:`minequake.sources.remote.read_table` for database sources.
+
+def read_remote_table(spark: SparkSession, root: str, since=None) -> DataFrame:
+    """Extract of the production-log and survey tables from ``since`` on (default: all rows).
+
+    Each row names its ``source_table``; columns of the other table are null. See
+    :func:`minequake.sources.remote.read_table` for single tables and database sources.
     """
-    from minequake.sources.remote import read_table
-    if since is None:
-        latest = scalar(_t(spark, root, table).agg(F.max(time_column)))
-        since = None if latest is None else latest - __import__("datetime").timedelta(days=7)
-    return read_table(spark, f"{root.rstrip('/')}/{table}.parquet", table, since, time_column,
-                      list(columns))
+    parts = [read_table(spark, f"{root.rstrip('/')}/{table}.parquet", table, since, time_column, columns)
+             .withColumn("source_table", F.lit(table)) for table, (time_column, columns) in EXTRACTS.items()]
+    return parts[0].unionByName(parts[1], allowMissingColumns=True)

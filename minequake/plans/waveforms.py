@@ -166,22 +166,10 @@ def _rec(spark, root):
     return load(spark, root, "recordings")
 
 
-def _middle_half(df: DataFrame, lo_col: str, hi_col: str):
-    row = df.agg(F.min(lo_col), F.max(hi_col)).first()
-    if row[0] is None:
-        return None, None
-    span = row[1] - row[0]
-    return row[0] + span / 4, row[1] - span / 4
-
-
 def scan_recordings(spark: SparkSession, root: str, start=None, end=None, sensors=None,
                     contained: bool = False) -> DataFrame:
-    """Chunks overlapping a time range as channel traces; the default range is the
-    middle half of the recorded span."""
-    r = _rec(spark, root)
-    if start is None or end is None:
-        start, end = _middle_half(r, "time", "end_time")
-    return rc.scan_recordings(r, start, end, sensors, contained)
+    """Chunks overlapping a time range as channel traces; null bounds are open."""
+    return rc.scan_recordings(_rec(spark, root), start, end, sensors, contained)
 
 
 def cut_event_windows(spark: SparkSession, root: str, before: float = 0.5, after: float = 1.5) -> DataFrame:
