@@ -1,7 +1,7 @@
 """Find passages of test items in training documents, also edited ones.
 
-Rare runs of three words are the seeds: where a document holds one, the words around it are
-aligned with the test item (Smith-Waterman: local alignment with gaps), and the score tells how
+All runs of three words of a test item are its seeds: where a document holds one, the words around it
+are aligned with the item (Smith-Waterman: local alignment with gaps), and the score tells how
 much of the item is there. Documents are read in place and never shuffled.
 """
 
@@ -53,23 +53,11 @@ class ItemBlock:
         row = T.rows_of(first)
         self.words[row, np.arange(len(words)) - first[row]] = words
         grams, first = T.shingles(words, first, SEED_WORDS)
-        row = T.rows_of(first)
-        self._keep(grams, row, np.arange(len(grams)) - first[row])
-
-    def _keep(self, grams: np.ndarray, item: np.ndarray, offset: np.ndarray) -> None:
+        item = T.rows_of(first)
+        offset = np.arange(len(grams)) - first[item]
         order = np.lexsort((offset, item, grams))
         self.grams, self.item, self.offset = grams[order], item[order], offset[order]
 
-    def keep_rare(self, frequency: dict[int, int]) -> None:
-        """Keep the rarer half of each item's seeds, by their count in all documents."""
-        count = np.array([frequency.get(int(g), 0) for g in self.grams.astype(np.int64)], np.int64)
-        order = np.lexsort((self.grams, count, self.item))
-        item = self.item[order]
-        nth = np.arange(len(item)) - np.searchsorted(item, item)
-        total = np.bincount(item, minlength=len(self.ids))[item]
-        chosen = order[nth < (total + 1) // 2]
-        self._keep(self.grams[chosen], self.item[chosen], self.offset[chosen])
-
     def hits(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Every pair of a place in ``grams`` and a seed of the same run of words."""
         low = np.searchsorted(self.grams, grams, "left")
@@ -120,8 +108,8 @@ def find_test_passages(docs: DataFrame, items: DataFrame, least: float = 0.5) ->
     ``docs`` has ``doc_id`` and ``text``, ``items`` has ``item_id`` and ``text``. Returns ``doc_id``, ``item_id``,
     ``score`` (the alignment's score over that of the whole item word for word, at least ``least``) and
     ``last_word``, the index of the passage's last word in the document. Words are runs of letters,
-    digits and non-ASCII characters in lower case. Null and empty texts never match, nor do items with a null id; an item of
-    fewer than three words only matches a document of just these words. Repeated documents and
+    digits and non-ASCII characters in lower case. A passage has at least three words of its item in a row. Null and empty texts
+    never match, nor do items with a null id; an item of fewer than three words only matches a document of just these words. Repeated documents and
     items return repeated rows.
 
     Items are sent to all tasks in blocks of about ``ITEM_BYTES`` of text, each with its own pass over the documents.
@@ -136,22 +124,6 @@ def find_test_passages(docs: DataFrame, items: DataFrame, least: float = 0.5) ->
         rows = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == number).collect()
         rows.sort(key=lambda r: (r["item_id"], r["text"]))
         block = ItemBlock([r["item_id"] for r in rows], [r["text"] for r in rows])
-        everything = spark.sparkContext.broadcast(block)
-
-        def count(batches, everything=everything):
-            block = everything.value
-            seeds = np.unique(block.grams)
-            counts = np.zeros(len(seeds), np.int64)
-            for batch in batches:
-                for part in T.slices(batch):
-                    grams, _ = T.shingles(*T.tokens(*T.utf8(part.column("text"), lower=True)), SEED_WORDS)
-                    at = np.searchsorted(seeds, grams)
-                    at = at[(at < len(seeds)) & (seeds[np.minimum(at, len(seeds) - 1)] == grams)] if len(seeds) else at[:0]
-                    counts += np.bincount(at, minlength=len(seeds))
-            yield pa.RecordBatch.from_arrays([pa.array(seeds.astype(np.int64)), pa.array(counts)], ["gram", "n"])
-
-        frequency = docs.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").sum("n")
-        block.keep_rare(dict(map(tuple, frequency.collect())))
         seeded = spark.sparkContext.broadcast(block)
 
         def match(batches, seeded=seeded):

@@ -132,6 +132,18 @@ def test_exact_and_edited_passages_are_found(spark):
     assert decontaminate.find_test_passages(spark.createDataFrame(docs, "doc_id long, text string"), none).count() == 0
 
 
+@pytest.mark.parametrize("every", [4, 5, 6])
+def test_passages_with_many_changed_words_are_found(spark, every):
+    rng = random.Random(every)
+    items = [(i, " ".join(words(rng, 40))) for i in range(20)]
+    # Made-up copies with every few words replaced; the start of the first item is in many other documents.
+    docs = [(i, " ".join("new" if n % every == every - 1 else w for n, w in enumerate(t.split()))) for i, t in items]
+    docs += [(100 + i, " ".join(items[0][1].split()[:12] + words(rng, 20))) for i in range(50)]
+    found = decontaminate.find_test_passages(spark.createDataFrame(docs, "doc_id long, text string"),
+                                             spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(i, i) for i in range(20)]
+
+
 @pytest.mark.parametrize("block", [7, 1000])
 def test_top_inner_products_match_brute_force(spark, block):
     rng = np.random.default_rng(4)
