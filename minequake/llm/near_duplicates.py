@@ -20,8 +20,6 @@ from minequake.session import scratch_path
 
 SHINGLE_WORDS = 5
 SKETCHES, PICKED = 16, 3
-#: Two texts of similarity 0.8 agree in about half of their sketches, and once in 4,000 pairs in fewer than this many.
-AGREEING = 2
 BLOCK_TEXTS = 500
 _PLACE_BITS = np.uint64(26)
 
@@ -224,22 +222,15 @@ def near_duplicate_classes(docs: DataFrame, least: float = 0.8) -> DataFrame:
     nodes = rows.groupBy("key").agg(F.min("doc_id").alias("least_id"), F.first("n").alias("n"), F.first("sketches").alias("sketches"))
     members = nodes.where("n > 0").select(F.explode("sketches").alias("sketch"), "key", "n")
     shared = members.groupBy("sketch").count().where("count > 1").select("sketch")
-    members = members.join(shared, "sketch", "left_semi")
-    often = members.groupBy("key").count().where(F.col("count") >= AGREEING).select("key")
-    members = _written(members.join(often, "key", "left_semi").withColumn("own", F.col("key")).withColumn("links", F.lit(0)))
+    members = _written(members.join(shared, "sketch", "left_semi").withColumn("own", F.col("key")).withColumn("links", F.lit(0)))
 
-    hashes = nodes.select("key", "sketches")
-    agree = F.size(F.filter(F.zip_with("sketches", "other", lambda x, y: x == y), lambda same: same))
     links = None
     for turn in range(2):
         picked = members.groupBy("sketch").agg(
             F.max(F.struct("links", F.xxhash64("sketch", "key").alias("h"), "key", "n", "own")).alias("picked"))
         alike = (F.col("own") != F.col("picked.own")) & (F.least("n", "picked.n") >= F.greatest("n", "picked.n") * least)
-        pairs = (members.join(picked, "sketch").where(alike)
-                 .select(F.least("key", "picked.key").alias("a"), F.greatest("key", "picked.key").alias("b")).distinct())
-        pairs = _written(pairs.join(hashes.withColumnRenamed("key", "a"), "a")
-                         .join(hashes.select(F.col("key").alias("b"), F.col("sketches").alias("other")), "b")
-                         .where(agree >= AGREEING).select("a", "b"))
+        pairs = _written(members.join(picked, "sketch").where(alike)
+                         .select(F.least("key", "picked.key").alias("a"), F.greatest("key", "picked.key").alias("b")).distinct())
         found = _verify(docs, pairs, least)
         links = _written(found if links is None else links.unionByName(found).distinct())
         roots = connected(links) if turn else _nearby_root(links)

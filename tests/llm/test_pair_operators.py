@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 
 from minequake.llm import decontaminate, near_duplicates, repeats, topk
+from minequake.llm import text as T
 
 
 def words(rng: random.Random, n: int) -> list[str]:
@@ -90,6 +91,19 @@ def test_near_duplicates_match_brute_force(spark):
     assert {r["doc_id"] for r in got if r["stays"]} == classes
 
 
+def test_one_common_sketch_is_enough(spark):
+    rng = random.Random(11)
+    texts = []
+    while len(texts) < 6:
+        longer = words(rng, 9)
+        pair = [" ".join(longer), " ".join(longer[:-1])]
+        _, (one, other) = near_duplicates.sketch(*T.tokens(*T.utf8(pa.array(pair), lower=True)))
+        if (one == other).sum() == 1:
+            texts += pair
+    got = near_duplicates.near_duplicate_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["class_id"]) for r in got) == [(i, i - i % 2) for i in range(6)]
+
+
 def test_near_duplicates_of_an_empty_table(spark):
     assert near_duplicates.near_duplicate_classes(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
