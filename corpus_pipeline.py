@@ -35,8 +35,7 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def drop_test_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
     ship_package(spark)
-    found = decontaminate.find_test_passages(docs, load(spark, sf_dir, "benchmark"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    return decontaminate.drop_test_passages(docs, load(spark, sf_dir, "benchmark"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,12 +47,20 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that sources have their target weights; ``copy`` counts from 1."""
+    """Repeat or leave out documents so that sources have their target weights; ``copy`` counts from 1.
+
+    Ids may be missing or repeated: rows are told apart by all their columns, and equal rows share their copies.
+    """
     ship_package(spark)
-    sizes = docs.select("doc_id", "source", F.regexp_count("text", F.lit(jobs.TOKEN)).alias("size"))
+    columns = [F.md5("text").alias(c) if c == "text" else F.col(c) for c in docs.columns]
+    keyed = docs.withColumn("row_key", F.struct(*columns))
+    sizes = keyed.select(F.col("row_key").alias("doc_id"), "source", F.regexp_count("text", F.lit(jobs.TOKEN)).alias("size"))
     taken = mixing.mix_sources(sizes, jobs.source_weights(docs)).where("taken > 0")
-    copies = taken.select("doc_id", F.explode(F.sequence(F.lit(1), (F.col("taken") / F.col("size")).cast("int"))).alias("copy"))
-    return docs.join(copies, "doc_id").select(*docs.columns, "copy")
+    copies = (taken.groupBy(F.col("doc_id").alias("row_key"), (F.col("taken") / F.col("size")).cast("int").alias("copies"))
+              .agg(F.count("*").cast("int").alias("rows")))
+    return (keyed.dropDuplicates(["row_key"]).join(copies, "row_key")
+            .withColumn("row", F.explode(F.sequence(F.lit(1), "rows")))
+            .select(*docs.columns, F.explode(F.sequence(F.lit(1), "copies")).alias("copy")))
 
 
 STAGES = [

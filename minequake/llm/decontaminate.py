@@ -8,9 +8,11 @@ much of the item is there. Documents are read in place and never shuffled.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -102,6 +104,17 @@ class ItemBlock:
         return row[top], item[top], share[top], last[top]
 
 
+def _item_blocks(items: DataFrame) -> Iterator[Broadcast]:
+    """The items in blocks of about ``ITEM_BYTES`` of text, each sent to all tasks."""
+    items = items.select("item_id", "text").where("item_id is not null and text is not null")
+    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = max(1, math.ceil(size / ITEM_BYTES))
+    for number in range(blocks):
+        rows = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == number).collect()
+        rows.sort(key=lambda r: (r["item_id"], r["text"]))
+        yield items.sparkSession.sparkContext.broadcast(ItemBlock([r["item_id"] for r in rows], [r["text"] for r in rows]))
+
+
 def find_test_passages(docs: DataFrame, items: DataFrame, least: float = 0.5) -> DataFrame:
     """Documents that hold a passage of a test item.
 
@@ -114,18 +127,9 @@ def find_test_passages(docs: DataFrame, items: DataFrame, least: float = 0.5) ->
 
     Items are sent to all tasks in blocks of about ``ITEM_BYTES`` of text, each with its own pass over the documents.
     """
-    spark = docs.sparkSession
     docs = docs.select("doc_id", "text")
-    items = items.select("item_id", "text").where("item_id is not null and text is not null")
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = max(1, math.ceil(size / ITEM_BYTES))
     found = None
-    for number in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == number).collect()
-        rows.sort(key=lambda r: (r["item_id"], r["text"]))
-        block = ItemBlock([r["item_id"] for r in rows], [r["text"] for r in rows])
-        seeded = spark.sparkContext.broadcast(block)
-
+    for seeded in _item_blocks(items):
         def match(batches, seeded=seeded):
             block = seeded.value
             for batch in batches:
@@ -139,3 +143,20 @@ def find_test_passages(docs: DataFrame, items: DataFrame, least: float = 0.5) ->
         matched = docs.mapInArrow(match, "doc_id long, item_id long, score double, last_word long")
         found = matched if found is None else found.unionByName(matched)
     return found
+
+
+def drop_test_passages(docs: DataFrame, items: DataFrame, least: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` whose ``text`` holds no passage that ``find_test_passages`` finds. Every row is judged
+    by its own text, so ids may be missing or repeated."""
+    for seeded in _item_blocks(items):
+        def keep(batches, seeded=seeded):
+            block = seeded.value
+            for batch in batches:
+                for part in T.slices(batch):
+                    row, _, share, _ = block.passages(*T.tokens(*T.utf8(part.column("text"), lower=True)))
+                    clean = np.ones(part.num_rows, bool)
+                    clean[row[share >= least]] = False
+                    yield part.filter(pa.array(clean))
+
+        docs = docs.mapInArrow(keep, docs.schema)
+    return docs

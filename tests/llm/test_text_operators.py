@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -160,3 +161,21 @@ def test_pipeline_keeps_columns_and_clean_documents(spark, sf01):
         docs = kept
     mixed = corpus_pipeline.STAGES[-1][1](spark, docs, sf01)
     assert mixed.join(docs, "doc_id", "left_anti").count() == 0 and mixed.count() > 0
+
+
+def test_stages_handle_missing_and_repeated_ids(spark, sf01):
+    import corpus_pipeline
+
+    schema = "doc_id long, text string, lang string, source string, n_chars int"
+    item = spark.read.parquet(f"{sf01}/benchmark.parquet").where("length(text) > 40").first()["text"]
+    rows = [(i, t, None, None, None) for i, t in [(None, item), (None, "clean"), (1, item), (1, "also clean"), (2, None), (2, None)]]
+    kept = corpus_pipeline.drop_test_passages(spark, spark.createDataFrame(rows, schema), sf01).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted((r for r in rows if r[1] != item), key=str)
+
+    rows = [(i % 7 or None, f"word{i % 40} " * (i % 5 + 1), None, "ab"[i % 2] if i % 3 else None, i % 2 or None) for i in range(600)]
+    mixed = list(map(tuple, corpus_pipeline.mix_sources(spark, spark.createDataFrame(rows, schema), sf01).collect()))
+    there, first, second = Counter(rows), Counter(r[:-1] for r in mixed if r[-1] == 1), Counter(r[:-1] for r in mixed if r[-1] == 2)
+    assert {r[-1] for r in mixed} == {1, 2} and first <= there and second <= first
+    assert any(r[0] is None for r in mixed)
+    words = sum(len(r[1].split()) for r in rows)
+    assert abs(sum(len(r[1].split()) for r in mixed) - 1.5 * words) <= 3
