@@ -108,7 +108,7 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     ship_package(spark)
     docs = load(spark, root, "documents").select("doc_id", "text")
     labels = load(spark, root, "labels").select("doc_id", "quality").where(_fold(5) != 0)
-    model = quality.learn_quality(docs, docs.join(labels, "doc_id").select("text", "quality"))
+    model = quality.learn_quality(docs, docs.join(labels, "doc_id"))
     return (quality.score_quality(docs, model)
             .select("doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")))
 

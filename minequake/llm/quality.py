@@ -160,26 +160,29 @@ def fit_network(x: np.ndarray, y: np.ndarray, hidden: int = 32, epochs: int = 60
 
 
 def learn_quality(docs: DataFrame, labelled: DataFrame, max_labels: int = 20000) -> tuple[np.ndarray, Network]:
-    """Word vectors from all ``docs`` and a network from ``labelled`` rows of ``text`` and ``quality`` (0 or 1).
+    """Word vectors from all ``docs`` and a network from ``labelled`` rows of ``doc_id``, ``text`` and
+    ``quality`` (0 or 1).
 
-    Word vectors cover the whole corpus; only the network is fitted on a sample, of about
-    ``max_labels`` rows picked by a hash of the text. Rows without a label are left out; without
+    Word vectors cover the whole corpus; only the network is fitted on a sample, of about and at most
+    ``max_labels`` rows picked by a hash of id and text. Rows without a label are left out; without
     two different labels the score is the labels' mean (0.5 without any).
     """
     vectors = learn_word_vectors(docs)
     shared = docs.sparkSession.sparkContext.broadcast(vectors)
-    labelled = labelled.select("text", F.col("quality").cast("double").alias("quality")).where("quality is not null")
+    labelled = labelled.select("text", F.col("quality").cast("double").alias("quality"),
+                               F.xxhash64(F.lit(1), "doc_id", "text").alias("draw")).where("quality is not null")
     share = min(1.0, max_labels / max(labelled.count(), 1))
-    part = F.xxhash64("text").bitwiseAND(F.lit((1 << 30) - 1)) / float(1 << 30)
+    part = F.col("draw").bitwiseAND(F.lit((1 << 30) - 1)) / float(1 << 30)
 
     def features(batches):
         for batch in batches:
             for piece in T.slices(batch):
                 pooled = _pool(shared.value, *_buckets(piece))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([x.tobytes() for x in pooled]), piece.column("quality")], ["x", "y"])
+                    [pa.array([x.tobytes() for x in pooled]), piece.column("quality"), piece.column("draw")], ["x", "y", "draw"])
 
-    rows = labelled.where(part <= share).mapInArrow(features, "x binary, y double").collect()
+    drawn = labelled.where(part <= share).mapInArrow(features, "x binary, y double, draw long")
+    rows = drawn.orderBy(F.col("draw").bitwiseAND(F.lit((1 << 30) - 1)), "draw", "x", "y").limit(max_labels).collect()
     rows.sort(key=lambda r: (r["x"], r["y"]))
     x = np.array([np.frombuffer(r["x"], np.float32) for r in rows], float).reshape(len(rows), FEATURES)
     return vectors, fit_network(x, np.array([r["y"] for r in rows]))

@@ -46,6 +46,17 @@ def test_quality_of_held_out_labels(spark, data_dir):
     assert scores[0] == scores[1] and 0 <= scores[0] <= 1
 
 
+def test_repeated_texts_do_not_crowd_the_sample_of_labels(spark, monkeypatch):
+    fitted = []
+    monkeypatch.setattr(quality, "fit_network", lambda x, y: fitted.append(y))
+    rows = [(i, [None, "the same text", f"text number {i}"][i % 3], i % 3 == 0) for i in range(900)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, quality boolean")
+    quality.learn_quality(labelled, labelled, max_labels=200)
+    assert 150 < len(fitted[0]) <= 200 and 0.2 < fitted[0].mean() < 0.5
+    quality.learn_quality(labelled, labelled.withColumn("doc_id", F.lit(1)), max_labels=200)
+    assert len(fitted[1]) <= 200
+
+
 PLAIN = {
     "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
     "ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
