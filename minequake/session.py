@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -82,6 +82,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(base, f"{name}-{os.getpid()}-{next(_COUNTER)}")
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` stored as a table in the checkpoint folder and read again, so that neither later steps nor lost
+    executors compute it anew."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _counter():
     n = 0
     while True:
