@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from minequake.llm import (decontaminate, language, mixing, near_duplicates, personal_data, quality, repeats,
-                           token_counts, topk, urls)
+                           resampling, rules, token_counts, topk, urls)
 from minequake.session import ship_package
 from minequake.tables import load
 
@@ -117,3 +117,17 @@ def document_classes(spark: SparkSession, root: str) -> DataFrame:
     """The near-duplicate class of every document and its number of verified links."""
     ship_package(spark)
     return near_duplicates.near_duplicate_classes(load(spark, root, "documents")).drop("text_key", "stays")
+
+
+def rule_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Plain counts of every document and whether it is kept, judged by how like it is to texts labelled good."""
+    ship_package(spark)
+    docs = load(spark, root, "documents").select("doc_id", "text")
+    good = load(spark, root, "labels").where("quality = 1 and coalesce(toxic, 0) = 0").select("doc_id")
+    return rules.apply_rules(docs, rules.learn_gains(docs, docs.join(good, "doc_id", "left_semi"))).drop("text")
+
+
+def resampled_documents(spark: SparkSession, root: str) -> DataFrame:
+    """A quarter of the documents drawn by how like they are to the benchmark's texts, with weights, scores and ranks."""
+    ship_package(spark)
+    return resampling.resample(load(spark, root, "documents"), load(spark, root, "benchmark"))
