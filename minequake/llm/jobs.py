@@ -124,7 +124,7 @@ def rule_verdicts(spark: SparkSession, root: str) -> DataFrame:
     ship_package(spark)
     docs = load(spark, root, "documents").select("doc_id", "text")
     good = load(spark, root, "labels").where("quality = 1 and coalesce(toxic, 0) = 0").select("doc_id")
-    return rules.apply_rules(docs, rules.learn_gains(docs, docs.join(good, "doc_id", "left_semi"))).drop("text")
+    return rules.apply_rules(docs, rules.learn_gains(docs, rules.trusted_texts(docs, good))).drop("text")
 
 
 def resampled_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -95,6 +95,18 @@ def _ngram_counts(docs: DataFrame) -> np.ndarray:
     return out
 
 
+def trusted_texts(docs: DataFrame, ids: DataFrame, most: int = 20000) -> DataFrame:
+    """The ``docs`` with an id in ``ids`` (``doc_id``), or those with ``most`` of the ids, picked by a hash.
+
+    That many texts fill the buckets; with more, the labelled part of a large corpus would have to be moved to its labels.
+    """
+    draw = F.xxhash64(F.lit(1), "doc_id").bitwiseAND(F.lit((1 << 30) - 1))
+    ids = ids.where("doc_id is not null").select("doc_id", draw.alias("draw")).distinct()
+    share = min(1.0, most / max(ids.count(), 1))
+    picked = ids.where(F.col("draw") <= share * (1 << 30)).orderBy("draw", "doc_id").limit(most)
+    return docs.join(F.broadcast(picked.select("doc_id")), "doc_id", "left_semi")
+
+
 def learn_gains(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
     """How much likelier each n-gram bucket is in ``trusted`` texts than in all ``docs``, as a natural logarithm.
 

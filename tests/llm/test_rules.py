@@ -46,3 +46,11 @@ def test_held_out_labels(spark, data_dir):
     kept = {r["quality"]: r["share"] for r in rules.apply_rules(labelled.where(held & (F.size(F.split("text", r"\s+")) > 20)), gains)
             .groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("share")).collect()}
     assert kept[1] > 0.97 and kept[0] < 0.25
+
+
+def test_trusted_texts_are_bounded(spark):
+    docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.lit("same text").alias("text"))
+    ids = docs.where("doc_id % 2 = 0").select("doc_id").union(docs.select("doc_id").where("doc_id < 9")).union(spark.sql("select null"))
+    assert rules.trusted_texts(docs, ids).count() == 1504
+    few = rules.trusted_texts(docs, ids, most=200)
+    assert 150 < few.count() <= 200 and few.join(ids, "doc_id", "left_anti").count() == 0
