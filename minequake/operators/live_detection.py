@@ -1,99 +1,68 @@
 """Network detection over the live trigger stream.
 
-The greedy association (see :func:`minequake.operators.triggers.associate`)
-only couples onsets that lie within one island: candidates more than
-``max(after, before + window)`` apart cannot affect each other. The stream keeps
-the onsets that are not settled yet as state; when the watermark has passed an
-island's last candidate by more than ``window + reach``, every onset that can
-touch it has arrived, so the island is closed and runs the same greedy loop as
-the batch job. Settled onsets leave the state, which therefore holds only the
-last ``delay`` plus one island of onsets.
+Onsets arrive in any order and may be late or sent again. Each batch is added to a
+table of all onsets, and only the stretch of time around the new ones is associated
+again, with the batch job's own operator and parallel over its islands. Onsets are
+never taken away, so islands only grow or merge: a later island replaces the earlier
+ones inside its span, and what is left always equals one pass over all onsets.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from minequake.operators.triggers import _greedy
+from minequake.operators.triggers import associate_islands
+from minequake.session import written
 
-STATE_SCHEMA = "sensors array<string>, times array<long>, max_seen long"
-OUT_SCHEMA = "detection_time timestamp, support long"
+BUCKET_S = 600.0
 
 
-def _counts(t: np.ndarray, sensors: np.ndarray, window_us: int) -> np.ndarray:
-    hi = np.searchsorted(t, t + window_us, side="left")
-    return np.array([len(set(sensors[i:j])) for i, j in zip(range(len(t)), hi)], dtype=np.int64)
+def _bucket(time: str | Column, shift_us: int = 0) -> Column:
+    return F.floor((F.unix_micros(time) + shift_us) / int(BUCKET_S * 1e6)).cast("bigint")
 
 
-def settle(t: np.ndarray, sensors: np.ndarray, watermark_us: int, min_sensors: int, window_us: int,
-           before_us: int, after_us: int):
-    """Detections of the closed islands and the onsets to keep (index mask)."""
-    order = np.lexsort((sensors, t))
-    t, sensors = t[order], sensors[order]
-    reach = max(after_us, before_us + window_us)
-    counts = _counts(t, sensors, window_us)
-    cand = counts > min_sensors
-    out_t, out_s = [], []
-    keep_from = watermark_us - reach - window_us
-    ci = np.flatnonzero(cand)
-    if len(ci):
-        breaks = np.flatnonzero(np.diff(t[ci]) > reach) + 1
-        for isl in np.split(ci, breaks):
-            first, last = t[isl[0]], t[isl[-1]]
-            if last + window_us + reach >= watermark_us:
-                keep_from = min(keep_from, first)
-                continue
-            m = (t >= first) & (t < last + window_us)
-            pdf = pd.DataFrame({"t": t[m], "sensor": sensors[m], "cand": cand[m]})
-            det = _greedy(pdf, min_sensors, window_us, before_us, after_us)
-            out_t.extend(det["t"].tolist())
-            out_s.extend(det["support"].tolist())
-    keep = t >= keep_from
-    return out_t, out_s, t[keep], sensors[keep]
+def _buckets(start: str, end: str, margin_us: int) -> Column:
+    """Every time bucket that the span, widened by the margin, touches."""
+    return F.explode(F.sequence(_bucket(start, -margin_us), _bucket(end, margin_us))).alias("bucket")
 
 
-def detect_group(key, pdfs, state, min_sensors: int, window_us: int, before_us: int, after_us: int,
-                 delay_us: int):
-    """``applyInPandasWithState`` body for one network.
+def changed_detections(onsets: DataFrame, new: DataFrame, min_sensors: int = 10, window: float = 1.0,
+                       before: float = 0.5, after: float = 1.5) -> DataFrame:
+    """Detections, with their islands' spans, of all islands that the ``new`` onsets may have changed.
 
-    Onsets older than the watermark are dropped before they get here, and the
-    next watermark is the newest onset seen minus the delay, so islands closed
-    under that bound cannot change and are settled now."""
-    frames = list(pdfs)
-    new = pd.concat(frames, ignore_index=True) if frames else pd.DataFrame({"sensor": [], "t": []})
-    if state.exists:
-        old_s, old_t, max_seen = list(state.get[0]), list(state.get[1]), int(state.get[2])
-    else:
-        old_s, old_t, max_seen = [], [], None
-    t = np.array(old_t + new["t"].astype("int64").tolist(), dtype=np.int64)
-    s = np.array(old_s + new["sensor"].astype(str).tolist(), dtype=object)
-    if len(t):
-        max_seen = int(t.max()) if max_seen is None else max(max_seen, int(t.max()))
-    wm = state.getCurrentWatermarkMs() * 1000
-    if max_seen is not None:
-        wm = max(wm, max_seen - delay_us)
-    out_t, out_s, kt, ks = settle(t, s, wm, min_sensors, window_us, before_us, after_us)
-    if len(kt):
-        state.update((ks.tolist(), kt.tolist(), max_seen))
-        # wake up again once the watermark passes the newest pending onset
-        state.setTimeoutTimestamp(max(int(kt.max()) // 1000 + 1, state.getCurrentWatermarkMs() + 1))
-    elif state.exists:
-        state.remove()
-    yield pd.DataFrame({"detection_time": pd.to_datetime(out_t, unit="us"), "support": out_s})
+    ``onsets`` holds every onset so far, the new ones included; both have ``sensor`` and ``on_time``. Only the time
+    buckets of new onsets and their neighbours are read. Where an island reaches the edge of what was read, the next
+    buckets are added and the stretch is done again.
+    """
+    margin = int(round((max(after, before + window) + window) * 1e6))
+    touched = written(new.select(_buckets("on_time", "on_time", margin)).distinct(), "touched-buckets")
+    region = touched
+    while True:
+        region = written(region.select(F.explode(F.array(*(F.col("bucket") + i for i in (-1, 0, 1)))).alias("bucket")).distinct(), "read-buckets")
+        first, last = region.agg(F.min("bucket"), F.max("bucket")).first()
+        if first is None:
+            rows = onsets.limit(0)
+        else:
+            width = int(BUCKET_S * 1e6)
+            span = F.col("on_time").between(F.timestamp_micros(F.lit(first * width)), F.timestamp_micros(F.lit((last + 1) * width)))
+            rows = onsets.where(span).withColumn("bucket", _bucket("on_time")).join(region, "bucket", "left_semi")
+        found = associate_islands(rows.select("sensor", "on_time").distinct(), min_sensors, window, before, after, BUCKET_S)
+        found = written(found.select("*", _buckets("island_start", "island_end", 0)).join(touched, "bucket", "left_semi")
+                        .drop("bucket").distinct(), "changed-detections")
+        wanted = found.select(_buckets("island_start", "island_end", margin)).distinct()
+        if wanted.join(region, "bucket", "left_anti").isEmpty():
+            return found
+        region = region.unionByName(wanted)
 
 
-def stream_detections(onsets, min_sensors: int = 10, window: float = 1.0, before: float = 0.5,
-                      after: float = 1.5, delay_s: float = 60.0):
-    """Detections from a stream of trigger onsets (sensor, on_time) under a
-    watermark of ``delay_s`` seconds; onsets later than the watermark are dropped."""
-    from pyspark.sql import functions as F
-    from pyspark.sql.streaming.state import GroupStateTimeout
-    o = onsets.withWatermark("on_time", f"{int(delay_s * 1000)} milliseconds") \
-        .dropDuplicatesWithinWatermark(["sensor", "on_time"]) \
-        .select(F.lit("network").alias("network"), "sensor", "on_time", F.unix_micros("on_time").alias("t"))
-    w_us, b_us, a_us = int(round(window * 1e6)), int(round(before * 1e6)), int(round(after * 1e6))
-    d_us = int(round(delay_s * 1e6))
-    return o.groupBy("network").applyInPandasWithState(
-        lambda k, it, st: detect_group(k, it, st, min_sensors, w_us, b_us, a_us, d_us),
-        OUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
+def standing_detections(log: DataFrame) -> DataFrame:
+    """The detections of ``log`` that no later ``revision`` has replaced, each once."""
+    width = int(BUCKET_S * 1e6)
+    islands = log.select("island_start", "island_end", "revision").distinct()
+    later = islands.select(F.col("island_start").alias("later_start"), F.col("island_end").alias("later_end"),
+                           F.col("revision").alias("later_revision"), _buckets("island_start", "island_end", 0))
+    found = log.distinct().withColumn("bucket", F.floor(F.unix_micros("island_start") / width).cast("bigint"))
+    replaced = (found["bucket"] == later["bucket"]) & (F.col("later_revision") > F.col("revision")) \
+        & F.col("island_start").between(F.col("later_start"), F.col("later_end"))
+    return found.join(later, replaced, "left_anti").select("detection_time", "support")

@@ -72,6 +72,12 @@ def _greedy(pdf: pd.DataFrame, min_sensors: int, window_us: int, before_us: int,
 
 def associate(onsets: DataFrame, min_sensors: int = 10, window: float = 1.0, before: float = 0.5,
               after: float = 1.5, bucket_s: float = 600.0) -> DataFrame:
+    """Greedy network detections, ``detection_time`` and ``support``; see :func:`associate_islands`."""
+    return associate_islands(onsets, min_sensors, window, before, after, bucket_s).select("detection_time", "support")
+
+
+def associate_islands(onsets: DataFrame, min_sensors: int = 10, window: float = 1.0, before: float = 0.5,
+                      after: float = 1.5, bucket_s: float = 600.0) -> DataFrame:
     """Greedy network detection, exactly as the sequential loop but split into islands.
 
     Supports only fall, so only onsets whose first count exceeds
@@ -80,6 +86,7 @@ def associate(onsets: DataFrame, min_sensors: int = 10, window: float = 1.0, bef
     candidates are cut into islands at such gaps; each island, with the onsets
     in ``[first, last + window)``, runs the loop independently in
     ``applyInPandas``. Ties go to the earliest onset, then the smallest sensor.
+    Each detection comes with the first and last candidate time of its island.
     """
     counted = count_coincident(onsets, window, bucket_s)
     cand = counted.where(F.col("n_sensors") > min_sensors).select("on_time")
@@ -101,10 +108,12 @@ def associate(onsets: DataFrame, min_sensors: int = 10, window: float = 1.0, bef
     w_us, b_us, a_us = int(round(window * 1e6)), int(round(before * 1e6)), int(round(after * 1e6))
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        return _greedy(pdf, min_sensors, w_us, b_us, a_us)
+        candidates = pdf["t"][pdf["cand"]]
+        return _greedy(pdf, min_sensors, w_us, b_us, a_us).assign(first=candidates.min(), last=candidates.max())
 
-    det = members.groupBy("island").applyInPandas(run, "t long, support long")
-    return det.select(F.timestamp_micros("t").alias("detection_time"), "support")
+    det = members.groupBy("island").applyInPandas(run, "t long, support long, first long, last long")
+    return det.select(F.timestamp_micros("t").alias("detection_time"), "support",
+                      F.timestamp_micros("first").alias("island_start"), F.timestamp_micros("last").alias("island_end"))
 
 
 def coincidence_triggers(triggers: DataFrame, min_count: int = 5, max_length: float = 3.0,

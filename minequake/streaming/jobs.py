@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from minequake.operators import events as ev
-from minequake.session import checkpoint_dir, scratch_path
+from minequake.session import checkpoint_dir, scratch_path, written
 from minequake.streaming import records as rs
 
 
@@ -26,6 +26,14 @@ def _stream(spark: SparkSession, root: str, name: str, max_files: int | None = N
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
 
 
+def read_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table at ``path``, or an empty one if nothing was written there yet."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if not found.getFileSystem(spark._jsc.hadoopConfiguration()).exists(found):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def drain(stream: DataFrame, sink: str, checkpoint: str, mode: str = "append") -> None:
     """Run a streaming query until its input is exhausted (``availableNow``)."""
     q = stream.writeStream.format("parquet").option("path", sink) \
@@ -147,15 +155,32 @@ def detect_triggers_stream(spark: SparkSession, root: str, sink: str | None = No
 
 
 def stream_network_detections(spark: SparkSession, root: str, sink: str | None = None, min_sensors: int = 10,
-                              delay_s: float = 60.0, max_files: int | None = None) -> DataFrame:
-    """Greedy network detections over the trigger stream of the detection band,
-    emitted as soon as the watermark closes each island of onsets; onsets within
-    the last islands stay in state until newer triggers arrive."""
+                              max_files: int | None = None) -> DataFrame:
+    """Greedy network detections over the trigger stream of the detection band, up to date after every batch.
+
+    Triggers may come in any order, late or repeated: once the input is read, the result is that of the batch
+    association. With the same ``sink``, a later run goes on with the triggers not read yet.
+    """
     from minequake.operators import live_detection as ld
     from minequake.operators.triggers import DETECTION_BAND
+    checkpoint_dir(spark)
+    base = sink or scratch_path(spark, "network-detections")
+    onset_log, found_log = os.path.join(base, "onsets"), os.path.join(base, "detections")
     trig = _stream(spark, root, "sensor_triggers", max_files)
     onsets = trig.where((F.col("band") == DETECTION_BAND) & F.col("on_time").isNotNull()).select("sensor", "on_time")
-    return _run(spark, ld.stream_detections(onsets, min_sensors, delay_s=delay_s), "network-detections", sink)
+    schema = "detection_time timestamp, support long, island_start timestamp, island_end timestamp, revision long"
+
+    def settle(batch: DataFrame, batch_id: int) -> None:
+        # A batch tried again after a failure appends the same rows, which count once.
+        session = batch.sparkSession
+        new = written(batch.distinct(), "new-onsets")
+        new.write.mode("append").parquet(onset_log)
+        changed = ld.changed_detections(session.read.schema(onsets.schema).parquet(onset_log), new, min_sensors)
+        changed.withColumn("revision", F.lit(batch_id).cast("long")).write.mode("append").parquet(found_log)
+
+    onsets.writeStream.foreachBatch(settle).option("checkpointLocation", os.path.join(base, "checkpoint")) \
+        .trigger(availableNow=True).start().awaitTermination()
+    return ld.standing_detections(read_log(spark, found_log, schema))
 
 
 def stream_recording_segments(spark: SparkSession, root: str, sink: str | None = None, min_seconds: float = 2.0,

@@ -1,61 +1,46 @@
-"""Live association: settling closed islands equals the batch greedy loop."""
+"""Live association: any order of onsets over any batches gives the batch job's detections."""
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-
-from minequake.operators import live_detection as ld
-from minequake.operators.triggers import _greedy
-
-
-def _batch(t, s, min_sensors, w, b, a):
-    order = np.lexsort((s, t))
-    t, s = t[order], s[order]
-    counts = ld._counts(t, s, w)
-    det = _greedy(pd.DataFrame({"t": t, "sensor": s, "cand": counts > min_sensors}), min_sensors, w, b, a)
-    return list(zip(det["t"].tolist(), det["support"].tolist()))
-
-
-def test_incremental_settling_equals_batch():
-    rng = np.random.default_rng(8)
-    # made-up onsets: bursts of many sensors plus background noise
-    t, s = [], []
-    for burst in rng.uniform(0, 600e6, 25):
-        for k in rng.choice(60, size=int(rng.integers(5, 20)), replace=False):
-            t.append(int(burst + rng.uniform(0, 0.8e6)))
-            s.append(str(k))
-    for _ in range(400):
-        t.append(int(rng.uniform(0, 600e6)))
-        s.append(str(int(rng.integers(0, 60))))
-    t, s = np.array(t, dtype=np.int64), np.array(s, dtype=object)
-    w, b, a = 1_000_000, 500_000, 1_500_000
-    want = _batch(t, s, 4, w, b, a)
-    order = np.argsort(t, kind="mergesort")
-    kept_t, kept_s = np.array([], dtype=np.int64), np.array([], dtype=object)
-    got = []
-    for chunk in np.array_split(order, 17):
-        kept_t = np.concatenate([kept_t, t[chunk]])
-        kept_s = np.concatenate([kept_s, s[chunk]])
-        wm = int(t[chunk].max()) - 60_000_000
-        out_t, out_s, kept_t, kept_s = ld.settle(kept_t, kept_s, wm, 4, w, b, a)
-        got.extend(zip(out_t, out_s))
-    out_t, out_s, _, _ = ld.settle(kept_t, kept_s, 10 ** 18, 4, w, b, a)
-    got.extend(zip(out_t, out_s))
-    assert sorted(got) == sorted(want)
-    assert len(want) >= 10
-
-
-def test_stream_equals_batch_up_to_the_pending_tail(spark, sf01, scratch):
-    import os
-    from minequake.plans import detection
-    from minequake.streaming import jobs
-    stream = sorted((r.detection_time, r.support) for r in
-                    jobs.stream_network_detections(spark, sf01, sink=os.path.join(scratch, "det")).collect())
-    batch = sorted((r.detection_time, r.support) for r in detection.associate_triggers(spark, sf01).collect())
-    assert stream and stream == batch[:len(stream)]
-    # only detections within the watermark delay plus one island of the newest onset stay pending
-    if len(stream) < len(batch):
-        newest = max(r.on_time for r in spark.read.parquet(os.path.join(sf01, "sensor_triggers.parquet"))
-                     .where("band = '15Hz-hp'").select("on_time").collect())
-        assert all((newest - t).total_seconds() <= 60 + 3 for t, _ in batch[len(stream):])
+import os
+import random
+from datetime import datetime, timedelta
+
+from minequake.operators.triggers import associate, unique_onsets
+from minequake.plans import detection
+from minequake.streaming import jobs
+
+START = datetime(2026, 3, 2)
+
+
+def made_up_triggers(seed: int):
+    """Bursts of many sensors, some across bucket edges and one long swarm, over background noise."""
+    rng = random.Random(seed)
+    bursts = [rng.uniform(0, 7200) for _ in range(25)] + [599.9, 1199.2, 1200.4]
+    bursts += [2300 + 0.9 * i for i in range(900)]
+    rows = [(str(s), at + rng.uniform(0, 0.8)) for at in bursts for s in rng.sample(range(40), rng.randint(4, 12))]
+    rows += [(str(rng.randrange(40)), rng.uniform(0, 7200)) for _ in range(500)]
+    rows += rng.sample(rows, 50)
+    rng.shuffle(rows)
+    return [(s, START + timedelta(microseconds=int(t * 1e6)), None, None, "15Hz-hp") for s, t in rows]
+
+
+def rows_of(df):
+    return sorted((r.detection_time, r.support) for r in df.collect())
+
+
+def test_late_and_repeated_onsets_over_several_batches_and_runs(spark, scratch):
+    schema = "sensor string, on_time timestamp, off_time timestamp, amplitude double, band string"
+    rows = made_up_triggers(8)
+    table, sink = os.path.join(scratch, "sensor_triggers.parquet"), os.path.join(scratch, "sink")
+    want = rows_of(associate(unique_onsets(spark.createDataFrame(rows, schema)), min_sensors=6))
+    for part in (rows[:len(rows) // 3], rows[len(rows) // 3:len(rows) // 2], rows[len(rows) // 2:]):
+        spark.createDataFrame(part, schema).coalesce(1).write.mode("append").parquet(table)
+        got = rows_of(jobs.stream_network_detections(spark, scratch, sink, min_sensors=6, max_files=1))
+    assert len(want) > 100 and got == want
+    assert rows_of(jobs.stream_network_detections(spark, scratch, sink, min_sensors=6)) == want
+
+
+def test_stream_equals_batch(spark, sf01, odd):
+    for root in (sf01, odd):
+        assert rows_of(jobs.stream_network_detections(spark, root)) == rows_of(detection.associate_triggers(spark, root))
