@@ -12,7 +12,7 @@ from minequake.session import checkpoint_dir, scratch_path, written
 from minequake.streaming import records as rs
 
 
-def _stream(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:
+def table_stream(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:
     """A file stream over one table: a folder of Parquet files, or a single
     ``name.parquet`` file picked from ``root`` by a glob filter."""
     path = f"{root.rstrip('/')}/{name}.parquet"
@@ -80,7 +80,7 @@ def tumbling_record_counts(spark: SparkSession, root: str, sink: str | None = No
                            watermark: str = "10 minutes") -> DataFrame:
     """Chunks per sensor, channel and 2 s window (first 200 ms shared with the previous
     window), counted by a stream over the recording table."""
-    rec = _stream(spark, root, "recordings").withWatermark("time", watermark) \
+    rec = table_stream(spark, root, "recordings").withWatermark("time", watermark) \
         .dropDuplicatesWithinWatermark(["sensor", "time", "end_time", "sample_count", "sample_rate"])
     return _run_updates(spark, rs.tumbling_counts(rs.chunk_channels(rec)),
                         ["sensor", "channel", "window_start"], "tumbling", sink)
@@ -90,7 +90,7 @@ def hopping_record_counts(spark: SparkSession, root: str, sink: str | None = Non
                           expiry: str = "5 hours") -> DataFrame:
     """Chunks per sensor, channel and hopping 1.2 s window every second over mid-times,
     with state expiring after ``expiry`` of event time."""
-    rec = _stream(spark, root, "recordings")
+    rec = table_stream(spark, root, "recordings")
     ch = rs.chunk_channels(rec).withColumn("mid_time", rs.mid_time(F.col("time"), F.col("end_time"))) \
         .withWatermark("mid_time", expiry) \
         .dropDuplicatesWithinWatermark(["sensor", "channel", "time", "end_time", "sample_count", "sample_rate"])
@@ -119,7 +119,7 @@ def stream_new_events(spark: SparkSession, root: str, hold_back: str = "2 minute
     New rows are appended to a checkpointed table, so a restart with the same ``sink`` neither loses nor repeats
     any. The end of the input settles every event; while ``more_to_come``, the newest ``hold_back`` waits.
     """
-    located = ev.with_preferred(_stream(spark, root, "quake_events", max_files)).where(F.col("_origin.time").isNotNull()) \
+    located = ev.with_preferred(table_stream(spark, root, "quake_events", max_files)).where(F.col("_origin.time").isNotNull()) \
         .select("event_id", F.col("_origin.time").alias("event_time"), "modified_at", "event_type")
     return settled_events(_run(spark, located, "new-events", sink), hold_back if more_to_come else None)
 
@@ -133,7 +133,7 @@ def stream_cluster_activity(spark: SparkSession, root: str, sink: str | None = N
     independent group of the same mean-shift rounds.
     """
     from minequake.plans.clustering import window_clusters
-    ev = _stream(spark, root, "event_catalog").where(
+    ev = table_stream(spark, root, "event_catalog").where(
         (F.col("status") == "accepted") & (F.col("event_type") == "seismic event")) \
         .select("event_id", "time_utc", "x", "y", "z", "magnitude", "status", "event_type")
     landed = _run(spark, ev, "cluster-events", sink)
@@ -149,7 +149,7 @@ def detect_triggers_stream(spark: SparkSession, root: str, sink: str | None = No
     samples repeated by re-sent or overlapping chunks, are skipped."""
     from minequake.operators import live_triggers as lt
     from minequake.tables import load
-    rec = _stream(spark, root, "recordings", max_files)
+    rec = table_stream(spark, root, "recordings", max_files)
     trig = lt.detect_triggers(rec, load(spark, root, "sensors"), sta, lta, on, off)
     return _run(spark, trig, "live-triggers", sink)
 
@@ -166,7 +166,7 @@ def stream_network_detections(spark: SparkSession, root: str, sink: str | None =
     checkpoint_dir(spark)
     base = sink or scratch_path(spark, "network-detections")
     onset_log, found_log = os.path.join(base, "onsets"), os.path.join(base, "detections")
-    trig = _stream(spark, root, "sensor_triggers", max_files)
+    trig = table_stream(spark, root, "sensor_triggers", max_files)
     onsets = trig.where((F.col("band") == DETECTION_BAND) & F.col("on_time").isNotNull()).select("sensor", "on_time")
     schema = "detection_time timestamp, support long, island_start timestamp, island_end timestamp, revision long"
 
@@ -188,6 +188,6 @@ def stream_recording_segments(spark: SparkSession, root: str, sink: str | None =
     """Two-second (by default) segments per sensor from the recording stream, overlapping by 20 ms,
     with re-sent samples skipped. What a gap or the end of the input leaves over is a shorter segment."""
     from minequake.operators import live_segments as ls
-    rec = _stream(spark, root, "recordings", max_files)
+    rec = table_stream(spark, root, "recordings", max_files)
     return _run_updates(spark, ls.stream_segments(rec, min_seconds, overlap_s), ["sensor", "start_time"],
                         "recording-segments", sink)
