@@ -88,11 +88,15 @@ def resolve_arrivals(events: DataFrame) -> DataFrame:
                     F.col("_a.time_residual").alias("time_residual")))
 
 
+def is_reviewed(events: DataFrame) -> Column:
+    """Whether an analyst reviewed the event: origin mode not automatic (null: no) and arrivals present."""
+    origin = preferred_origin(events)
+    return F.coalesce((origin["evaluation_mode"] != "automatic") & (F.size(origin["arrivals"]) > 0), F.lit(False))
+
+
 def reviewed_events(events: DataFrame) -> DataFrame:
-    """Events an analyst reviewed: origin mode not automatic (null drops) and arrivals present."""
-    ev = with_preferred(events)
-    return (ev.where((F.col("_origin.evaluation_mode") != "automatic")
-                     & (F.coalesce(F.size("_origin.arrivals"), F.lit(0)) > 0))
+    """Events an analyst reviewed, with their preferred origin."""
+    return (with_preferred(events.where(is_reviewed(events)))
             .select("event_id", F.col("_origin.origin_id").alias("origin_id"),
                     F.col("_origin.evaluation_mode").alias("evaluation_mode"),
                     F.size("_origin.arrivals").cast("int").alias("n_arrivals")))

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 TABLES = (
     "sensors", "recordings", "sensor_triggers", "quake_events", "event_catalog",
     "event_traces", "allocations", "alloc_measures", "location_measures",
-    "log_codes", "surveys", "heartbeats",
+    "log_codes", "surveys", "heartbeats", "velocity_models", "class_weights",
+    "archive_files", "failed_jobs",
 )
 
 

@@ -10,7 +10,7 @@ import pytest
 from tests.oracle import assert_same
 
 PLANS_DIR = os.path.join(os.path.dirname(os.path.dirname(os.path.abspath(__file__))), "minequake", "plans")
-MODULES = ("catalog", "production", "events", "waveforms", "detection", "alerts")
+MODULES = ("catalog", "production", "events", "waveforms", "detection", "alerts", "calibration")
 SQL_NAMES = sorted(f[:-4] for f in os.listdir(PLANS_DIR) if f.endswith(".sql"))
 
 
