@@ -167,6 +167,12 @@ def label_blasts(event_type: Column, time_utc: Column, windows=((6, 8), (17, 19)
         .otherwise(event_type)
 
 
+def first_status(event_type: Column) -> tuple[Column, Column]:
+    """``status`` and ``process`` of an event that enters the catalog with this type."""
+    status = F.when(event_type.isin(*SEISMIC_TYPES), "preliminary").otherwise("rejected")
+    return status.alias("status"), F.coalesce(event_type.isin(*SEISMIC_TYPES, *BLAST_TYPES), F.lit(False)).alias("process")
+
+
 def route_events(events: DataFrame, force_accept: bool = False,
                  force_automatic: bool = False) -> DataFrame:
     """Status and processing flag from the event type (top class, else the feed's type)."""

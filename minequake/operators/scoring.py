@@ -99,6 +99,31 @@ def score_with_model(features: DataFrame, model, labels: list[str]) -> DataFrame
     return p.select("event_id", F.map_from_entries(pairs).alias("class_scores"))
 
 
+def linear_scores(events: DataFrame, traces: DataFrame, weights: DataFrame) -> DataFrame:
+    """Class probabilities from a table of weights, one per ``label`` and ``feature``.
+
+    Features are ``magnitude``, ``depth_km``, the logarithm of the largest calibrated amplitude in the two-second
+    (``log_peak``) and the context traces (``log_context``), and ``bias``, which is 1. What an event lacks counts as 0,
+    as does a missing weight; the softmax of the weighted sums gives the probabilities.
+    """
+    peak = F.array_max(F.transform(F.filter("samples", lambda v: ~F.isnan(v)), F.abs)) * F.col("calib")
+    peaks = traces.select("event_id", "kind", peak.alias("peak")).where("peak > 0").groupBy("event_id").agg(
+        *(F.log10(F.max(F.when(F.col("kind") == kind, F.col("peak")))).alias(name)
+          for kind, name in (("fixed", "log_peak"), ("context", "log_context"))))
+    known = events.select("event_id", "magnitude", (-F.col("z") / 1000).alias("depth_km")).join(peaks, "event_id", "left")
+    names = ("magnitude", "depth_km", "log_peak", "log_context")
+    features = known.withColumn("bias", F.lit(1.0)).select("event_id", F.explode(F.array(*(
+        F.struct(F.lit(n).alias("feature"), F.coalesce(F.col(n).cast("double"), F.lit(0.0)).alias("value")) for n in (*names, "bias")))).alias("f"))
+    # The classes times the features: a table of settings.
+    sums = features.select("event_id", "f.*").join(F.broadcast(weights), "feature").groupBy("event_id", "label").agg(
+        F.sum(F.col("value") * F.col("weight")).alias("score"))
+    scores = sums.groupBy("event_id").agg(F.max("score").alias("top"), F.collect_list(F.struct("label", "score")).alias("scores"))
+    raised = F.transform("scores", lambda s: F.struct(s["label"].alias("key"), F.exp(s["score"] - F.col("top")).alias("value")))
+    total = F.aggregate("raised", F.lit(0.0), lambda a, s: a + s["value"])
+    return scores.select("event_id", raised.alias("raised")).withColumn("total", total).select(
+        "event_id", F.map_from_entries(F.transform("raised", lambda s: F.struct(s["key"], s["value"] / F.col("total")))).alias("class_scores"))
+
+
 def with_top_class(scores: DataFrame) -> DataFrame:
     """Adds the best label and its probability (ties: the greatest label)."""
     best = F.array_max(F.transform(F.map_entries("class_scores"),

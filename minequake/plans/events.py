@@ -135,24 +135,33 @@ def time_residuals(spark: SparkSession, root: str) -> DataFrame:
     return j.select("event_id", "arrival_id", "sensor", "phase", res.alias("residual"))
 
 
-def attach_rays(spark: SparkSession, root: str, vp: float = gr.VP, vs: float = gr.VS) -> DataFrame:
-    """Straight rays from each event's origin to every inventory sensor, P and S,
-    with the arrival whose pick has that sensor and phase."""
-    cur = ev.with_preferred(_current(spark, root)).where(F.col("_origin").isNotNull())
-    # Once per event: each arrival in order with the sensor and phase of every
-    # pick sharing its id, so a ray looks up its arrival in one short scan.
-    resolved = F.flatten(F.transform(
+def arrivals_by_sensor() -> F.Column:
+    """Once per event: each arrival of ``_origin`` in order, with the sensor and phase of every
+    pick sharing its id, so a ray looks up its arrival in one short scan."""
+    return F.flatten(F.transform(
         F.col("_origin.arrivals"), lambda a: F.transform(
             F.filter("picks", lambda p: p["pick_id"] == a["pick_id"]),
             lambda p: F.struct(p["sensor"].alias("sensor"), p["phase"].alias("phase"),
                                a["arrival_id"].alias("arrival_id")))))
+
+
+def attach_rays(spark: SparkSession, root: str, vp: float = gr.VP, vs: float = gr.VS) -> DataFrame:
+    """Straight rays from each event's origin to every inventory sensor, P and S,
+    with the arrival whose pick has that sensor and phase."""
+    cur = ev.with_preferred(_current(spark, root)).where(F.col("_origin").isNotNull())
+    resolved = arrivals_by_sensor()
     o = cur.select("event_id", F.col("_origin.x").alias("ox"), F.col("_origin.y").alias("oy"),
                    F.col("_origin.z").alias("oz"), resolved.alias("_arr"))
-    sensors = load(spark, root, "sensors").select("sensor", F.col("x").alias("sx"), F.col("y").alias("sy"),
-                                                  F.col("z").alias("sz"))
+    return straight_rays(o, load(spark, root, "sensors"), vp, vs)
+
+
+def straight_rays(origins: DataFrame, sensors: DataFrame, vp: float = gr.VP, vs: float = gr.VS) -> DataFrame:
+    """P and S rays from each place (``event_id, ox, oy, oz``) to every sensor; ``_arr`` holds
+    the event's arrivals with their sensor and phase."""
+    sensors = sensors.select("sensor", F.col("x").alias("sx"), F.col("y").alias("sy"), F.col("z").alias("sz"))
     phases = F.explode(F.array(F.struct(F.lit("P").alias("phase"), F.lit(vp).alias("v")),
                                F.struct(F.lit("S").alias("phase"), F.lit(vs).alias("v"))))
-    j = o.crossJoin(gr.checked_broadcast(sensors)).withColumn("_ph", phases)
+    j = origins.crossJoin(gr.checked_broadcast(sensors)).withColumn("_ph", phases)
     length = distance3d(F.col("ox"), F.col("oy"), F.col("oz"), F.col("sx"), F.col("sy"), F.col("sz"))
     j = j.withColumn("length", length)
     matching = F.filter("_arr", lambda a: (a["sensor"] == F.col("sensor")) & (a["phase"] == F.col("_ph.phase")))
@@ -165,6 +174,11 @@ def attach_rays(spark: SparkSession, root: str, vp: float = gr.VP, vs: float = g
         takeoff(F.col("sz") - F.col("oz"), F.col("length")).alias("takeoff_angle"))
 
 
+def fresh_events(events: DataFrame, catalog: DataFrame, tolerance: float = 0.5, threshold: float = 0.1) -> DataFrame:
+    """The ``events`` that the catalog neither knows by id nor has within ``tolerance`` seconds, without noise."""
+    return ev.gate_noise(cat.without_neighbor(cat.new_events(events, catalog), catalog, tolerance), threshold)
+
+
 def ingest_new_events(spark: SparkSession, root: str, tolerance: float = 0.5, threshold: float = 0.1,
                       windows=((6, 8), (17, 19)), tz: str = SITE_TZ, out: str | None = None) -> DataFrame:
     """New catalog rows from the upstream feed: skip known ids and near duplicates,
@@ -178,16 +192,11 @@ def ingest_new_events(spark: SparkSession, root: str, tolerance: float = 0.5, th
     flat = cur.select("event_id", F.col("_origin.time").alias("time_utc"), F.col("_origin.x").alias("x"),
                       F.col("_origin.y").alias("y"), F.col("_origin.z").alias("z"),
                       F.col("_magnitude.mag").alias("magnitude"), "event_type", "class_scores", "signal_score")
-    fresh = cat.new_events(flat, catalog)
-    fresh = cat.without_neighbor(fresh, catalog, tolerance)
-    fresh = ev.gate_noise(fresh, threshold)
+    fresh = fresh_events(flat, catalog, tolerance, threshold)
     etype = F.coalesce(ev.top_class(F.col("class_scores")), F.col("event_type"))
     etype = ev.label_blasts(etype, F.col("time_utc"), windows, tz)
-    fresh = fresh.withColumn("event_type", etype)
-    status = F.when(F.col("event_type").isin(*ev.SEISMIC_TYPES), "preliminary").otherwise("rejected")
-    process = F.coalesce(F.col("event_type").isin(*ev.SEISMIC_TYPES, *ev.BLAST_TYPES), F.lit(False))
-    res = fresh.select("event_id", "time_utc", "x", "y", "z", "magnitude", "event_type",
-                       status.alias("status"), process.alias("process"))
+    res = fresh.withColumn("event_type", etype).select(
+        "event_id", "time_utc", "x", "y", "z", "magnitude", "event_type", *ev.first_status(F.col("event_type")))
     if out:
         catalog_io.write_snapshot(catalog_io.upsert(catalog, res.drop("process"), "event_id", "ignore"), out)
     return res
@@ -292,18 +301,21 @@ def event_features(spark: SparkSession, root: str) -> DataFrame:
 
 def score_events(spark: SparkSession, root: str, model=None, labels=None, predict=None) -> DataFrame:
     """Class probabilities per event from a caller-supplied model: a fitted Spark
-    ML model over an assembled ``features`` vector, or ``predict``, a function
-    from a pandas frame of features to one probability column per label."""
+    ML model over an assembled ``features`` vector, ``predict``, a function
+    from a pandas frame of features to one probability column per label, or else
+    the linear model in the table ``class_weights``."""
     from pyspark.ml.feature import VectorAssembler
     from minequake.operators import scoring
+    if model is None and predict is None:
+        events = ev.flatten_events(_current(spark, root)).select("event_id", "magnitude", "z")
+        scores = scoring.linear_scores(events, load(spark, root, "event_traces"), load(spark, root, "class_weights"))
+        return scoring.with_top_class(scores)
     feats = event_features(spark, root)
     if model is not None:
         vec = VectorAssembler(inputCols=list(scoring.FEATURES), outputCol="features").transform(feats)
         scores = scoring.score_with_model(vec, model, labels)
-    elif predict is not None:
-        scores = scoring.score_with_function(feats, predict, labels)
     else:
-        raise ValueError("score_events needs a model or a predict function")
+        scores = scoring.score_with_function(feats, predict, labels)
     return scoring.with_top_class(scores)
 
 

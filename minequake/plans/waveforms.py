@@ -116,12 +116,16 @@ def trim_traces(spark: SparkSession, root: str, before: float = 0.2, after: floa
 
 def nearest_context_sensor(spark: SparkSession, root: str, blacklist=("47",)) -> DataFrame:
     """Per catalog event, the closest usable sensor with a NaN-free context trace."""
-    c = load(spark, root, "event_catalog").where(F.col("x").isNotNull() & F.col("y").isNotNull()
-                                                 & F.col("z").isNotNull())
-    t = _traces(spark, root).where((F.col("kind") == "context") & ~F.col("sensor").isin(*blacklist))
+    return context_sensors(load(spark, root, "event_catalog"), _traces(spark, root), load(spark, root, "sensors"), blacklist)
+
+
+def context_sensors(events: DataFrame, traces: DataFrame, sensors: DataFrame, blacklist=("47",)) -> DataFrame:
+    """The closest sensor per event whose context traces hold no NaN, and its distance."""
+    c = events.where("x is not null and y is not null and z is not null")
+    t = traces.where((F.col("kind") == "context") & ~F.col("sensor").isin(*blacklist))
     ok = t.groupBy("event_id", "sensor").agg(F.max(F.coalesce(tr.has_nan(F.col("samples")), F.lit(False)).cast("int")).alias("_bad")) \
         .where(F.col("_bad") == 0)
-    s = load(spark, root, "sensors").select("sensor", F.col("x").alias("sx"), F.col("y").alias("sy"), F.col("z").alias("sz"))
+    s = sensors.select("sensor", F.col("x").alias("sx"), F.col("y").alias("sy"), F.col("z").alias("sz"))
     j = ok.join(s, "sensor").join(c.select("event_id", "x", "y", "z"), "event_id")
     j = j.withColumn("distance", distance3d(F.col("x"), F.col("y"), F.col("z"), F.col("sx"), F.col("sy"), F.col("sz")))
     best = j.groupBy("event_id").agg(F.min_by(F.struct("sensor", "distance"), F.struct("distance", "sensor")).alias("_b"))
@@ -130,13 +134,17 @@ def nearest_context_sensor(spark: SparkSession, root: str, blacklist=("47",)) ->
 
 def quick_magnitude(spark: SparkSession, root: str, a: float = 1.0, b: float = -5.0) -> DataFrame:
     """First magnitude estimate: median over sensors of ``a log10(peak R) + b``."""
-    c = load(spark, root, "event_catalog").where(F.col("x").isNotNull() & F.col("y").isNotNull()
-                                                 & F.col("z").isNotNull())
-    t = _traces(spark, root).where(F.col("kind") == "fixed")
+    fixed = _traces(spark, root).where(F.col("kind") == "fixed")
+    return peak_magnitudes(load(spark, root, "event_catalog"), fixed, load(spark, root, "sensors"), a, b)
+
+
+def peak_magnitudes(events: DataFrame, t: DataFrame, sensors: DataFrame, a: float = 1.0, b: float = -5.0) -> DataFrame:
+    """Magnitude per located event from the peaks of its two-second traces ``t`` and the sensors' distances."""
+    c = events.where("x is not null and y is not null and z is not null")
     peak = F.array_max(F.filter(F.transform("samples", lambda x: F.abs(x)), lambda x: ~F.isnan(x)))
     t = t.withColumn("_pk", peak * F.col("calib")).where(F.col("_pk") > 0)
     per = t.groupBy("event_id", "sensor").agg(F.max("_pk").alias("peak"))
-    s = load(spark, root, "sensors").select("sensor", F.col("x").alias("sx"), F.col("y").alias("sy"), F.col("z").alias("sz"))
+    s = sensors.select("sensor", F.col("x").alias("sx"), F.col("y").alias("sy"), F.col("z").alias("sz"))
     j = per.join(s, "sensor").join(c.select("event_id", "x", "y", "z"), "event_id")
     r = F.greatest(distance3d(F.col("x"), F.col("y"), F.col("z"), F.col("sx"), F.col("sy"), F.col("sz")), F.lit(1.0))
     j = j.withColumn("_v", F.lit(a) * F.log10(F.col("peak") * r) + F.lit(b))
@@ -182,20 +190,9 @@ def cut_event_windows(spark: SparkSession, root: str, before: float = 0.5, after
 def fill_from_fallback(spark: SparkSession, root: str, fraction: float = 0.9, seconds: float = 2.0) -> DataFrame:
     """Fixed event traces, with sensors missing there cut from the recordings when
     their first channel is complete enough."""
-    t = _traces(spark, root).where(F.col("kind") == "fixed")
-    prim = t.select("event_id", "sensor", "channel", F.lit("primary").alias("source"),
-                    tr.n_samples(F.col("samples")).alias("n_samples")).distinct()
     c = load(spark, root, "event_catalog").select("event_id", "time_utc")
-    cut = rc.cut_event_windows(c, _rec(spark, root), 0.5, 1.5)
-    cut = cut.join(t.select("event_id", "sensor").distinct(), ["event_id", "sensor"], "left_anti")
-    first = cut.groupBy("event_id", "sensor").agg(
-        F.min_by(F.struct("n_samples", "sample_rate"),
-                 F.when(F.col("channel") == "X", 0).when(F.col("channel") == "Z", 1).otherwise(2)).alias("_f"),
-        F.count(F.when(F.col("channel").isin("X", "Z"), 1)).alias("_has"))
-    used = first.where((F.col("_has") > 0) & (F.col("_f.n_samples") >= F.lit(fraction * seconds) * F.col("_f.sample_rate")))
-    fb = cut.join(used.select("event_id", "sensor"), ["event_id", "sensor"]) \
-        .select("event_id", "sensor", "channel", F.lit("fallback").alias("source"), "n_samples")
-    return prim.unionByName(fb)
+    found = rc.event_waveforms(c, _traces(spark, root).where(F.col("kind") == "fixed"), _rec(spark, root), fraction, seconds)
+    return found.select("event_id", "sensor", "channel", "source", tr.n_samples(F.col("samples")).alias("n_samples")).distinct()
 
 
 def stitch_recordings(spark: SparkSession, root: str, max_gap_s: float = 60.0) -> DataFrame:

@@ -168,15 +168,35 @@ def write_snapshot(df: DataFrame, root: str, partition_by: list[str] | None = No
     return path
 
 
-def read_latest_snapshot(spark: SparkSession, root: str) -> DataFrame | None:
-    """The newest complete snapshot below ``root``, or None if there is none.
+def write_tables(tables: dict[str, DataFrame], root: str) -> str:
+    """Write several tables as one new snapshot folder below ``root``, each as ``name.parquet``.
+
+    The marker that makes the snapshot visible is written last, so readers see all of its tables or none.
+    """
+    path = os.path.join(root, f"snapshot-{uuid.uuid4().hex}")
+    for name, df in tables.items():
+        df.write.mode("errorifexists").parquet(os.path.join(path, f"{name}.parquet"))
+    spark = next(iter(tables.values())).sparkSession
+    marker = spark._jvm.org.apache.hadoop.fs.Path(os.path.join(path, "_SUCCESS"))
+    marker.getFileSystem(spark._jsc.hadoopConfiguration()).create(marker).close()
+    return path
+
+
+def latest_snapshot(spark: SparkSession, root: str) -> str | None:
+    """The folder of the newest complete snapshot below ``root``, or None if there is none.
 
     Snapshots are looked up by their ``_SUCCESS`` markers through Hadoop, so ``root`` can be on any store Spark reads.
     """
     pattern = spark._jvm.org.apache.hadoop.fs.Path(os.path.join(root, "snapshot-*/_SUCCESS"))
     markers = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
     newest = max(((m.getModificationTime(), m.getPath().getParent().toString()) for m in markers), default=None)
-    return None if newest is None else spark.read.parquet(newest[1])
+    return newest and newest[1]
+
+
+def read_latest_snapshot(spark: SparkSession, root: str) -> DataFrame | None:
+    """The table in the newest complete snapshot below ``root``, or None if there is none."""
+    path = latest_snapshot(spark, root)
+    return path and spark.read.parquet(path)
 
 
 CATALOG_PAGE_FIELDS = T.StructType([
