@@ -16,7 +16,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from minequake.functions.udf import lazy_pandas_udf
 
@@ -34,6 +34,17 @@ def from_messages(messages: DataFrame, schema: StructType | str) -> DataFrame:
     return messages.select(F.from_json(F.col("value").cast("string"), schema).alias("_m")).select("_m.*")
 
 
+def read_messages(messages: DataFrame, schema: StructType | str) -> tuple[DataFrame, DataFrame]:
+    """The messages whose value parses with ``schema``, with its fields as columns, and those that do not parse."""
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    value = F.from_json(F.col("value").cast("string"), StructType([*fields.fields, StructField("_damaged", StringType())]),
+                        {"columnNameOfCorruptRecord": "_damaged"})
+    parsed = messages.withColumn("_m", value)
+    good = F.coalesce(F.col("_m._damaged").isNull() & F.col("value").isNotNull(), F.lit(False))
+    return (parsed.where(good).select(*messages.columns, *(F.col(f"_m.{f.name}").alias(f.name) for f in fields)),
+            parsed.where(~good).drop("_m"))
+
+
 @lazy_pandas_udf("string")
 def _pack(samples: pd.Series) -> pd.Series:
     return pd.Series([None if a is None else base64.b64encode(np.asarray(a, dtype=">f4").tobytes()).decode()
@@ -42,8 +53,13 @@ def _pack(samples: pd.Series) -> pd.Series:
 
 @lazy_pandas_udf("array<double>")
 def _unpack(text: pd.Series) -> pd.Series:
-    return pd.Series([None if t is None else np.frombuffer(base64.b64decode(t), dtype=">f4").astype(float)
-                      for t in text])
+    def one(t):
+        try:
+            return np.frombuffer(base64.b64decode(t, validate=True), dtype=">f4").astype(float)
+        except (TypeError, ValueError):
+            return None
+
+    return pd.Series([one(t) for t in text])
 
 
 def pack_samples(samples: Column) -> Column:
@@ -52,5 +68,5 @@ def pack_samples(samples: Column) -> Column:
 
 
 def unpack_samples(text: Column) -> Column:
-    """Samples (as doubles) from :func:`pack_samples` text."""
+    """Samples (as doubles) from :func:`pack_samples` text; null for text that holds none."""
     return _unpack(text)

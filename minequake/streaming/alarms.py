@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from minequake.operators import alerts as al
 from minequake.session import checkpoint_dir, scratch_path, written
-from minequake.streaming.jobs import read_log, table_stream
+from minequake.streaming.jobs import table_stream
+from minequake.tables import read_log
 
 KEYS = ["alert_type", "subject_id", "time"]
 LOG_SCHEMA = "alert_type string, subject_id string, time timestamp, alert_level int, stands boolean, revision long"

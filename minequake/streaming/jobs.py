@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from minequake.operators import events as ev
 from minequake.session import checkpoint_dir, scratch_path, written
 from minequake.streaming import records as rs
+from minequake.tables import read_log
 
 
 def table_stream(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:
@@ -26,14 +27,6 @@ def table_stream(spark: SparkSession, root: str, name: str, max_files: int | Non
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
 
 
-def read_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The table at ``path``, or an empty one if nothing was written there yet."""
-    found = spark._jvm.org.apache.hadoop.fs.Path(path)
-    if not found.getFileSystem(spark._jsc.hadoopConfiguration()).exists(found):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
-
-
 def drain(stream: DataFrame, sink: str, checkpoint: str, mode: str = "append") -> None:
     """Run a streaming query until its input is exhausted (``availableNow``)."""
     q = stream.writeStream.format("parquet").option("path", sink) \
