@@ -20,15 +20,19 @@ from minequake.session import scratch_path
 
 SHINGLE_WORDS = 5
 SKETCHES, PICKED = 16, 3
+#: For groups of related texts: sketches that join more shingles, so texts that are not alike rarely agree in one.
+FINE_SKETCHES, FINE_PICKED = 64, 12
+#: Texts with fewer shingles are compared on their rarest shingles instead.
+SHORT = 36
 BLOCK_TEXTS = 500
 _PLACE_BITS = np.uint64(26)
 
 
-def sketch(words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Number of shingles and ``SKETCHES`` order-sensitive hashes of each row."""
+def sketch(words: np.ndarray, first: np.ndarray, sketches: int = SKETCHES, size: int = PICKED) -> tuple[np.ndarray, np.ndarray]:
+    """Number of shingles of each row and its order-sensitive hashes, each of ``size`` shingles."""
     grams, gram_first = T.shingles(words, first, SHINGLE_WORDS)
     n = np.diff(gram_first)
-    out = np.zeros((len(n), SKETCHES), np.uint64)
+    out = np.zeros((len(n), sketches), np.uint64)
     some = np.flatnonzero(n)
     if not len(some):
         return n, out
@@ -37,11 +41,11 @@ def sketch(words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray
     low = (np.uint64(1) << _PLACE_BITS) - np.uint64(1)
     place = np.arange(len(grams), dtype=np.uint64) & low
     nothing = np.uint64(0xFFFFFFFFFFFFFFFF)
-    for s in range(SKETCHES):
+    for s in range(sketches):
         ranked = (grams ^ T.mix(np.array([s + 1], np.uint64))) * np.uint64(0x9FB21C651E98DF25)
         ranked = ((ranked ^ (ranked >> np.uint64(29))) & ~low) | place
-        picked = np.full((len(some), PICKED), len(grams), np.int64)
-        for i in range(PICKED):
+        picked = np.full((len(some), size), len(grams), np.int64)
+        for i in range(size):
             least = np.minimum.reduceat(ranked, starts)
             left = least != nothing
             at = (starts + ((least - starts.astype(np.uint64)) & low).astype(np.int64))[left]
@@ -194,37 +198,43 @@ def connected(links: DataFrame) -> DataFrame:
                                                        F.col("m").alias("b")).where("a <> b").distinct())
 
 
-def near_duplicate_classes(docs: DataFrame, least: float = 0.8) -> DataFrame:
-    """The class of every row of ``docs`` (``doc_id``, ``text``) among near-duplicate texts.
-
-    Two texts are linked if the five-word shingles they share in order are at least ``least`` of all their
-    shingles; classes are the connected texts. Returns ``doc_id``, ``class_id`` (the least ``doc_id`` of the class, null
-    only if all are null), ``n_links`` (the verified links of the row's text), ``text_key`` (the text's MD5 hash) and ``stays``, true for
-    the rows of one text and the least id in each class. Equal texts are always one class,
-    also null and empty ones, which count as equal; texts of fewer than five words are one shingle.
-
-    Equal texts are one node from the start. In each group of equal sketches, all texts are compared with one that a
-    hash picks, a different one in each of the groups that a pair shares, and then with the one that has most links. Groups
-    that still hold several classes are joined on their texts' rarest shingles. So a large group of copies costs a few comparisons
-    per text, and no group is cut.
-    """
-    docs = docs.select("doc_id", "text", text_key("text").alias("key"))
+def _sketched(texts: DataFrame, ids: str, sketches: int = SKETCHES, size: int = PICKED) -> DataFrame:
+    """The columns ``ids`` of every row with its number of shingles ``n`` and its ``sketches``."""
+    names = [f.split()[0] for f in ids.split(", ")]
 
-    def sketches(batches):
+    def run(batches):
         for batch in batches:
             for part in T.slices(batch):
-                n, hashes = sketch(*T.tokens(*T.utf8(part.column("text"), lower=True)))
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), part.column("key"), pa.array(n),
-                     pa.array(list(hashes.astype(np.int64)), pa.list_(pa.int64()))], ["doc_id", "key", "n", "sketches"])
+                n, hashes = sketch(*T.tokens(*T.utf8(part.column("text"), lower=True)), sketches, size)
+                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in names), pa.array(n),
+                                                  pa.array(list(hashes.astype(np.int64)), pa.list_(pa.int64()))], [*names, "n", "sketches"])
 
-    rows = _written(docs.mapInArrow(sketches, "doc_id long, key binary, n long, sketches array<long>"))
-    nodes = rows.groupBy("key").agg(F.min("doc_id").alias("least_id"), F.first("n").alias("n"), F.first("sketches").alias("sketches"))
-    members = nodes.where("n > 0").select(F.explode("sketches").alias("sketch"), "key", "n")
+    return texts.select(*names, "text").mapInArrow(run, f"{ids}, n long, sketches array<long>")
+
+
+def _groups(nodes: DataFrame) -> DataFrame:
+    """``sketch``, ``key`` and ``n`` of the nodes that share a sketch with another one."""
+    members = nodes.select(F.explode("sketches").alias("sketch"), "key", "n")
     shared = members.groupBy("sketch").count().where("count > 1").select("sketch")
-    members = _written(members.join(shared, "sketch", "left_semi").withColumn("own", F.col("key")).withColumn("links", F.lit(0)))
+    return members.join(shared, "sketch", "left_semi")
+
+
+def _owned(members: DataFrame, links: DataFrame | None, roots: DataFrame | None) -> DataFrame:
+    """The members with the root of their class so far (``own``) and their number of links."""
+    members = members.select("sketch", "key", "n")
+    if links is None:
+        return members.withColumn("own", F.col("key")).withColumn("links", F.lit(0))
+    counts = links.select(F.explode(F.array("a", "b")).alias("key")).groupBy("key").agg(F.count("*").alias("links"))
+    return (members.join(roots.withColumnRenamed("node", "key"), "key", "left").join(counts, "key", "left")
+            .select("sketch", "key", "n", F.coalesce("root", "key").alias("own"), F.coalesce("links", F.lit(0)).alias("links")))
+
 
-    links = None
+def _link_groups(docs: DataFrame, members: DataFrame, links: DataFrame | None, least: float) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Compare all members of each sketch with one text that a hash picks, then with the one that has most links.
+
+    Returns the members with their classes, all links so far, and the roots of the classes. A group costs two comparisons
+    per text at most, however large it is.
+    """
     for turn in range(2):
         picked = members.groupBy("sketch").agg(
             F.max(F.struct("links", F.xxhash64("sketch", "key").alias("h"), "key", "n", "own")).alias("picked"))
@@ -234,18 +244,39 @@ def near_duplicate_classes(docs: DataFrame, least: float = 0.8) -> DataFrame:
         found = _verify(docs, pairs, least)
         links = _written(found if links is None else links.unionByName(found).distinct())
         roots = connected(links) if turn else _nearby_root(links)
-        counts = links.select(F.explode(F.array("a", "b")).alias("key")).groupBy("key").agg(F.count("*").alias("links"))
-        members = _written(members.select("sketch", "key", "n").join(roots.withColumnRenamed("node", "key"), "key", "left")
-                           .join(counts, "key", "left")
-                           .select("sketch", "key", "n", F.coalesce("root", "key").alias("own"), F.coalesce("links", F.lit(0)).alias("links")))
+        members = _written(_owned(members, links, roots))
+    return members, links, roots
 
-    mixed = members.groupBy("sketch").agg(F.min("own").alias("x"), F.max("own").alias("y")).where("x <> y").select("sketch")
-    apart = _written(members.join(mixed, "sketch", "left_semi").select("key", "own").distinct())
-    more = _written(_share_rare_shingles(_texts(docs, apart.select("key")).join(apart, "key"), least))
-    found = _written(_verify(docs, more, least))
-    links = links.unionByName(found).distinct()
 
-    roots = connected(roots.toDF("a", "b").unionByName(found)).withColumnRenamed("node", "key")
+def near_duplicate_classes(docs: DataFrame, least: float = 0.8) -> DataFrame:
+    """The class of every row of ``docs`` (``doc_id``, ``text``) among near-duplicate texts.
+
+    Two texts are linked if the five-word shingles they share in order are at least ``least`` of all their
+    shingles; classes are the connected texts. Returns ``doc_id``, ``class_id`` (the least ``doc_id`` of the class, null
+    only if all are null), ``n_links`` (the verified links of the row's text), ``text_key`` (the text's MD5 hash) and ``stays``, true for
+    the rows of one text and the least id in each class. Equal texts are always one class,
+    also null and empty ones, which count as equal; texts of fewer than five words are one shingle.
+
+    Equal texts are one node from the start. In each group of equal sketches, all texts are compared with one or two
+    texts only. Groups that still hold several classes are made of related texts, many of them not alike; these are grouped
+    again by finer sketches, in which such texts rarely agree, and short ones are joined on their rarest shingles. So a
+    large group costs a bounded number of comparisons per text, and no group is cut.
+    """
+    docs = docs.select("doc_id", "text", text_key("text").alias("key"))
+    rows = _written(_sketched(docs, "doc_id long, key binary"))
+    nodes = rows.groupBy("key").agg(F.min("doc_id").alias("least_id"), F.first("n").alias("n"), F.first("sketches").alias("sketches"))
+    members, links, roots = _link_groups(docs, _written(_owned(_groups(nodes.where("n > 0")), None, None)), None, least)
+
+    mixed = members.groupBy("sketch").agg(F.min("own").alias("x"), F.max("own").alias("y")).where("x <> y").select("sketch")
+    apart = _written(members.join(mixed, "sketch", "left_semi").select("key", "own", "n").distinct())
+    short = apart.where(F.col("n") <= SHORT / least).select("key", "own")
+    more = _written(_share_rare_shingles(_texts(docs, short.select("key")).join(short, "key"), least))
+    links = _written(links.unionByName(_verify(docs, more, least)).distinct())
+    long = _texts(docs, apart.where(F.col("n") >= SHORT).select("key"))
+    fine = _groups(_sketched(long, "key binary", FINE_SKETCHES, FINE_PICKED))
+    _, links, roots = _link_groups(docs, _written(_owned(fine, links, connected(links))), links, least)
+
+    roots = roots.withColumnRenamed("node", "key")
     counts = links.select(F.explode(F.array("a", "b")).alias("key")).groupBy("key").agg(F.count("*").alias("n_links"))
     classes = (nodes.select("key", "least_id").join(roots, "key", "left").join(counts, "key", "left")
                .select("key", "least_id", F.coalesce("root", "key").alias("root"), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links")))
