@@ -175,3 +175,24 @@ def test_vectors_with_holes_take_no_part(spark):
     rows = [(1, [0.5, -0.001]), (2, None), (3, [None, 1.0]), (4, [float("nan"), 1.0]), (5, [float("inf"), 1.0]), (None, [1.0, 1.0])]
     got = topk.integer_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>")).collect()
     assert [(r["vec_id"], r["vector"]) for r in got] == [(1, [512, -2])]
+
+
+def test_related_texts_cost_few_comparisons(spark, monkeypatch):
+    rng = random.Random(9)
+    base, rows = words(rng, 90), []
+    for i in range(500):
+        text = list(base)
+        # Made-up edits close together, so some texts are alike and most are not.
+        at = rng.randrange(70)
+        for _ in range(3):
+            text[at + rng.randrange(20)] = words(rng, 1)[0]
+        rows.append((i, " ".join(text)))
+    compared = []
+    verify = near_duplicates._verify
+    monkeypatch.setattr(near_duplicates, "_verify", lambda docs, pairs, least: compared.append(pairs.count()) or verify(docs, pairs, least))
+    found = near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    got, want = {r["doc_id"]: r["class_id"] for r in found}, dict(brute_classes(rows))
+    linked = [i for i in want if want[i] != i]
+    assert len(linked) > 40 and sum(got[i] != i for i in linked) >= 0.9 * len(linked)
+    assert all(want[i] == want[got[i]] for i in got)
+    assert sum(compared) < 50 * len(rows)
