@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import math
 import os
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from minequake.operators import traces as tr
 from minequake.plans import exchange

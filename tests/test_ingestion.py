@@ -6,7 +6,6 @@ import math
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from minequake.operators import scoring
 from minequake.plans import events as plan

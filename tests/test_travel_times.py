@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import os
 from datetime import datetime, timedelta
 
 import pytest
-from pyspark.sql import functions as F
 
 from minequake.operators import travel_times as tt
+from minequake.plans import calibration
+from tests.oracle import assert_same
 
 GRID = "sensor string, phase string, x0 double, y0 double, z0 double, spacing double, nx int, ny int, nz int, times array<double>"
 
@@ -44,3 +46,11 @@ def test_corrections_by_hand(spark):
                                      "event_id string, sensor string, phase string, pick_time timestamp, travel_time double")
     got = {r["sensor"]: (r["n_arrivals"], round(r["correction"], 9), round(r["spread"], 9)) for r in tt.station_corrections(arrivals).collect()}
     assert got == {"a": (2, -0.05, 0.05), "b": (2, -0.05, 0.05), "c": (1, 0.2, 0.0)}
+
+
+def test_speeds_match_sql_over_several_models(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.1")
+    found = calibration.velocity_calibration(spark, root)
+    assert found.count() == 6
+    with open(os.path.join(os.path.dirname(calibration.__file__), "velocity_calibration.sql")) as sql:
+        assert_same(found, root, sql.read())
