@@ -23,8 +23,11 @@ from minequake.llm import text as T
 WINDOW, GRAM = 50, 16
 SHARD_BYTES, BUCKET_BYTES = 16 << 20, 1 << 19
 _BLOCK = 1 << 20
+_SORTED = 1 << 18
 _PLACE = np.uint64((1 << 24) - 1)
 _LAST_ID = np.iinfo(np.int64).max
+#: What a transform's strings carry; for them, ``end`` holds the size, which never exceeds two windows.
+_STRINGS = {"owner": np.int64, "content": np.uint64, "row": np.int32, "start": np.int32, "end": np.uint8}
 
 
 def fragments(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
@@ -64,58 +67,67 @@ def fragments(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
     return {k: np.concatenate(v) if v else np.zeros(0, kinds[k]) for k, v in out.items()}
 
 
-def transform(symbols: np.ndarray) -> np.ndarray:
-    """Burrows-Wheeler transform of several strings of at most 127 symbols, each ended by a 0.
+def transform(symbols: np.ndarray, bucket: np.ndarray | None = None) -> np.ndarray:
+    """Burrows-Wheeler transform of several strings, each ended by a 0.
 
-    Equal suffixes keep the order of their strings. A string's first symbol is preceded by 0.
+    Equal suffixes keep the order of their strings. A string's first symbol is preceded by 0. With ``bucket``, a
+    rising number below 65,536 for every symbol, each bucket's strings are transformed apart and follow one another.
     """
     n = len(symbols)
-    ranks = symbols.astype(np.uint64)
-    follow = ranks > 0
-
-    def after(values: np.ndarray, step: int) -> np.ndarray:
-        return np.where(follow, np.append(values[step:], np.zeros(min(step, n), values.dtype))[:n], 0)
-
-    for step in (1, 2, 4):  # eight symbols fit a key; nothing follows the 0 of a string
-        ranks = ranks << np.uint64(8 * step) | after(ranks, step)
-        follow = (ranks & np.uint64(255)) > 0
-    keys, open_ends, step = ranks, follow, 8
+    ends = np.flatnonzero(symbols == 0)
+    ends = np.repeat(ends, np.diff(ends, prepend=-1))
+    # Six symbols and the bucket fit a key; nothing follows the 0 of a string.
+    keys = np.lib.stride_tricks.sliding_window_view(np.append(symbols, np.zeros(7, np.uint8)), 8)
+    keys = np.ascontiguousarray(keys).view(">u8").ravel().astype(np.uint64) >> np.uint64(16)
+    unused = (8 * np.maximum(6 - (ends - np.arange(n)), 0)).astype(np.uint64)
+    keys = keys >> unused << unused
+    if bucket is not None:
+        keys |= bucket.astype(np.uint64) << np.uint64(48)
+    order = np.argsort(keys)
+    keys = keys[order]
+    tied = keys[1:] == keys[:-1]
+
+    # Only suffixes still tied are sorted on, by the rank of what follows them, or by their place once they have ended.
+    slots, members, rank, depth = np.arange(n), order, np.empty(n, np.int64), 6
     while True:
-        order = np.argsort(keys)
-        ranked = keys[order]
-        dense = np.empty(n, np.int64)
-        dense[order] = np.cumsum(np.append(False, ranked[1:] != ranked[:-1])) + 1
-        if step > 64:
+        new = np.append(True, ~tied)[:n]
+        rank[members] = slots[np.maximum.accumulate(np.where(new, np.arange(len(slots)), 0))]
+        some = np.append(tied, False) | np.append(False, tied)
+        if not some.any():
             break
-        follow = open_ends
-        keys = dense * (n + 2) + after(dense, step)
-        open_ends = after(open_ends, step).astype(bool)
-        step *= 2
-    order = np.argsort(dense * n + np.arange(n))
-    return np.where(order > 0, symbols[order - 1], 0).astype(np.uint8)
-
-
-def merged_repeats(shards: list[np.ndarray], owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        slots = slots[some]
+        members = order[slots]
+        following = np.where(ends[members] - members < depth, members, rank[np.minimum(members + depth, n - 1)])
+        following += rank[members] * n
+        by = np.argsort(following)
+        members, following = members[by], following[by]
+        order[slots] = members
+        tied = following[1:] == following[:-1]
+        depth *= 2
+    return np.append(np.uint8(0), symbols[:-1])[order]
+
+
+def merged_repeats(shards: list[np.ndarray], owners: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Windows that an earlier owner has too, from the transforms of ``shards``.
 
-    ``owners`` has a number for every string, shard after shard. Returns the string and the offset
-    of each window for which a string with a lower number has an equal window.
+    ``owners`` has a number for every string, shard after shard; strings not ``wanted`` are passed over. Returns the
+    string and the offset of each window for which a wanted string with a lower number has an equal window.
     """
     symbols = np.concatenate(shards)
     base, left, ends = 0, [], []
     for shard in shards:
         order = np.argsort(shard, kind="stable")
-        to = np.empty(len(shard), np.int32)
-        to[order] = np.arange(base, base + len(shard), dtype=np.int32)
+        to = np.empty(len(shard), np.int64)
+        to[order] = np.arange(base, base + len(shard))
         left.append(to)
-        ends.append(base + np.arange(np.count_nonzero(shard == 0), dtype=np.int32))
+        ends.append(base + np.arange(np.count_nonzero(shard == 0)))
         base += len(shard)
     left, ends = np.concatenate(left), np.concatenate(ends)
 
     # Walk every string backwards from its end to learn which suffix is where.
-    string, from_end = np.empty(base, np.int32), np.empty(base, np.int32)
-    at, who, far = ends, np.arange(len(ends), dtype=np.int32), 0
-    length = np.zeros(len(ends), np.int32)
+    string, from_end = np.full(base, -1), np.empty(base, np.int64)
+    at, who, far = ends[wanted], np.flatnonzero(wanted), 0
+    length = np.zeros(len(ends), np.int64)
     while len(at):
         string[at], from_end[at] = who, far
         length[who] = far
@@ -127,15 +139,16 @@ def merged_repeats(shards: list[np.ndarray], owners: np.ndarray) -> tuple[np.nda
     two = symbols[left].astype(np.uint16) << 8 | symbols
     two[(symbols == 0) | (two < 256)] = 0
     before = left[left]
-    order, interval = np.arange(base, dtype=np.int32), np.zeros(base, np.int32)
+    order = np.flatnonzero((string >= 0) & (length[string] - from_end >= WINDOW))
+    interval = np.zeros(len(order), np.int64)
     for _ in range(WINDOW // 2):
         pair = two[order]
-        dealt = np.argsort(pair, kind="stable")[np.count_nonzero(pair == 0):]
+        dealt = np.argsort(pair, kind="stable")
         pair, interval = pair[dealt], interval[dealt]
         new = np.ones(len(dealt) + 1, bool)
         new[1:-1] = (pair[1:] != pair[:-1]) | (interval[1:] != interval[:-1])
-        together = ~(new[:-1] & new[1:])
-        interval = np.cumsum(new[:-1], dtype=np.int32)[together]
+        together = np.flatnonzero(~(new[:-1] & new[1:]))
+        interval = np.cumsum(new[:-1])[together]
         order = before[order[dealt[together]]]
     if not len(order):
         return order, order
@@ -248,8 +261,8 @@ def _transforms(documents: pa.Table, replies: pa.Table, buckets: int) -> pa.Tabl
 
     out = {"bucket": [int(shard.ids[0]) % buckets], "shard": [documents.column("shard")[0].as_py()],
            "symbols": [np.zeros(0, np.uint8)], "owner": [np.zeros(0, np.int64)],
-           "row": [done[0]], "start": [done[1]], "end": [done[2]]}
-    name, row, start, size = name[~later], row[~later], start[~later], size[~later]
+           "content": [np.zeros(0, np.uint64)], "row": [done[0]], "start": [done[1]], "end": [done[2]]}
+    name, content, row, start, size = name[~later], content[~later], row[~later], start[~later], size[~later]
     # Copy the fragments' bytes slice by slice, each followed by a 0; UTF-8 never uses the highest byte value.
     place = np.cumsum(size + 1) - size - 1
     symbols = np.zeros(int((size + 1).sum()), np.uint8)
@@ -261,40 +274,62 @@ def _transforms(documents: pa.Table, replies: pa.Table, buckets: int) -> pa.Tabl
         symbols[np.repeat(place[some], size[some]) + within] = data[np.repeat(offsets[row[some] - at] + start[some], size[some]) + within] + 1
     bucket = (name % np.uint64(buckets)).astype(np.int64)
     order = np.argsort(bucket, kind="stable")
-    for some in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1) if len(order) else []:
+    firsts = np.flatnonzero(np.diff(bucket[order], prepend=-1))
+    stops = np.append(firsts[1:], len(order))
+    ends = np.append(0, np.cumsum(size[order] + 1))
+    at = 0
+    while at < len(firsts):  # as many buckets at once as fit some symbols
+        to = max(at + 1, int(np.searchsorted(ends[stops], ends[firsts[at]] + _SORTED, "right")))
+        some = order[firsts[at]:stops[to - 1]]
         lengths = size[some] + 1
         within = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-        out["bucket"].append(int(bucket[some[0]]))
-        out["shard"].append(out["shard"][0])
-        out["symbols"].append(transform(symbols[np.repeat(place[some], lengths) + within]))
-        out["owner"].append(shard.ids[row[some]])
-        out["row"].append(row[some])
-        out["start"].append(start[some])
-        out["end"].append(np.zeros(0, np.int64))
+        parts = np.diff(ends[np.append(firsts[at:to], stops[to - 1])])
+        turned = transform(symbols[np.repeat(place[some], lengths) + within],
+                           np.repeat(np.arange(to - at), parts))
+        out["symbols"] += np.split(turned, np.cumsum(parts)[:-1])
+        for i, j in zip(firsts[at:to], stops[at:to]):
+            own = order[i:j]
+            out["bucket"].append(int(bucket[own[0]]))
+            out["shard"].append(out["shard"][0])
+            out["owner"].append(shard.ids[row[own]])
+            out["content"].append(content[own])
+            out["row"].append(row[own].astype(np.int32))
+            out["start"].append(start[own].astype(np.int32))
+            out["end"].append(size[own].astype(np.uint8))
+        at = to
     return pa.Table.from_batches([_batch(**out)])
 
 
 def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Merge a bucket's transforms and return the repeated stretches by shard."""
-    shards, transforms, owners, rows, starts = [], [], [], [], []
+    """Merge a bucket's transforms and return the repeated stretches by shard.
+
+    A fragment that an earlier document has with equal content is a repeat as a whole, and takes no part in the merge.
+    """
+    transforms, columns = [], []
     for batch in batches:
         for r in batch.to_pylist():
-            arrays = {k: np.frombuffer(r[k], np.int64) for k in ("owner", "row", "start", "end")}
             if r["symbols"]:
                 transforms.append(np.frombuffer(r["symbols"], np.uint8))
-                owners.append(arrays["owner"])
-                shards.append(np.full(len(arrays["row"]), r["shard"]))
-                rows.append(arrays["row"])
-                starts.append(arrays["start"])
-            elif len(arrays["row"]):
-                yield _batch(shard=[r["shard"]], row=[arrays["row"]], start=[arrays["start"]], end=[arrays["end"]])
+                own = [np.frombuffer(r[k], kind) for k, kind in _STRINGS.items()]
+                columns.append([np.full(len(own[0]), r["shard"]), *own])
+            elif r["row"]:
+                yield _batch(**{k: [np.frombuffer(r[k], np.int64)] if k != "shard" else [r[k]]
+                                for k in ("shard", "row", "start", "end")})
     if not transforms:
         return
-    string, offset = merged_repeats(transforms, np.concatenate(owners))
-    shard, row, start = (np.concatenate(x)[string] for x in (shards, rows, starts))
-    for one in np.unique(shard):
-        of = shard == one
-        row_, start_, end_ = _runs(row[of], start[of] + offset[of], start[of] + offset[of] + WINDOW)
+    shard, owner, content, row, start, size = (np.concatenate(c) for c in zip(*columns))
+    row, start, size = row.astype(np.int64), start.astype(np.int64), size.astype(np.int64)
+    order = np.lexsort((owner, content))
+    new = np.append(True, content[order][1:] != content[order][:-1])
+    whole = np.zeros(len(owner), bool)
+    whole[order] = owner[order] > owner[order][np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
+    string, offset = merged_repeats(transforms, owner, ~whole)
+    string, offset = np.append(string, np.flatnonzero(whole)), np.append(offset, np.zeros(whole.sum(), np.int64))
+    length = np.where(whole, size, WINDOW)[string]
+    for one in np.unique(shard[string]):
+        of = shard[string] == one
+        first = start[string[of]] + offset[of]
+        row_, start_, end_ = _runs(row[string[of]], first, first + length[of])
         yield _batch(shard=[int(one)], row=[row_], start=[start_], end=[end_])
 
 
@@ -347,7 +382,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     shared = (by_shard.applyInArrow(names, "bucket long, shard long, names binary")
               .groupBy("bucket").applyInArrow(_shared_names, "shard long, names binary"))
     repeats = (by_shard.cogroup(shared.groupBy("shard"))
-               .applyInArrow(transforms, "bucket long, shard long, symbols binary, owner binary, row binary, start binary, end binary")
+               .applyInArrow(transforms, "bucket long, shard long, symbols binary, owner binary, content binary, row binary, start binary, end binary")
                .groupBy("bucket").applyInArrow(_merge, "shard long, row binary, start binary, end binary"))
     return by_shard.cogroup(repeats.groupBy("shard")).applyInArrow(
         _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")

@@ -59,6 +59,17 @@ def test_transform_is_the_sorted_order_of_suffixes():
     assert repeats.transform(symbols).tolist() == [before for *_, before in suffixes]
 
 
+def test_buckets_are_transformed_apart():
+    rng = random.Random(5)
+    parts = []
+    for _ in range(6):
+        strings = [bytes(rng.choice(b"ab") for _ in range(rng.randint(0, 90))) + b"\0" for _ in range(rng.randint(1, 9))]
+        parts.append(np.frombuffer(b"".join(strings * 2), np.uint8))
+    bucket = np.repeat(np.arange(len(parts)), [len(p) for p in parts])
+    together = repeats.transform(np.concatenate(parts), bucket)
+    assert together.tolist() == np.concatenate([repeats.transform(p) for p in parts]).tolist()
+
+
 def brute_classes(rows, least=0.8):
     texts = sorted({t or "" for _, t in rows})
     grams = [near_duplicates._labelled(pa.array([t]))[0] for t in texts]
