@@ -18,6 +18,7 @@ from minequake.llm import text as T
 
 GRAM = 5
 UNDETERMINED = "und"
+MOST_LANGUAGES = 2000
 
 
 @dataclass
@@ -44,10 +45,18 @@ def _slots(grams: np.ndarray, size: int) -> list[np.ndarray]:
 
 
 def _sample(rows: DataFrame, per_language: int) -> DataFrame:
-    """About ``per_language`` rows of each language, picked by a hash of the text; all of a smaller language."""
-    counts = rows.groupBy("lang").count()
-    part = (F.xxhash64("text").bitwiseAND(F.lit((1 << 30) - 1)) / float(1 << 30))
-    return (rows.join(counts, "lang").where(part * F.col("count") < per_language).select("text", "lang"))
+    """About ``per_language`` rows of each language, picked by a hash of id and text; all of a smaller language.
+
+    Only the row counts of the languages, of which there are at most ``MOST_LANGUAGES``, meet the texts.
+    """
+    counts = rows.where("text is not null and lang is not null").groupBy("lang").count().limit(MOST_LANGUAGES + 1).collect()
+    if len(counts) > MOST_LANGUAGES:
+        raise ValueError(f"lang has more than {MOST_LANGUAGES} values, so it does not name languages")
+    share = F.broadcast(rows.sparkSession.createDataFrame(
+        [(row["lang"], per_language / row["count"]) for row in counts], "lang string, share double"))
+    identity = [c for c in ("doc_id", "text") if c in rows.columns]
+    draw = F.xxhash64(*identity).bitwiseAND(F.lit((1 << 30) - 1)) / float(1 << 30)
+    return rows.where("text is not null").join(share, "lang").where(draw < F.col("share")).select("text", "lang")
 
 
 def learn_languages(rows: DataFrame, per_language: int = 2000, size: int = 1 << 20,
@@ -56,9 +65,9 @@ def learn_languages(rows: DataFrame, per_language: int = 2000, size: int = 1 <<
 
     A language knows the n-grams that occur in at least ``least_share`` of its sampled rows
     (and in two rows, if it has more than one). ``per_language`` bounds the sample, so the
-    collected n-grams are bounded too. At most 64 languages fit a bitmask.
+    collected n-grams are bounded too. If ``rows`` has a ``doc_id``, copies of one text are drawn apart. A slot has one
+    64-bit mask for every 64 languages.
     """
-    rows = rows.select("text", "lang").where("text is not null and lang is not null")
     sample = _sample(rows, per_language)
 
     def grams_of(batches):
@@ -77,28 +86,28 @@ def learn_languages(rows: DataFrame, per_language: int = 2000, size: int = 1 <<
              .groupBy("gram").agg(F.collect_set("lang").alias("langs"))
              .groupBy("langs").agg(F.collect_list("gram").alias("grams")).collect())
     languages = sorted({lang for row in known for lang in row["langs"]})
-    if len(languages) > 64:
-        raise ValueError(f"{len(languages)} languages do not fit a 64-bit mask")
-    masks = np.zeros(size, np.uint64)
+    bit = {lang: i for i, lang in enumerate(languages)}
+    masks = np.zeros((-(-len(languages) // 64), size), np.uint64)
     for row in known:
-        bits = np.uint64(sum(1 << languages.index(lang) for lang in row["langs"]))
+        bits = sum(1 << bit[lang] for lang in row["langs"])
         for slot in _slots(np.array(row["grams"], np.int64).astype(np.uint64), size):
-            np.bitwise_or.at(masks, slot.astype(np.int64), bits)
-    filled = np.array([np.mean((masks >> np.uint64(i)) & np.uint64(1)) for i in range(len(languages))])
+            for i, mask in enumerate(masks):
+                np.bitwise_or.at(mask, slot.astype(np.int64), np.uint64(bits >> 64 * i & (1 << 64) - 1))
+    filled = np.array([np.mean((masks[i // 64] >> np.uint64(i % 64)) & np.uint64(1)) for i in range(len(languages))])
     return LanguageModel(languages, masks, filled ** 3)
 
 
 def _shares(model: LanguageModel, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Corrected share of n-grams that each language knows, one row per text."""
     grams = _grams(data)
-    found = np.full(len(grams), np.uint64(0xFFFFFFFFFFFFFFFF))
-    for slot in _slots(grams, len(model.masks)):
-        found &= model.masks[slot.astype(np.int64)]
+    slots = [slot.astype(np.int64) for slot in _slots(grams, model.masks.shape[1])]
     start = np.minimum(offsets[:-1], len(grams))
     stop = np.minimum(np.maximum(offsets[1:] - GRAM + 1, start), len(grams))
     out = np.zeros((len(offsets) - 1, len(model.languages)))
     for i, chance in enumerate(model.chance):
-        hits = np.concatenate([[0], np.cumsum((found >> np.uint64(i)) & np.uint64(1), dtype=np.int64)])
+        if i % 64 == 0:
+            found = np.bitwise_and.reduce([model.masks[i // 64][slot] for slot in slots])
+        hits = np.concatenate([[0], np.cumsum((found >> np.uint64(i % 64)) & np.uint64(1), dtype=np.int64)])
         share = (hits[stop] - hits[start]) / np.maximum(stop - start, 1)
         out[:, i] = np.clip((share - chance) / max(1 - chance, 1e-9), 0, 1)
     return out

@@ -32,6 +32,20 @@ def test_texts_without_letters_have_no_language(spark):
     assert {r["lang_pred"] for r in language.identify_language(docs, nothing).collect()} == {"und"}
 
 
+def test_language_sample_keeps_its_size_when_one_text_repeats(spark):
+    docs = spark.range(30_000).selectExpr("id doc_id", "if(id % 10 > 0, 'the same text again', concat('text ', id)) text", "'en' lang")
+    drawn = language._sample(docs, 2000)
+    assert 1700 < drawn.count() < 2300
+    assert 100 < drawn.where("text <> 'the same text again'").count() < 300
+
+
+def test_more_languages_than_one_mask_holds(spark):
+    rows = [(chr(0x4E00 + 40 * i) * 9 + chr(0x4E01 + 40 * i) * 9, f"l{i:03}") for i in range(130)]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    found = language.identify_language(docs, language.learn_languages(docs))
+    assert found.where("lang <> lang_pred").count() == 0
+
+
 def test_quality_of_held_out_labels(spark, data_dir):
     root = f"{data_dir}/sf0.1"
     docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
