@@ -89,6 +89,27 @@ def magnitude_histogram(catalog: DataFrame, bin: str = "d", tz: str = SITE_TZ) -
     return out.withColumn("total", total)
 
 
+def magnitude_frequency(catalog: DataFrame, tz: str) -> DataFrame:
+    """Magnitude-frequency relation of accepted seismic events per month of local time.
+
+    The completeness magnitude is the lower edge of the fullest bin of 0.1 (the lowest of equals). The b-value is the
+    maximum-likelihood estimate from the events at or above it, null if none lies above that edge.
+    """
+    cents = (F.round("magnitude", 2).cast("decimal(12,2)") * 100).cast("long")
+    e = catalog.where((F.col("status") == "accepted") & (F.col("event_type") == "seismic event") & F.col("magnitude").isNotNull())
+    bins = (e.select(F.trunc(to_local(F.col("time_utc"), tz), "month").alias("month"), cents.alias("_m"))
+            .groupBy("month", F.floor(F.col("_m") / 10).alias("_k")).agg(F.count("*").alias("_n"), F.sum("_m").alias("_s")))
+    fullest = bins.groupBy("month").agg(F.max_by("_k", F.struct("_n", -F.col("_k"))).alias("_c"), F.sum("_n").alias("n_events"))
+    above = (bins.join(fullest, "month").where("_k >= _c").groupBy("month", "n_events", "_c")
+             .agg(F.sum("_n").alias("n_complete"), F.sum("_s").alias("_s")))
+    excess = (F.col("_s") - F.col("n_complete") * F.col("_c") * 10) / (F.col("n_complete") * 100)
+    b = F.when(excess > 0, F.lit(math.log10(math.e)) / excess)
+    lowest = F.col("_c") / 10
+    return above.select("month", "n_events", lowest.alias("completeness"), "n_complete",
+                        (F.col("_s") / F.col("n_complete") / 100).alias("mean_magnitude"), b.alias("b_value"),
+                        (F.log10("n_complete") + b * lowest).alias("a_value"))
+
+
 def flag_for_reprocessing(catalog: DataFrame, start, end, event_type=None,
                           status=None) -> DataFrame:
     """Every catalog row with ``requeue`` set where time, type and status match."""

@@ -1,119 +1,70 @@
-"""Live recording segments: a per-sensor cursor over the chunk stream.
+"""Recording segments of a chunk feed, each a little longer than the window it belongs to.
 
-Each sensor's new chunks are appended, in time order, to a buffer of
-contiguous samples; samples at or before the last buffered one (re-sent or
-overlapping chunks) are skipped and a gap of more than ``max_gap_periods``
-sample periods starts a new buffer. Once the buffer spans ``min_seconds`` it is
-emitted as one segment, and its last ``overlap_s`` seconds stay to begin the
-next, so consecutive segments overlap. What a gap leaves in the buffer is
-emitted as a shorter segment, as is a chunk older than the buffer. At the end of each batch the unfinished buffer is
-emitted too; a later, longer segment with the same start replaces it. State is one buffer per sensor, at most ``min_seconds`` of
-samples plus a chunk. Lost samples (NaN in the chunks) arrive as null elements
-in the segments, as Arrow carries them out of the stateful step.
+Windows have a fixed length from the epoch, so a chunk can be cut by itself and its pieces put in a table in any
+order. A window's pieces are then joined in time order: samples seen before are skipped, and a gap or another
+sample rate starts a new segment. Every sample is in a segment, and consecutive windows share their overlap.
 """
 
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from minequake.operators.recordings import cut_by_window
+
+AXES = ("x", "y", "z")
 SEGMENT_SCHEMA = ("sensor string, start_time timestamp, end_time timestamp, sample_rate double, n_samples int, "
                   "x array<double>, y array<double>, z array<double>")
-STATE_SCHEMA = "start_us long, rate double, x array<double>, y array<double>, z array<double>, sent int"
-
-
-class SegmentBuffer:
-    def __init__(self, state, min_seconds: float, overlap_s: float, max_gap_periods: float):
-        self.min_s, self.overlap_s, self.gap = min_seconds, overlap_s, max_gap_periods
-        self.sent = 0  # samples at the start of the buffer that an emitted segment already has
-        if state is None:
-            self.start_us, self.rate, self.chans = None, None, None
-        else:
-            self.start_us, self.rate = int(state[0]), float(state[1])
-            self.chans = [None if c is None else np.asarray(c, dtype=float) for c in state[2:5]]
-            self.sent = int(state[5])
-
-    def _n(self) -> int:
-        return 0 if self.chans is None else len(self.chans[0])
-
-    def _end_us(self) -> int:
-        return self.start_us + int(round((self._n() - 1) * 1e6 / self.rate))
-
-    def state(self):
-        if self.chans is None or self._n() == 0:
-            return None
-        return (self.start_us, self.rate, *[None if c is None else c.tolist() for c in self.chans], self.sent)
-
-    def _emit(self, out: list, sensor: str, n: int) -> None:
-        out.append((sensor, self.start_us, self.start_us + int(round((n - 1) * 1e6 / self.rate)), self.rate, n,
-                    *[None if c is None else c[:n] for c in self.chans]))
-
-    def rest(self, out: list, sensor: str) -> None:
-        """Emit what no segment has yet."""
-        if self._n() > self.sent:
-            self._emit(out, sensor, self._n())
-
-    def add(self, start_us: int, rate: float, chans: list, out: list, sensor: str) -> None:
-        chans = [None if c is None else np.asarray(c, dtype=float) for c in chans]
-        n = len(chans[0])
-        if self._n() and start_us + (n - 1) * 1e6 / rate < self.start_us:
-            late = SegmentBuffer((start_us, rate, *chans, 0), self.min_s, self.overlap_s, self.gap)
-            late.rest(out, sensor)
-            return
-        if self.chans is not None and self._n() and rate == self.rate:
-            last = self._end_us()
-            if start_us <= last:
-                skip = int(np.floor((last - start_us) * rate / 1e6)) + 1
-                if skip >= n:
-                    return
-                chans = [None if c is None else c[skip:] for c in chans]
-                start_us += int(round(skip * 1e6 / rate))
-                n -= skip
-            if (start_us - last) * rate / 1e6 > self.gap:
-                self.rest(out, sensor)
-                self.chans = None
-        elif self.chans is not None and rate != self.rate:
-            self.rest(out, sensor)
-            self.chans = None
-        if self.chans is None or self._n() == 0:
-            self.start_us, self.rate, self.chans, self.sent = start_us, rate, chans, 0
-        else:
-            self.chans = [None if (a is None or b is None) else np.concatenate([a, b])
-                          for a, b in zip(self.chans, chans)]
-        need = int(round(self.min_s * self.rate))
-        keep = max(1, int(round(self.overlap_s * self.rate)))
-        while self._n() >= need:
-            self._emit(out, sensor, need)
-            self.sent = keep
-            cut = need - keep
-            self.chans = [None if c is None else c[cut:] for c in self.chans]
-            self.start_us += int(round(cut * 1e6 / self.rate))
-
-
-def segment_sensor(key, pdfs, state, min_seconds: float, overlap_s: float, max_gap_periods: float):
-    """``applyInPandasWithState`` body: extend the sensor's buffer and emit segments."""
-    chunks = pd.concat(list(pdfs), ignore_index=True).sort_values(["time", "end_time"], kind="mergesort")
-    buf = SegmentBuffer(state.get if state.exists else None, min_seconds, overlap_s, max_gap_periods)
-    out: list = []
-    for row in chunks.itertuples(index=False):
-        buf.add(pd.Timestamp(row.time).value // 1000, float(row.sample_rate), [row.x, row.y, row.z], out, key[0])
-    buf.rest(out, key[0])
-    st = buf.state()
-    if st is None:
-        if state.exists:
-            state.remove()
-    else:
-        state.update(st)
-    yield pd.DataFrame({"sensor": [o[0] for o in out], "start_time": pd.to_datetime([o[1] for o in out], unit="us"),
-                        "end_time": pd.to_datetime([o[2] for o in out], unit="us"),
-                        "sample_rate": [o[3] for o in out], "n_samples": [o[4] for o in out],
-                        "x": [o[5] for o in out], "y": [o[6] for o in out], "z": [o[7] for o in out]})
 
 
-def stream_segments(recordings, min_seconds: float = 2.0, overlap_s: float = 0.02, max_gap_periods: float = 1.5):
-    """Segments of at least ``min_seconds`` per sensor from a (streaming) chunk feed."""
-    from pyspark.sql.streaming.state import GroupStateTimeout
-    r = recordings.select("sensor", "time", "end_time", "sample_rate", "x", "y", "z")
-    return r.groupBy("sensor").applyInPandasWithState(
-        lambda k, it, st: segment_sensor(k, it, st, min_seconds, overlap_s, max_gap_periods),
-        SEGMENT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+def join_pieces(pieces: list[tuple], max_gap_periods: float) -> list[tuple]:
+    """Segments ``(start_us, rate, channels)`` of one window from its pieces of the same form, in time order.
+
+    A channel that one of its pieces lacks is None.
+    """
+    segments: list[tuple] = []
+    for start, rate, channels in sorted(pieces, key=lambda p: (p[0], -max(len(c) for c in p[2] if c is not None), p[1])):
+        n = max(len(c) for c in channels if c is not None)
+        if segments and segments[-1][1] == rate:
+            first, _, parts, have = segments[-1]
+            ahead = (start - first) * rate / 1e6 - have  # sample periods between the end and this piece
+            skip = max(0, int(np.floor(0.25 - ahead)))
+            if skip >= n:
+                continue
+            if ahead <= max_gap_periods - 1:
+                parts.append([None if c is None else c[skip:] for c in channels])
+                segments[-1] = (first, rate, parts, have + n - skip)
+                continue
+        segments.append((start, rate, [channels], n))
+    return [(start, rate, [None if any(c is None for c in axis) else np.concatenate(axis) for axis in zip(*parts)])
+            for start, rate, parts, _ in segments]
+
+
+def recording_pieces(recordings: DataFrame, length_s: float, overlap_s: float) -> DataFrame:
+    """Each chunk of a (streaming or batch) feed cut at the windows' bounds."""
+    return cut_by_window(recordings.select("sensor", "time", "sample_rate", *AXES), list(AXES), length_s, after_s=overlap_s)
+
+
+def joined_segments(pieces: DataFrame, length_s: float, max_gap_periods: float = 1.5, group_s: float = 60.0) -> DataFrame:
+    """Segments from pieces in any order, some perhaps repeated. A task holds ``group_s`` of one sensor at a time."""
+    types = [pa.string(), *[pa.timestamp("us", "UTC")] * 2, pa.float64(), pa.int32(), *[pa.list_(pa.float64())] * 3]
+    names = [part.split()[0] for part in SEGMENT_SCHEMA.split(", ")]
+
+    def join(key, table: pa.Table) -> pa.Table:
+        windows: dict[int, list] = {}
+        starts = table.column("time").cast(pa.int64()).to_pylist()
+        for i, (window, start, rate) in enumerate(zip(table.column("window").to_pylist(), starts, table.column("sample_rate").to_pylist())):
+            cells = [table.column(c)[i].values for c in AXES]
+            windows.setdefault(window, []).append((start, rate, [None if c is None else c.to_numpy(zero_copy_only=False) for c in cells]))
+        rows = []
+        for _, pieces in sorted(windows.items()):
+            for start, rate, channels in join_pieces(pieces, max_gap_periods):
+                n = max((len(c) for c in channels if c is not None), default=0)
+                rows.append((key[0].as_py(), start, start + round((n - 1) * 1e6 / rate), rate, n, *channels))
+        columns = list(zip(*rows)) or [()] * len(names)
+        return pa.table([pa.array(list(c), t) for c, t in zip(columns, types)], names)
+
+    group = F.floor(F.col("window") / max(1, int(group_s / length_s))).alias("_group")
+    return pieces.groupBy("sensor", group).applyInArrow(lambda key, table: join(key, table), SEGMENT_SCHEMA)

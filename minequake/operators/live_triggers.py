@@ -1,6 +1,6 @@
 """Continuous trigger detection over the recording feed.
 
-Per sensor, the chunks of a micro-batch are taken in time order; re-sent and
+Per sensor, the chunks of a stretch of time are taken in time order; re-sent and
 overlapping samples (at or before the last sample already seen) are skipped.
 Each chunk becomes a composite trace (root sum of squares of its channels,
 signed like the channel of greatest variance), is high-passed at the sensor's
@@ -11,9 +11,7 @@ above ``off``; its amplitude is the largest filtered absolute value while open.
 
 A gap longer than ``max_gap_s`` starts the sensor afresh: the filter memory and
 averages are cleared, the start of the new run is tapered (Hann ramp of at most
-``taper_s``) and the first ``lta`` seconds give no triggers. The state per
-sensor is a few numbers, so the stream's state stays small however long it
-runs.
+``taper_s``) and the first ``lta`` seconds give no triggers.
 """
 
 from __future__ import annotations
@@ -25,8 +23,6 @@ from minequake.operators.response import butter_sos
 
 TRIGGER_SCHEMA = ("sensor string, on_time timestamp, off_time timestamp, amplitude double, max_ratio double, "
                   "sample_rate double")
-STATE_SCHEMA = ("last_us long, rate double, corner double, n_seen long, sta double, lta double, "
-                "zi array<double>, open_us long, close_us long, peak double, ratio_peak double")
 
 
 def composite(x, y, z) -> np.ndarray:
@@ -131,23 +127,17 @@ class SensorDetector:
         return np.asarray(y)
 
 
-def detect_sensor(key, pdfs, state, sta: float, lta: float, on: float, off: float, max_gap_s: float,
-                  taper_s: float):
-    """``applyInPandasWithState`` body: feed a sensor's new chunks in time order."""
-    sensor = key[0]
-    chunks = pd.concat(list(pdfs), ignore_index=True).sort_values(["time", "end_time"], kind="mergesort")
-    corner = float(chunks["corner"].iloc[0])
-    det = SensorDetector(state.get if state.exists else None, corner, sta, lta, on, off, max_gap_s, taper_s)
-    out: list = []
-    for row in chunks.itertuples(index=False):
-        det.feed(pd.Timestamp(row.time).value // 1000, float(row.sample_rate), composite(row.x, row.y, row.z),
-                 out, sensor)
-    state.update(det.state())
-    yield pd.DataFrame({"sensor": [o[0] for o in out],
-                        "on_time": pd.to_datetime([o[1] for o in out], unit="us"),
-                        "off_time": pd.to_datetime([o[2] for o in out], unit="us"),
-                        "amplitude": [o[3] for o in out], "max_ratio": [o[4] for o in out],
-                        "sample_rate": [o[5] for o in out]})
+def composite_chunks(recordings):
+    """Each chunk of a (streaming or batch) recording feed as one composite trace, ``samples``."""
+    def convert(frames):
+        for chunks in frames:
+            some = chunks[["x", "y", "z"]].notna().any(axis=1)
+            chunks = chunks[some]
+            traces = [composite(*xyz).tolist() for xyz in zip(chunks["x"], chunks["y"], chunks["z"])]
+            yield chunks[["sensor", "time", "sample_rate"]].assign(samples=traces)
+
+    return recordings.select("sensor", "time", "sample_rate", "x", "y", "z").mapInPandas(
+        convert, "sensor string, time timestamp, sample_rate double, samples array<double>")
 
 
 def sensor_corners(sensors, default_hz: float = 15.0):
@@ -157,16 +147,30 @@ def sensor_corners(sensors, default_hz: float = 15.0):
     return sensors.select("sensor", F.coalesce(F.col("resonance_hz"), F.lit(float(default_hz))).alias("corner"))
 
 
-def detect_triggers(recordings, sensors, sta: float = 0.01, lta: float = 0.1, on: float = 5.0, off: float = 3.0,
-                    max_gap_s: float = 1.0, taper_s: float = 0.01):
-    """Trigger rows from a (streaming or batch) recording feed; see the module
-    docstring. Sensors missing from the inventory use the default corner."""
+def detect_triggers(composites, sensors, sta: float = 0.01, lta: float = 0.1, on: float = 5.0, off: float = 3.0,
+                    max_gap_s: float = 1.0, taper_s: float = 0.01, stretch_s: float = 120.0, margin_s: float = 5.0):
+    """Triggers of composite chunks that came in any order, some perhaps more than once.
+
+    Each sensor is worked on in stretches of ``stretch_s``, so a long history is spread over tasks. A stretch starts
+    ``margin_s`` early, by which time filter and averages have forgotten where they began, and ends as much later
+    to close its last triggers. Sensors missing from the inventory use the default corner.
+    """
     from pyspark.sql import functions as F
-    from pyspark.sql.streaming.state import GroupStateTimeout
     from minequake.operators.grid import checked_broadcast
-    c = recordings.join(checked_broadcast(sensor_corners(sensors)), "sensor", "left") \
-        .withColumn("corner", F.coalesce("corner", F.lit(15.0))) \
-        .select("sensor", "time", "end_time", "sample_rate", "corner", "x", "y", "z")
-    return c.groupBy("sensor").applyInPandasWithState(
-        lambda k, it, st: detect_sensor(k, it, st, sta, lta, on, off, max_gap_s, taper_s),
-        TRIGGER_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    from minequake.operators.recordings import cut_by_window
+
+    def detect(key, chunks):
+        chunks = chunks.assign(n=chunks["samples"].str.len()).sort_values(["time", "n"], ascending=[True, False], kind="mergesort")
+        detector = SensorDetector(None, float(chunks["corner"].iloc[0]), sta, lta, on, off, max_gap_s, taper_s)
+        out: list = []
+        for row in chunks.itertuples(index=False):
+            detector.feed(pd.Timestamp(row.time).value // 1000, float(row.sample_rate), np.asarray(row.samples, float), out, key[0])
+        detector._flush(out, key[0])
+        out = [o for o in out if o[1] // round(stretch_s * 1e6) == key[1]]
+        times = {c: pd.to_datetime([o[i] for o in out], unit="us") for i, c in ((1, "on_time"), (2, "off_time"))}
+        return pd.DataFrame({"sensor": [o[0] for o in out], **times, "amplitude": [o[3] for o in out],
+                             "max_ratio": [o[4] for o in out], "sample_rate": [o[5] for o in out]})
+
+    pieces = cut_by_window(composites, ["samples"], stretch_s, margin_s, margin_s)
+    pieces = pieces.join(checked_broadcast(sensor_corners(sensors)), "sensor", "left").withColumn("corner", F.coalesce("corner", F.lit(15.0)))
+    return pieces.groupBy("sensor", "window").applyInPandas(detect, TRIGGER_SCHEMA)

@@ -40,6 +40,11 @@ def magnitude_histogram(spark: SparkSession, root: str, bin: str = "d",
     return cat.magnitude_histogram(_catalog(spark, root), bin=bin, tz=tz)
 
 
+def magnitude_frequency(spark: SparkSession, root: str, tz: str = SITE_TZ) -> DataFrame:
+    """Completeness magnitude, b-value and a-value of accepted seismic events per local month."""
+    return cat.magnitude_frequency(_catalog(spark, root), tz)
+
+
 def scan_catalog(spark: SparkSession, root: str, start=None, end=None,
                  event_type="seismic event", statuses=("accepted", "rejected"),
                  mode=None) -> DataFrame:

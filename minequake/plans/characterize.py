@@ -175,6 +175,25 @@ def context_from_arrivals(spark: SparkSession, root: str, pad_s: float = 10.0, t
                     F.col("_c.start_time").alias("start_time"), F.col("_c.samples").alias("samples"))
 
 
+def event_results(measures: DataFrame, origins: DataFrame, sensors: DataFrame, vp: float, vs: float) -> DataFrame:
+    """Moment, magnitude, corner frequency, phase energies and mechanism per event of ``origins``; null where not measured."""
+    pos = sensors.select("sensor", F.col("x").alias("sx"), F.col("y").alias("sy"), F.col("z").alias("sz"))
+    mw = ch.moment_magnitude(measures, "frequency", vp, vs).select("event_id", "seismic_moment", "moment_magnitude")
+    en = ch.radiated_energy(measures, vp, vs).select("event_id", "energy_p", "energy_s")
+    fc = measures.where(F.col("n_channels") == 3).groupBy("event_id").agg(F.median("corner_frequency").alias("corner_frequency"))
+    pol = measures.where(F.col("phase") == "P").select("event_id", "sensor", "polarity") \
+        .join(origins, "event_id").join(gr.checked_broadcast(pos), "sensor")
+    length = distance3d(F.col("ox"), F.col("oy"), F.col("oz"), F.col("sx"), F.col("sy"), F.col("sz"))
+    pol = pol.select("event_id", "polarity",
+                     F.degrees(F.when(length > 0, azimuth(F.col("sx") - F.col("ox"), F.col("sy") - F.col("oy"))))
+                     .alias("azimuth"), F.degrees(takeoff(F.col("sz") - F.col("oz"), length)).alias("takeoff_angle"))
+    mech = ch.focal_mechanism(pol).select("event_id", "strike", "dip", "rake")
+    out = origins.select("event_id")
+    for part in (mw, en, fc, mech):
+        out = out.join(part, "event_id", "left")
+    return out
+
+
 def characterize_events(spark: SparkSession, root: str, out: str | None = None, vp: float = gr.VP,
                         vs: float = gr.VS, min_snr_db: float = 3.0, grid: gr.Grid = gr.Grid(),
                         processed_at=None) -> DataFrame:
@@ -207,22 +226,10 @@ def characterize_events(spark: SparkSession, root: str, out: str | None = None,
     arrivals = picks.select("event_id", "sensor", F.concat_ws(":", "event_id", "sensor", "phase").alias("arrival_id"),
                             "phase", "pick_time")
     m = ch.measure_arrivals(_traces(spark, root), arrivals, origins.drop("origin_time"), sensors)
-    mw = ch.moment_magnitude(m, "frequency", vp, vs)
-    en = ch.radiated_energy(m, vp, vs)
-    fc = m.where(F.col("n_channels") == 3).groupBy("event_id").agg(F.median("corner_frequency").alias("_fc"))
-    pol = m.where(F.col("phase") == "P").select("event_id", "sensor", "polarity") \
-        .join(origins, "event_id").join(gr.checked_broadcast(pos), "sensor")
-    length = distance3d(F.col("ox"), F.col("oy"), F.col("oz"), F.col("sx"), F.col("sy"), F.col("sz"))
-    pol = pol.select("event_id", "polarity",
-                     F.degrees(F.when(length > 0, azimuth(F.col("sx") - F.col("ox"), F.col("sy") - F.col("oy"))))
-                     .alias("azimuth"), F.degrees(takeoff(F.col("sz") - F.col("oz"), length)).alias("takeoff_angle"))
-    mech = ch.focal_mechanism(pol)
+    results = event_results(m, origins, sensors, vp, vs).withColumnsRenamed(
+        {"seismic_moment": "_m0", "energy_p": "_ep", "energy_s": "_es", "corner_frequency": "_fc"})
     stamp = F.current_timestamp() if processed_at is None else F.lit(processed_at).cast("timestamp")
-    j = catalog.join(origins, "event_id", "left").join(npick, "event_id") \
-        .join(mw.select("event_id", "seismic_moment", "moment_magnitude").withColumnRenamed("seismic_moment", "_m0"),
-              "event_id", "left") \
-        .join(en.select("event_id", F.col("energy_p").alias("_ep"), F.col("energy_s").alias("_es")), "event_id", "left") \
-        .join(fc, "event_id", "left").join(mech.select("event_id", "strike", "dip", "rake"), "event_id", "left")
+    j = catalog.join(origins, "event_id", "left").join(npick, "event_id").join(results, "event_id", "left")
     has_mw = F.col("moment_magnitude").isNotNull()
     j = j.withColumn("time_utc", F.coalesce("origin_time", "time_utc")) \
         .withColumn("x", F.coalesce("ox", "x")).withColumn("y", F.coalesce("oy", "y")).withColumn("z", F.coalesce("oz", "z")) \

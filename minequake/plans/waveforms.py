@@ -200,6 +200,11 @@ def stitch_recordings(spark: SparkSession, root: str, max_gap_s: float = 60.0) -
     return rc.stitch(_rec(spark, root), 1.5, max_gap_s)
 
 
+def recording_availability(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each day every inventory sensor recorded, and its gaps."""
+    return rc.availability(load(spark, root, "recordings"), load(spark, root, "sensors"))
+
+
 def signal_quality_report(spark: SparkSession, root: str, as_of=None, seconds: float = 25.0,
                           lag: float = 120.0, out: str | None = None) -> DataFrame:
     """Per inventory sensor: energy, integrity, rate, count and peak of the recent

@@ -69,14 +69,14 @@ def _run(spark: SparkSession, stream: DataFrame, name: str, sink: str | None) ->
     return spark.read.schema(stream.schema).parquet(out)
 
 
-def tumbling_record_counts(spark: SparkSession, root: str, sink: str | None = None,
-                           watermark: str = "10 minutes") -> DataFrame:
-    """Chunks per sensor, channel and 2 s window (first 200 ms shared with the previous
-    window), counted by a stream over the recording table."""
-    rec = table_stream(spark, root, "recordings").withWatermark("time", watermark) \
-        .dropDuplicatesWithinWatermark(["sensor", "time", "end_time", "sample_count", "sample_rate"])
-    return _run_updates(spark, rs.tumbling_counts(rs.chunk_channels(rec)),
-                        ["sensor", "channel", "window_start"], "tumbling", sink)
+def tumbling_record_counts(spark: SparkSession, root: str, sink: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Chunks per sensor, channel and 2 s window (first 200 ms shared with the previous window).
+
+    The stream appends chunk headers to a checkpointed table and the windows are counted from there, so chunks that come
+    late or again in any batch give the counts of the whole table.
+    """
+    headers = _run(spark, rs.chunk_channels(table_stream(spark, root, "recordings", max_files)), "tumbling", sink)
+    return rs.tumbling_counts(headers.distinct())
 
 
 def hopping_record_counts(spark: SparkSession, root: str, sink: str | None = None,
@@ -135,16 +135,15 @@ def stream_cluster_activity(spark: SparkSession, root: str, sink: str | None = N
 
 def detect_triggers_stream(spark: SparkSession, root: str, sink: str | None = None, max_files: int | None = None,
                            sta: float = 0.01, lta: float = 0.1, on: float = 5.0, off: float = 3.0) -> DataFrame:
-    """Live STA/LTA triggers per sensor over the recording stream, with the
-    filter memory, averages and open trigger of each sensor kept as stream state.
+    """STA/LTA triggers per sensor over the recording stream.
 
-    Chunks arriving after later samples of their sensor were processed, and
-    samples repeated by re-sent or overlapping chunks, are skipped."""
+    The stream adds each chunk's composite trace to a checkpointed table, from which the triggers are found. Chunks may come
+    late, overlap or repeat in any batch: the result is that of the whole table, triggers still open at its end included.
+    """
     from minequake.operators import live_triggers as lt
     from minequake.tables import load
-    rec = table_stream(spark, root, "recordings", max_files)
-    trig = lt.detect_triggers(rec, load(spark, root, "sensors"), sta, lta, on, off)
-    return _run(spark, trig, "live-triggers", sink)
+    composites = _run(spark, lt.composite_chunks(table_stream(spark, root, "recordings", max_files)), "composites", sink)
+    return lt.detect_triggers(composites, load(spark, root, "sensors"), sta, lta, on, off)
 
 
 def stream_network_detections(spark: SparkSession, root: str, sink: str | None = None, min_sensors: int = 10,
@@ -176,11 +175,11 @@ def stream_network_detections(spark: SparkSession, root: str, sink: str | None =
     return ld.standing_detections(read_log(spark, found_log, schema))
 
 
-def stream_recording_segments(spark: SparkSession, root: str, sink: str | None = None, min_seconds: float = 2.0,
+def stream_recording_segments(spark: SparkSession, root: str, sink: str | None = None, length_s: float = 2.0,
                               overlap_s: float = 0.02, max_files: int | None = None) -> DataFrame:
-    """Two-second (by default) segments per sensor from the recording stream, overlapping by 20 ms,
-    with re-sent samples skipped. What a gap or the end of the input leaves over is a shorter segment."""
+    """Segments per sensor and two-second window (by default) of the recording stream, overlapping by 20 ms.
+
+    Every sample is in a segment, however late its chunk comes; a gap in a window splits its segment."""
     from minequake.operators import live_segments as ls
-    rec = table_stream(spark, root, "recordings", max_files)
-    return _run_updates(spark, ls.stream_segments(rec, min_seconds, overlap_s), ["sensor", "start_time"],
-                        "recording-segments", sink)
+    pieces = ls.recording_pieces(table_stream(spark, root, "recordings", max_files), length_s, overlap_s)
+    return ls.joined_segments(_run(spark, pieces, "recording-pieces", sink), length_s)

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import os
+from datetime import datetime, timedelta, timezone
+
 import numpy as np
 
 from minequake.operators import live_triggers as lt
+from minequake.streaming import jobs
 
 
 def _signal(rate=2000.0, seconds=3.0):
@@ -51,3 +55,25 @@ def test_gap_restarts_the_detector():
     starts = [o[1] for o in out]
     second_start = 1_000_000_000_000 + int(round((3000 + 5 * 2000) * 1e6 / 2000))
     assert all(not (second_start <= s < second_start + 100_000) for s in starts)
+
+
+def test_any_order_of_chunks_gives_the_triggers_of_one_pass(spark, scratch):
+    rate, begin = 500.0, datetime(2024, 3, 1, 12, 1, 30, tzinfo=timezone.utc)
+    x = np.random.default_rng(8).normal(scale=0.1, size=int(rate * 80))
+    for at in (5.0, 29.99, 60.0, 79.95):  # made-up bursts, one across a stretch's end and one still open at the end
+        i = int(at * rate)
+        x[i:i + 40] += 5 * np.sin(np.arange(len(x[i:i + 40])) * 0.9)
+    chunks = [(a, a + 1000) for a in range(0, len(x), 950)]
+    order = np.random.default_rng(3).permutation(len(chunks)).tolist()
+    path = os.path.join(scratch, "recordings.parquet")
+    for part in range(0, len(order), 12):
+        rows = [("s", begin + timedelta(seconds=chunks[i][0] / rate), rate, x[slice(*chunks[i])].tolist(), None, None)
+                for i in order[part:part + 12] + order[:2]]
+        table = spark.createDataFrame(rows, "sensor string, time timestamp, sample_rate double, x array<double>, y array<double>, z array<double>")
+        table.coalesce(1).write.mode("append").parquet(path)
+    spark.createDataFrame([("s", 20.0)], "sensor string, resonance_hz double").write.parquet(os.path.join(scratch, "sensors.parquet"))
+    start = int(begin.timestamp() * 1e6)
+    want = _run([(0, x)], rate, start)
+    got = sorted(jobs.detect_triggers_stream(spark, scratch, max_files=1).selectExpr("unix_micros(on_time)", "unix_micros(off_time)", "amplitude").collect())
+    assert len(want) >= 4 and [tuple(r)[:2] for r in got] == [o[1:3] for o in want]
+    assert np.allclose([r[2] for r in got], [o[3] for o in want])
