@@ -17,7 +17,7 @@ averages are cleared, the start of the new run is tapered (Hann ramp of at most
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 
 from minequake.operators.response import butter_sos
 
@@ -129,14 +129,19 @@ class SensorDetector:
 
 def composite_chunks(recordings):
     """Each chunk of a (streaming or batch) recording feed as one composite trace, ``samples``."""
-    def convert(frames):
-        for chunks in frames:
-            some = chunks[["x", "y", "z"]].notna().any(axis=1)
-            chunks = chunks[some]
-            traces = [composite(*xyz).tolist() for xyz in zip(chunks["x"], chunks["y"], chunks["z"])]
-            yield chunks[["sensor", "time", "sample_rate"]].assign(samples=traces)
-
-    return recordings.select("sensor", "time", "sample_rate", "x", "y", "z").mapInPandas(
+    def convert(batches):
+        for batch in batches:
+            rows, traces = [], []
+            for i in range(batch.num_rows):
+                channels = [batch.column(c)[i].values for c in ("x", "y", "z")]
+                channels = [None if c is None or not len(c) else c.to_numpy(zero_copy_only=False) for c in channels]
+                if any(c is not None for c in channels):
+                    rows.append(i)
+                    traces.append(composite(*channels))
+            kept = batch.select(["sensor", "time", "sample_rate"]).take(pa.array(rows, pa.int64()))
+            yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(traces, pa.list_(pa.float64()))], [*kept.schema.names, "samples"])
+
+    return recordings.select("sensor", "time", "sample_rate", "x", "y", "z").mapInArrow(
         convert, "sensor string, time timestamp, sample_rate double, samples array<double>")
 
 
@@ -159,18 +164,20 @@ def detect_triggers(composites, sensors, sta: float = 0.01, lta: float = 0.1, on
     from minequake.operators.grid import checked_broadcast
     from minequake.operators.recordings import cut_by_window
 
-    def detect(key, chunks):
-        chunks = chunks.assign(n=chunks["samples"].str.len()).sort_values(["time", "n"], ascending=[True, False], kind="mergesort")
-        detector = SensorDetector(None, float(chunks["corner"].iloc[0]), sta, lta, on, off, max_gap_s, taper_s)
+    def detect(key, pieces: pa.Table) -> pa.Table:
+        sensor, window = (k.as_py() for k in key)
+        starts, rates = pieces.column("time").cast(pa.int64()).to_pylist(), pieces.column("sample_rate").to_pylist()
+        traces = [samples.values.to_numpy(zero_copy_only=False) for samples in pieces.column("samples")]
+        detector = SensorDetector(None, pieces.column("corner")[0].as_py(), sta, lta, on, off, max_gap_s, taper_s)
         out: list = []
-        for row in chunks.itertuples(index=False):
-            detector.feed(pd.Timestamp(row.time).value // 1000, float(row.sample_rate), np.asarray(row.samples, float), out, key[0])
-        detector._flush(out, key[0])
-        out = [o for o in out if o[1] // round(stretch_s * 1e6) == key[1]]
-        times = {c: pd.to_datetime([o[i] for o in out], unit="us") for i, c in ((1, "on_time"), (2, "off_time"))}
-        return pd.DataFrame({"sensor": [o[0] for o in out], **times, "amplitude": [o[3] for o in out],
-                             "max_ratio": [o[4] for o in out], "sample_rate": [o[5] for o in out]})
+        for i in sorted(range(len(starts)), key=lambda i: (starts[i], -len(traces[i]), rates[i])):
+            detector.feed(starts[i], rates[i], traces[i], out, sensor)
+        detector._flush(out, sensor)
+        columns = list(zip(*(o for o in out if o[1] // round(stretch_s * 1e6) == window))) or [()] * 6
+        types = [pa.string(), *[pa.timestamp("us", "UTC")] * 2, *[pa.float64()] * 3]
+        return pa.table([pa.array(list(c), t) for c, t in zip(columns, types)],
+                        ["sensor", "on_time", "off_time", "amplitude", "max_ratio", "sample_rate"])
 
     pieces = cut_by_window(composites, ["samples"], stretch_s, margin_s, margin_s)
     pieces = pieces.join(checked_broadcast(sensor_corners(sensors)), "sensor", "left").withColumn("corner", F.coalesce("corner", F.lit(15.0)))
-    return pieces.groupBy("sensor", "window").applyInPandas(detect, TRIGGER_SCHEMA)
+    return pieces.groupBy("sensor", "window").applyInArrow(lambda key, table: detect(key, table), TRIGGER_SCHEMA)

@@ -59,8 +59,8 @@ def test_gap_restarts_the_detector():
 
 def test_any_order_of_chunks_gives_the_triggers_of_one_pass(spark, scratch):
     rate, begin = 500.0, datetime(2024, 3, 1, 12, 1, 30, tzinfo=timezone.utc)
-    x = np.random.default_rng(8).normal(scale=0.1, size=int(rate * 80))
-    for at in (5.0, 29.99, 60.0, 79.95):  # made-up bursts, one across a stretch's end and one still open at the end
+    x = np.random.default_rng(8).normal(scale=0.1, size=int(rate * 400))
+    for at in (5.0, 29.99, 60.0, 399.95):  # made-up bursts, one across a stretch's end and one still open at the end
         i = int(at * rate)
         x[i:i + 40] += 5 * np.sin(np.arange(len(x[i:i + 40])) * 0.9)
     chunks = [(a, a + 1000) for a in range(0, len(x), 950)]
