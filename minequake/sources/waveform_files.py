@@ -113,16 +113,17 @@ def to_records(traces: DataFrame, file_keys: list[str]) -> DataFrame:
     the record's index within its trace and its bytes. NaN samples are written
     as NaN floats."""
     per = F.lit(SAMPLES_PER_RECORD)
-    n = F.size("samples")
-    t = traces.withColumn("_r", F.explode(F.sequence(F.lit(0), F.greatest((n + per - 1) / per - 1, F.lit(0))
-                                                     .cast("int"))))
-    t = t.where(n > 0)
+    last = F.floor((F.size("samples") - 1) / per).cast("int")
+    # slice the samples first, so that exploded rows carry one record's samples and not the whole trace
+    pieces = F.transform(F.sequence(F.lit(0), last), lambda i: F.slice("samples", i * per + 1, per))
+    t = traces.where(F.size("samples") > 0).select(
+        *dict.fromkeys([*file_keys, "sensor", "location", "channel", "network", "start_time", "sample_rate"]),
+        F.posexplode(pieces).alias("_r", "_piece"))
     start_us = F.unix_micros("start_time") + F.round(F.col("_r") * per * 1e6 / F.col("sample_rate")).cast("bigint")
     # record times are stored to 100 microseconds
     start = F.timestamp_micros(F.round(start_us / 100).cast("bigint") * 100)
-    chunk = F.slice("samples", F.col("_r") * per + 1, per)
     rec = _encode_udf(F.col("_r"), F.col("sensor"), F.col("location"), F.col("channel"), F.col("network"), start,
-                      F.col("sample_rate"), chunk)
+                      F.col("sample_rate"), F.col("_piece"))
     return t.select(*file_keys, "sensor", "channel", "start_time", F.col("_r").alias("record_index"),
                     rec.alias("record"))
 

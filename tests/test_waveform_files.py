@@ -9,6 +9,8 @@ import os
 import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
 from minequake.sources import waveform_files as wf
 
 
@@ -66,3 +68,14 @@ def test_files_round_trip(spark, scratch):
     blocks = wf.regroup_records(recs).collect()
     assert sum(b.n_records for b in blocks) == recs.count()
     assert all(len(b.block) == wf.RECORD_LENGTH * b.n_records for b in blocks)
+
+
+def test_records_do_not_carry_the_whole_trace(spark):
+    trace = spark.range(1).select(
+        *(F.lit(v).alias(c) for c, v in {"event_id": "e", "network": "MM", "sensor": "12", "location": "", "channel": "X", "sample_rate": 3000.0}.items()),
+        F.timestamp_seconds(F.lit(1)).alias("start_time"), F.array_repeat(F.lit(1.5), 1000).alias("samples"))
+    node = wf.to_records(trace, ["event_id"])._jdf.queryExecution().optimizedPlan()
+    while node.nodeName() != "ArrowEvalPython":
+        node = node.children().apply(0)
+    columns = node.children().apply(0).output().mkString(",")
+    assert "_piece#" in columns and "samples#" not in columns
