@@ -269,34 +269,50 @@ def exponential_average(x: np.ndarray, alpha: np.ndarray) -> np.ndarray:
     return out
 
 
+PADDED_SAMPLES = 1 << 19
+"""Samples, padding included, of the traces whose ratios are computed together."""
+
+
+def _similar_lengths(lengths: np.ndarray) -> list[np.ndarray]:
+    """Positions of traces in groups of at most ``PADDED_SAMPLES`` once padded to their group's longest."""
+    groups, start = [], 0
+    order = np.argsort(lengths, kind="stable")
+    for end, n in enumerate(lengths[order]):
+        if end > start and (end - start + 1) * n > PADDED_SAMPLES:
+            groups.append(order[start:end])
+            start = end
+    return [*groups, order[start:]] if len(order) else groups
+
+
 def _sta_lta_batch(arrays: pd.Series, ns_arr: np.ndarray, nl_arr: np.ndarray) -> list:
-    """Recursive STA/LTA for a batch of traces, vectorized across traces and in
-    short blocks over time. Traces containing NaN (or null) give None."""
+    """Recursive STA/LTA for a batch of traces, vectorized across traces of
+    similar length and in short blocks over time. Traces containing NaN (or
+    null) give None."""
     out = [None] * len(arrays)
-    rows = [i for i, a in enumerate(arrays) if a is not None and len(a) > 0
-            and not np.isnan(np.asarray(a, dtype=float)).any()]
-    if not rows:
-        return out
-    lengths = np.array([len(arrays.iloc[i]) for i in rows])
-    width = int(lengths.max())
-    x = np.zeros((len(rows), width))
-    for k, i in enumerate(rows):
-        x[k, :lengths[k]] = np.asarray(arrays.iloc[i], dtype=float)
-    sq = x * x
-    ns = np.maximum(ns_arr[rows].astype(float), 1.0)
-    nl = np.maximum(nl_arr[rows].astype(float), 1.0)
+    rows = np.array([i for i, a in enumerate(arrays) if a is not None and len(a) > 0
+                     and not np.isnan(np.asarray(a, dtype=float)).any()], dtype=np.int64)
+    lengths = np.array([len(arrays.iloc[i]) for i in rows], dtype=np.int64)
+    for group in _similar_lengths(lengths):
+        for i, ratio in zip(rows[group], _sta_lta_rows([arrays.iloc[i] for i in rows[group]], ns_arr[rows[group]], nl_arr[rows[group]])):
+            out[i] = ratio
+    return out
+
+
+def _sta_lta_rows(traces: list, ns: np.ndarray, nl: np.ndarray) -> list[np.ndarray]:
+    """Recursive STA/LTA of traces without NaN, padded to the longest."""
+    sq = np.zeros((len(traces), max(map(len, traces))))
+    for row, x in zip(sq, traces):
+        row[:len(x)] = np.square(np.asarray(x, dtype=float))
     # the recursion starts from the second sample with both averages at 0
-    s = np.zeros_like(sq)
-    lt = np.zeros_like(sq)
-    s[:, 1:] = exponential_average(sq[:, 1:], 1.0 / ns)
-    lt[:, 1:] = exponential_average(sq[:, 1:], 1.0 / nl)
-    with np.errstate(divide="ignore", invalid="ignore"):
-        ratio = np.where(lt != 0, s / lt, 0.0)
-    ratio[:, 0] = 0.0
-    for k, i in enumerate(rows):
-        r = ratio[k, :lengths[k]].copy()
-        r[: int(min(nl_arr[i], lengths[k]))] = 0.0
-        out[i] = r
+    s = exponential_average(sq[:, 1:], 1.0 / np.maximum(ns.astype(float), 1.0))
+    lt = exponential_average(sq[:, 1:], 1.0 / np.maximum(nl.astype(float), 1.0))
+    ratio = np.zeros_like(sq)
+    np.divide(s, lt, out=ratio[:, 1:], where=lt != 0)
+    out = []
+    for r, x, n in zip(ratio, traces, nl):
+        r = r[:len(x)].copy()
+        r[:int(n)] = 0.0
+        out.append(r)
     return out
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -37,3 +39,13 @@ def test_block_recursion_matches_the_loop():
 def test_nan_traces_give_none():
     out = tr._sta_lta_batch(pd.Series([np.array([1.0, np.nan, 2.0]), None]), np.array([1, 1]), np.array([2, 2]))
     assert out == [None, None]
+
+
+def test_one_long_trace_does_not_pad_the_others():
+    traces = pd.Series([np.ones(600)] * 2000 + [np.ones(100_000)])
+    tracemalloc.start()
+    out = tr._sta_lta_batch(traces, np.full(2001, 30), np.full(2001, 300))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [len(r) for r in out] == [600] * 2000 + [100_000]
+    assert peak < 64e6
