@@ -65,20 +65,45 @@ def butter_sos(low: float, high: float | None, rate: float, corners: int = 4) ->
     return sos
 
 
+FILTER_BLOCK = 32
+
+
+def _block_response(section: np.ndarray, n: int) -> tuple[np.ndarray, ...]:
+    """What ``n`` samples and the state before them add to the filtered samples and to the state after them."""
+    b0, b1, b2, _, a1, a2 = section
+    step = np.array([[-a1, 1.0], [-a2, 0.0]])
+    powers = [np.eye(2)]
+    for _ in range(n):
+        powers.append(step @ powers[-1])
+    enter = np.array([b1 - a1 * b0, b2 - a2 * b0])
+    impulse = np.array([b0, *((p @ enter)[0] for p in powers[:n - 1])])
+    lag = np.arange(n)[None, :] - np.arange(n)[:, None]
+    return (np.where(lag >= 0, impulse[lag], 0.0), np.array([p[0] for p in powers[:n]]).T,
+            np.array([p @ enter for p in powers[n - 1::-1]]), powers[n].T)
+
+
 def sosfilt_batch(sos: np.ndarray, x: np.ndarray) -> np.ndarray:
-    """Apply second-order sections along axis 1 to every row of ``x`` at once."""
-    y = np.array(x, dtype=float, copy=True)
-    for b0, b1, b2, _, a1, a2 in sos:
-        z1 = np.zeros(y.shape[0])
-        z2 = np.zeros(y.shape[0])
-        out = np.empty_like(y)
-        for t in range(y.shape[1]):
-            xt = y[:, t]
-            yt = b0 * xt + z1
-            z1 = b1 * xt - a1 * yt + z2
-            z2 = b2 * xt - a2 * yt
-            out[:, t] = yt
-        y = out
+    """Apply second-order sections along axis 1 to every row of ``x`` at once.
+
+    Each section filters blocks of samples by matrix products; only the two
+    state values of a row pass from block to block. From its first NaN on, a
+    row is NaN."""
+    rows, n = x.shape
+    lost = np.logical_or.accumulate(~np.isfinite(x), axis=1)
+    blocks = -(-n // FILTER_BLOCK)
+    y = np.zeros((rows, blocks * FILTER_BLOCK))
+    y[:, :n] = np.where(lost, 0.0, x)
+    y = y.reshape(rows, blocks, FILTER_BLOCK)
+    for section in sos:
+        forced, free, enter, carry = _block_response(section, FILTER_BLOCK)
+        state = np.zeros((blocks + 1, rows, 2))
+        state[1:] = (y @ enter).transpose(1, 0, 2)
+        for k in range(1, blocks):
+            state[k] += state[k - 1] @ carry
+        y = y @ forced
+        y += state[:blocks].transpose(1, 0, 2) @ free
+    y = y.reshape(rows, -1)[:, :n]
+    y[lost] = np.nan
     return y
 
 
