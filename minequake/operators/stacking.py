@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 
 from minequake.operators.grid import VP, Grid, checked_broadcast
 
+NODES_AT_ONCE = 64
+"""Grid nodes whose stacks are held together."""
+
 LOCATION_SCHEMA = ("event_id string, x double, y double, z double, origin_time timestamp, power double, "
                    "n_sensors int")
 
@@ -80,15 +83,24 @@ def stack_search(envs, nodes: np.ndarray, v: float, fd: float, half: int = 0):
     T = max(len(e[0]) + o for e, o in zip(envs, offs))
     kmax = int(k.max())
     origins = np.arange(-kmax, T)
-    stack = np.zeros((len(nodes), len(origins)))
-    for s, (env, *_rest) in enumerate(envs):
-        padded = np.concatenate([env, [0.0]])
-        idx = origins[None, :] + k[:, s][:, None] - offs[s]
-        idx = np.where((idx >= 0) & (idx < len(env)), idx, len(env))
-        stack += padded[idx]
-    flat = int(np.argmax(stack))
-    n, o = divmod(flat, len(origins))
-    return n, int(origins[o]), float(stack[n, o]) / len(envs), t0
+    # A shifted envelope is a window of the envelope with zeros around it, so each node copies adjacent values.
+    windows, lead = [], kmax + int(offs.max())
+    for env, *_rest in envs:
+        padded = np.zeros(lead + kmax + T)
+        padded[lead:lead + len(env)] = env
+        windows.append(np.lib.stride_tricks.sliding_window_view(padded, len(origins)))
+    first = k + (lead - kmax - offs)[None, :]
+    best = -np.inf, 0, 0
+    for a in range(0, len(nodes), NODES_AT_ONCE):
+        stack = np.zeros((len(first[a:a + NODES_AT_ONCE]), len(origins)))
+        for row, starts in zip(stack, first[a:a + NODES_AT_ONCE]):
+            for w, start in zip(windows, starts):
+                row += w[start]
+        n, o = divmod(int(np.argmax(stack)), len(origins))
+        if stack[n, o] > best[0]:
+            best = float(stack[n, o]), a + n, int(origins[o])
+    power, n, origin = best
+    return n, origin, power / len(envs), t0
 
 
 def _grid_nodes(grid: Grid, step: int, around=None, radius: int = 2) -> np.ndarray:
