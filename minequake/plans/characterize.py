@@ -14,6 +14,7 @@ from minequake.functions.geometry import azimuth, distance3d, takeoff
 from minequake.operators import characterize as ch
 from minequake.operators import events as ev
 from minequake.operators import grid as gr
+from minequake.session import written
 from minequake.tables import load
 
 
@@ -212,11 +213,12 @@ def characterize_events(spark: SparkSession, root: str, out: str | None = None,
     from minequake.sources import catalog_io
     catalog = load(spark, root, "event_catalog")
     sensors = load(spark, root, "sensors")
-    picks = pick_phases(spark, root, vp, vs).where(F.col("snr_db") >= min_snr_db)
+    # Picks, locations and measures each feed several results, so they are computed once and stored.
+    picks = written(pick_phases(spark, root, vp, vs).where(F.col("snr_db") >= min_snr_db), "picks")
     pos = sensors.select("sensor", F.col("x").alias("sx"), F.col("y").alias("sy"), F.col("z").alias("sz"))
     p = picks.select("event_id", "sensor", "phase", F.unix_micros("pick_time").alias("pick_us")) \
         .join(gr.checked_broadcast(pos), "sensor")
-    loc = gr.grid_search_picks(p, grid, vp, vs)
+    loc = written(gr.grid_search_picks(p, grid, vp, vs), "locations")
     npick = picks.groupBy("event_id").agg(F.count(F.lit(1)).cast("int").alias("_npick"))
     base = catalog.select("event_id", "time_utc", "x", "y", "z").join(
         loc.select("event_id", F.col("x").alias("_lx"), F.col("y").alias("_ly"), F.col("z").alias("_lz"),
@@ -225,7 +227,7 @@ def characterize_events(spark: SparkSession, root: str, out: str | None = None,
                           F.coalesce("_lz", "z").alias("oz"), F.coalesce("_lt", "time_utc").alias("origin_time"))
     arrivals = picks.select("event_id", "sensor", F.concat_ws(":", "event_id", "sensor", "phase").alias("arrival_id"),
                             "phase", "pick_time")
-    m = ch.measure_arrivals(_traces(spark, root), arrivals, origins.drop("origin_time"), sensors)
+    m = written(ch.measure_arrivals(_traces(spark, root), arrivals, origins.drop("origin_time"), sensors), "measures")
     results = event_results(m, origins, sensors, vp, vs).withColumnsRenamed(
         {"seismic_moment": "_m0", "energy_p": "_ep", "energy_s": "_es", "corner_frequency": "_fc"})
     stamp = F.current_timestamp() if processed_at is None else F.lit(processed_at).cast("timestamp")

@@ -203,7 +203,9 @@ def test_characterize_events_writes_a_merged_snapshot(spark, sf01, scratch):
     import os
     from minequake.plans import characterize as plan
     out = os.path.join(scratch, "characterized")
-    rows = plan.characterize_events(spark, sf01, out=out, processed_at="2026-04-01 00:00:00").collect()
+    updated = plan.characterize_events(spark, sf01, out=out, processed_at="2026-04-01 00:00:00")
+    assert not any("event_traces" in file for file in updated.inputFiles()), "waveforms are measured once"
+    rows = updated.collect()
     catalog = spark.read.parquet(os.path.join(sf01, "event_catalog.parquet"))
     assert rows and len({r.event_id for r in rows}) == len(rows)
     assert all(r.npick > 0 and str(r.modified_at).startswith("2026-04-01") for r in rows)
