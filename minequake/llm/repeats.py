@@ -1,10 +1,11 @@
 """Remove byte strings that an earlier document already has, with merged Burrows-Wheeler transforms.
 
 Every 50-byte window of a text is named by the least hash of its 16-byte strings, so equal windows have
-equal names and neighbouring windows mostly share one. Windows whose name occurs only once cannot repeat. The
-others are cut out as fragments, and each shard of documents sends the Burrows-Wheeler transform of its fragments to
-the bucket of their names. A bucket merges its shards' transforms by refining their interleaving two
-symbols at a time: after 25 steps, suffixes that lie in one interval have 50 bytes in common.
+equal names and neighbouring windows mostly share one. Windows that share a name are cut out as one fragment. Shards of
+documents tell the bucket of each name which fragments they have. One whose name no other fragment has cannot repeat, and
+equal fragments repeat as a whole. Only where different fragments share a name can parts of them repeat: one shard
+sends each of these to the bucket within a Burrows-Wheeler transform. A bucket merges its shards' transforms by refining
+their interleaving two symbols at a time: after 25 steps, suffixes that lie in one interval have 50 bytes in common.
 """
 
 from __future__ import annotations
@@ -23,11 +24,13 @@ from minequake.llm import text as T
 WINDOW, GRAM = 50, 16
 SHARD_BYTES, BUCKET_BYTES = 16 << 20, 1 << 19
 _BLOCK = 1 << 20
-_SORTED = 1 << 18
+_SORTED, _TOGETHER = 1 << 18, 1 << 16
 _PLACE = np.uint64((1 << 24) - 1)
 _LAST_ID = np.iinfo(np.int64).max
-#: What a transform's strings carry; for them, ``end`` holds the size, which never exceeds two windows.
-_STRINGS = {"owner": np.int64, "content": np.uint64, "row": np.int32, "start": np.int32, "end": np.uint8}
+#: A bucket's answers for a fragment: it repeats nothing, its places are needed, or its bytes are needed too.
+_ALONE, _PLACES, _BYTES = 0, 1, 2
+#: What a bucket learns of a fragment; here, ``end`` holds the size, which never exceeds two windows.
+_FRAGMENT = {"owner": np.int64, "content": np.uint64, "row": np.int32, "start": np.int32, "end": np.uint8}
 
 
 def fragments(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
@@ -74,6 +77,8 @@ def transform(symbols: np.ndarray, bucket: np.ndarray | None = None) -> np.ndarr
     rising number below 65,536 for every symbol, each bucket's strings are transformed apart and follow one another.
     """
     n = len(symbols)
+    if not n:
+        return symbols
     ends = np.flatnonzero(symbols == 0)
     ends = np.repeat(ends, np.diff(ends, prepend=-1))
     # Six symbols and the bucket fit a key; nothing follows the 0 of a string.
@@ -107,11 +112,11 @@ def transform(symbols: np.ndarray, bucket: np.ndarray | None = None) -> np.ndarr
     return np.append(np.uint8(0), symbols[:-1])[order]
 
 
-def merged_repeats(shards: list[np.ndarray], owners: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def merged_repeats(shards: list[np.ndarray], owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Windows that an earlier owner has too, from the transforms of ``shards``.
 
-    ``owners`` has a number for every string, shard after shard; strings not ``wanted`` are passed over. Returns the
-    string and the offset of each window for which a wanted string with a lower number has an equal window.
+    ``owners`` has a number for every string, shard after shard. Returns the string and the offset of each window for
+    which a string with a lower number has an equal window.
     """
     symbols = np.concatenate(shards)
     base, left, ends = 0, [], []
@@ -125,8 +130,8 @@ def merged_repeats(shards: list[np.ndarray], owners: np.ndarray, wanted: np.ndar
     left, ends = np.concatenate(left), np.concatenate(ends)
 
     # Walk every string backwards from its end to learn which suffix is where.
-    string, from_end = np.full(base, -1), np.empty(base, np.int64)
-    at, who, far = ends[wanted], np.flatnonzero(wanted), 0
+    string, from_end = np.empty(base, np.int64), np.empty(base, np.int64)
+    at, who, far = ends, np.arange(len(ends)), 0
     length = np.zeros(len(ends), np.int64)
     while len(at):
         string[at], from_end[at] = who, far
@@ -139,7 +144,7 @@ def merged_repeats(shards: list[np.ndarray], owners: np.ndarray, wanted: np.ndar
     two = symbols[left].astype(np.uint16) << 8 | symbols
     two[(symbols == 0) | (two < 256)] = 0
     before = left[left]
-    order = np.flatnonzero((string >= 0) & (length[string] - from_end >= WINDOW))
+    order = np.flatnonzero(length[string] - from_end >= WINDOW)
     interval = np.zeros(len(order), np.int64)
     for _ in range(WINDOW // 2):
         pair = two[order]
@@ -188,114 +193,120 @@ class _Shard:
                 yield at, *T.utf8(part.column("text"))
                 at += part.num_rows
 
+    def fragments(self, buckets: int) -> tuple[np.ndarray, ...]:
+        """Bucket, name, content, row, start and size of all fragments, and which are the first of their kind.
 
-def _distinct(ranked: np.ndarray) -> np.ndarray:
-    """The different values of a sorted array."""
-    return ranked[np.append(True, ranked[1:] != ranked[:-1])[:len(ranked)]]
+        They are sorted by bucket, then content; equal ones follow one another in the order of the documents.
+        """
+        pieces = []
+        for at, data, offsets in self.slices():
+            found = fragments(data, offsets)
+            row = np.searchsorted(offsets, found["start"], "right") - 1
+            pieces.append((found["name"], found["content"], (row + at).astype(np.int32),
+                           (found["start"] - offsets[row]).astype(np.int32), (found["windows"] + WINDOW - 1).astype(np.uint8)))
+        name, content, row, start, size = map(np.concatenate, zip(*pieces))
+        order = np.argsort(content, kind="stable")
+        bucket = (name[order] % np.uint64(buckets)).astype(np.int64)
+        by = np.argsort(bucket, kind="stable")
+        bucket, order = bucket[by], order[by]
+        name, content = name[order], content[order]
+        new = np.append(True, (name[1:] != name[:-1]) | (content[1:] != content[:-1]))[:len(name)]
+        return bucket, name, content, row[order], start[order], size[order], new
 
 
-def _within(values: np.ndarray, ranked: np.ndarray) -> np.ndarray:
-    """Which values a sorted array holds."""
-    if not len(ranked):
-        return np.zeros(len(values), bool)
-    return ranked[np.minimum(np.searchsorted(ranked, values), len(ranked) - 1)] == values
+def _firsts(ranked: np.ndarray) -> np.ndarray:
+    """Where each value of a sorted array begins."""
+    return np.flatnonzero(np.append(True, ranked[1:] != ranked[:-1])[:len(ranked)])
 
 
 def _batch(**columns) -> pa.RecordBatch:
-    arrays = [pa.array([x.tobytes() if isinstance(x, np.ndarray) else x for x in values],
-                       pa.binary() if values and isinstance(values[0], np.ndarray) else pa.int64())
-              for values in columns.values()]
+    arrays = [pa.array(values, pa.int64()) if name in ("bucket", "shard") else pa.array([x.tobytes() for x in values], pa.binary())
+              for name, values in columns.items()]
     return pa.RecordBatch.from_arrays(arrays, list(columns))
 
 
 def _names(key: tuple[pa.Scalar, ...], table: pa.Table, buckets: int) -> pa.Table:
-    names = [fragments(data, offsets)["name"] for _, data, offsets in _Shard(table).slices()]
-    names = _distinct(np.sort(np.concatenate(names)))
-    bucket = (names % np.uint64(buckets)).astype(np.int64)
-    order = np.argsort(bucket, kind="stable")
-    names, bucket = names[order], bucket[order]
-    cuts = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])) if len(names) else np.zeros(0, np.int64)
-    parts = np.split(names, cuts[1:]) if len(cuts) else []
-    return pa.table([pa.array(bucket[cuts]), pa.array([key[0].as_py()] * len(cuts), pa.int64()),
-                     pa.array([p.tobytes() for p in parts], pa.binary())], ["bucket", "shard", "names"])
-
-
-def _shared_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    shards, names = [], []
+    """Half the name and the content of the different fragments that a shard has for each bucket."""
+    bucket, name, content, *_, new = _Shard(table).fragments(buckets)
+    bucket, name, content = bucket[new], (name[new] >> np.uint64(32)).astype(np.uint32), content[new]
+    cuts = _firsts(bucket)
+    parts = [slice(a, b) for a, b in zip(cuts, np.append(cuts[1:], len(bucket)))]
+    return pa.Table.from_batches([_batch(bucket=bucket[cuts].tolist(), shard=[key[0].as_py()] * len(cuts),
+                                         names=[name[p] for p in parts], contents=[content[p] for p in parts])])
+
+
+def _answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A bucket's answer for each fragment of each shard. One shard is asked for the bytes of a fragment."""
+    bucket, shards, names, contents = [], [], [], []
     for batch in batches:
+        bucket += batch.column("bucket").to_pylist()
         shards += batch.column("shard").to_pylist()
-        names += [np.frombuffer(x, np.uint64) for x in batch.column("names").to_pylist()]
-    ranked = np.sort(np.concatenate(names))
-    shared = _distinct(ranked[1:][ranked[1:] == ranked[:-1]])
-    for shard, own in zip(shards, names):
-        own = own[_within(own, shared)]
-        if len(own):
-            yield pa.RecordBatch.from_arrays([pa.array([shard]), pa.array([own.tobytes()])], ["shard", "names"])
+        names += [np.frombuffer(x, np.uint32) for x in batch.column("names").to_pylist()]
+        contents += [np.frombuffer(x, np.uint64) for x in batch.column("contents").to_pylist()]
+    name, content = np.concatenate(names), np.concatenate(contents)
+    order = np.lexsort((content, name))
+    name, content = name[order], content[order]
+    other_name = np.append(True, name[1:] != name[:-1])
+    kind = np.flatnonzero(other_name | np.append(True, content[1:] != content[:-1]))
+    copies = np.diff(kind, append=len(name))
+    group = np.cumsum(other_name[kind]) - 1
+    mixed = np.bincount(group)[group] > 1
+    answer = np.repeat(np.where(mixed | (copies > 1), _PLACES, _ALONE).astype(np.uint8), copies)
+    # The content picks the shard, so that all shards get a like share.
+    answer[(kind + (content[kind] % copies.astype(np.uint64)).astype(np.int64))[mixed]] = _BYTES
+    out = np.empty(len(name), np.uint8)
+    out[order] = answer
+    yield _batch(bucket=bucket, shard=shards, answers=np.split(out, np.cumsum([len(x) for x in names])[:-1]))
 
 
 def _transforms(documents: pa.Table, replies: pa.Table, buckets: int) -> pa.Table:
-    """The transform of a shard's fragments for each bucket, with the row and place of each string.
+    """What each bucket asked of a shard: places of fragments, and the transform of those whose bytes it needs.
 
-    Of equal fragments only those of the first document go on; in later documents they are repeats already.
+    These come first and in the transform's order. Of equal fragments only those of the first document go on; in later
+    documents they are repeats already.
     """
     shard = _Shard(documents)
-    shared = [np.frombuffer(x, np.uint64) for x in replies.column("names").to_pylist()]
-    shared = np.sort(np.concatenate(shared)) if shared else np.zeros(0, np.uint64)
-    pieces = []
-    for at, data, offsets in shard.slices():
-        found = fragments(data, offsets)
-        row = np.searchsorted(offsets, found["start"], "right") - 1
-        pieces.append((found["name"], found["content"], row + at, found["start"] - offsets[row],
-                       found["windows"] + WINDOW - 1))
-    name, content, row, start, size = map(np.concatenate, zip(*pieces))
-    ranked = np.sort(name)
-    shared = _distinct(np.sort(np.concatenate([shared, ranked[1:][ranked[1:] == ranked[:-1]]])))
-    keep = _within(name, shared)
-    name, content, row, start, size = name[keep], content[keep], row[keep], start[keep], size[keep]
-    order = np.lexsort((start, row, content, name))
-    name, content, row, start, size = name[order], content[order], row[order], start[order], size[order]
-    new = np.append(True, (name[1:] != name[:-1]) | (content[1:] != content[:-1]))[:len(name)]
-    first = np.maximum.accumulate(np.where(new, np.arange(len(name)), 0))
-    later = shard.ids[row] > shard.ids[row[first]]
-    done = _runs(row[later], start[later], (start + size)[later])
+    bucket, _, content, row, start, size, new = shard.fragments(buckets)
+    answers = [np.frombuffer(x, np.uint8) for x in replies.sort_by("bucket").column("answers").to_pylist()]
+    kind = np.cumsum(new) - 1
+    answer = np.concatenate(answers)[kind] if answers else np.zeros(0, np.uint8)
+    later = shard.ids[row] > shard.ids[row[np.flatnonzero(new)[kind]]]
+    done = _runs(*(x[later].astype(np.int64) for x in (row, start)), start[later].astype(np.int64) + size[later])
 
     out = {"bucket": [int(shard.ids[0]) % buckets], "shard": [documents.column("shard")[0].as_py()],
            "symbols": [np.zeros(0, np.uint8)], "owner": [np.zeros(0, np.int64)],
            "content": [np.zeros(0, np.uint64)], "row": [done[0]], "start": [done[1]], "end": [done[2]]}
-    name, content, row, start, size = name[~later], content[~later], row[~later], start[~later], size[~later]
+    turned = new & (answer == _BYTES)
+    order = np.flatnonzero((answer > _ALONE) & ~later)
+    order = order[np.argsort(2 * bucket[order] + ~turned[order], kind="stable")]
+    bucket, content, row, start, size, turned = (x[order] for x in (bucket, content, row, start, size, turned))
+
     # Copy the fragments' bytes slice by slice, each followed by a 0; UTF-8 never uses the highest byte value.
-    place = np.cumsum(size + 1) - size - 1
-    symbols = np.zeros(int((size + 1).sum()), np.uint8)
-    by_row = np.argsort(row, kind="stable")
+    ends = np.append(0, np.cumsum(np.where(turned, size.astype(np.int64) + 1, 0)))
+    symbols = np.zeros(ends[-1], np.uint8)
+    by_row = np.flatnonzero(turned)
+    by_row = by_row[np.argsort(row[by_row], kind="stable")]
     for at, data, offsets in shard.slices():
         a, b = np.searchsorted(row[by_row], [at, at + len(offsets) - 1])
         some = by_row[a:b]
-        within = np.arange(size[some].sum()) - np.repeat(np.cumsum(size[some]) - size[some], size[some])
-        symbols[np.repeat(place[some], size[some]) + within] = data[np.repeat(offsets[row[some] - at] + start[some], size[some]) + within] + 1
-    bucket = (name % np.uint64(buckets)).astype(np.int64)
-    order = np.argsort(bucket, kind="stable")
-    firsts = np.flatnonzero(np.diff(bucket[order], prepend=-1))
-    stops = np.append(firsts[1:], len(order))
-    ends = np.append(0, np.cumsum(size[order] + 1))
+        lengths = size[some].astype(np.int64)
+        within = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+        symbols[np.repeat(ends[some], lengths) + within] = data[np.repeat(offsets[row[some] - at] + start[some], lengths) + within] + 1
+    firsts = _firsts(bucket)
+    stops = np.append(firsts[1:], len(bucket))[:len(firsts)]
     at = 0
     while at < len(firsts):  # as many buckets at once as fit some symbols
         to = max(at + 1, int(np.searchsorted(ends[stops], ends[firsts[at]] + _SORTED, "right")))
-        some = order[firsts[at]:stops[to - 1]]
-        lengths = size[some] + 1
-        within = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-        parts = np.diff(ends[np.append(firsts[at:to], stops[to - 1])])
-        turned = transform(symbols[np.repeat(place[some], lengths) + within],
-                           np.repeat(np.arange(to - at), parts))
-        out["symbols"] += np.split(turned, np.cumsum(parts)[:-1])
+        to = min(to, at + _TOGETHER)  # some buckets need no bytes
+        parts = ends[stops[at:to]] - ends[firsts[at:to]]
+        whole = transform(symbols[ends[firsts[at]]:ends[stops[to - 1]]], np.repeat(np.arange(to - at), parts))
+        out["symbols"] += np.split(whole, np.cumsum(parts)[:-1])
         for i, j in zip(firsts[at:to], stops[at:to]):
-            own = order[i:j]
-            out["bucket"].append(int(bucket[own[0]]))
+            out["bucket"].append(int(bucket[i]))
             out["shard"].append(out["shard"][0])
-            out["owner"].append(shard.ids[row[own]])
-            out["content"].append(content[own])
-            out["row"].append(row[own].astype(np.int32))
-            out["start"].append(start[own].astype(np.int32))
-            out["end"].append(size[own].astype(np.uint8))
+            out["owner"].append(shard.ids[row[i:j]])
+            for column, values in (("content", content), ("row", row), ("start", start), ("end", size)):
+                out[column].append(values[i:j])
         at = to
     return pa.Table.from_batches([_batch(**out)])
 
@@ -303,33 +314,44 @@ def _transforms(documents: pa.Table, replies: pa.Table, buckets: int) -> pa.Tabl
 def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Merge a bucket's transforms and return the repeated stretches by shard.
 
-    A fragment that an earlier document has with equal content is a repeat as a whole, and takes no part in the merge.
+    A fragment that an earlier document has with equal content is a repeat as a whole. In the first document that has
+    it, those windows are repeats that a different fragment of an earlier document has.
     """
     transforms, columns = [], []
     for batch in batches:
         for r in batch.to_pylist():
-            if r["symbols"]:
+            if r["owner"]:
                 transforms.append(np.frombuffer(r["symbols"], np.uint8))
-                own = [np.frombuffer(r[k], kind) for k, kind in _STRINGS.items()]
-                columns.append([np.full(len(own[0]), r["shard"]), *own])
+                own = [np.frombuffer(r[k], kind) for k, kind in _FRAGMENT.items()]
+                turned = np.arange(len(own[0])) < np.count_nonzero(transforms[-1] == 0)
+                columns.append([np.full(len(own[0]), r["shard"]), turned, *own])
             elif r["row"]:
                 yield _batch(**{k: [np.frombuffer(r[k], np.int64)] if k != "shard" else [r[k]]
                                 for k in ("shard", "row", "start", "end")})
     if not transforms:
         return
-    shard, owner, content, row, start, size = (np.concatenate(c) for c in zip(*columns))
+    shard, turned, owner, content, row, start, size = (np.concatenate(c) for c in zip(*columns))
     row, start, size = row.astype(np.int64), start.astype(np.int64), size.astype(np.int64)
     order = np.lexsort((owner, content))
-    new = np.append(True, content[order][1:] != content[order][:-1])
-    whole = np.zeros(len(owner), bool)
-    whole[order] = owner[order] > owner[order][np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
-    string, offset = merged_repeats(transforms, owner, ~whole)
-    string, offset = np.append(string, np.flatnonzero(whole)), np.append(offset, np.zeros(whole.sum(), np.int64))
-    length = np.where(whole, size, WINDOW)[string]
-    for one in np.unique(shard[string]):
-        of = shard[string] == one
-        first = start[string[of]] + offset[of]
-        row_, start_, end_ = _runs(row[string[of]], first, first + length[of])
+    firsts = _firsts(content[order])
+    kind = np.empty(len(order), np.int64)
+    kind[order] = np.repeat(np.arange(len(firsts)), np.diff(firsts, append=len(order)))
+    least = owner[order[firsts]]
+    whole = owner > least[kind]
+    string, offset = merged_repeats(transforms, least[kind[turned]])
+    # The windows found count for every place that the first document has the fragment in.
+    string = kind[turned][string]
+    places = order[~whole[order]]
+    begin, end = (np.searchsorted(kind[places], string, side) for side in ("left", "right"))
+    count = end - begin
+    within = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    place, offset = places[np.repeat(begin, count) + within], np.repeat(offset, count)
+    place, offset = np.append(place, np.flatnonzero(whole)), np.append(offset, np.zeros(whole.sum(), np.int64))
+    length = np.where(whole, size, WINDOW)[place]
+    for one in np.unique(shard[place]):
+        of = shard[place] == one
+        first = start[place[of]] + offset[of]
+        row_, start_, end_ = _runs(row[place[of]], first, first + length[of])
         yield _batch(shard=[int(one)], row=[row_], start=[start_], end=[end_])
 
 
@@ -379,9 +401,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     def transforms(documents: pa.Table, replies: pa.Table) -> pa.Table:
         return _transforms(documents, replies, buckets)
 
-    shared = (by_shard.applyInArrow(names, "bucket long, shard long, names binary")
-              .groupBy("bucket").applyInArrow(_shared_names, "shard long, names binary"))
-    repeats = (by_shard.cogroup(shared.groupBy("shard"))
+    answers = (by_shard.applyInArrow(names, "bucket long, shard long, names binary, contents binary")
+               .groupBy("bucket").applyInArrow(_answers, "bucket long, shard long, answers binary"))
+    repeats = (by_shard.cogroup(answers.groupBy("shard"))
                .applyInArrow(transforms, "bucket long, shard long, symbols binary, owner binary, content binary, row binary, start binary, end binary")
                .groupBy("bucket").applyInArrow(_merge, "shard long, row binary, start binary, end binary"))
     return by_shard.cogroup(repeats.groupBy("shard")).applyInArrow(

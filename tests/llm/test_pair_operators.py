@@ -48,6 +48,20 @@ def test_repeats_match_brute_force(spark, monkeypatch, shard, bucket):
     assert sorted(map(tuple, got)) == kept_bytes(rows)
 
 
+def test_whole_copies_are_found_without_their_bytes():
+    rng = random.Random(8)
+    text = " ".join(words(rng, 200))
+    shards = [pa.table({"doc_id": [i], "text": [f"{text}{i}" + "".join(words(rng, 30))], "shard": [i]}) for i in range(4)]
+    told = pa.concat_tables([repeats._names((pa.scalar(i),), t, 1) for i, t in enumerate(shards)])
+    answers = pa.Table.from_batches(repeats._answers(iter(told.to_batches())))
+    sent = [repeats._transforms(t, answers.slice(i, 1), 1) for i, t in enumerate(shards)]
+    assert sum(len(x) for t in sent for x in t.column("symbols").to_pylist()) < 500
+    found = pa.Table.from_batches(repeats._merge(iter(pa.concat_tables(sent).to_batches())))
+    assert sorted(found.column("shard").to_pylist()) == [1, 2, 3]
+    for row, start, end in zip(*(found.column(c).to_pylist() for c in ("row", "start", "end"))):
+        assert [np.frombuffer(x, np.int64).tolist() for x in (row, start, end)] == [[0], [0], [len(text)]]
+
+
 def test_repeats_of_an_empty_table(spark):
     assert repeats.remove_repeats(spark.createDataFrame([], "doc_id long, text string, shard int")).count() == 0
 
