@@ -228,20 +228,25 @@ def _composite_group(pdf: pd.DataFrame) -> pd.DataFrame:
                          "start_time": [start], "n_channels": [len(same)], "samples": [comp]})
 
 
-def composite(traces: DataFrame) -> DataFrame:
+def composite(traces: DataFrame, encode=None, encoded: str = "array<double>") -> DataFrame:
     """One composite trace per event, kind and sensor: root sum of squares of the
     channels, signed like the channel of greatest variance (ties: smallest code;
     zero counts +). The longest channels take part that start within a
     millisecond of the earliest of them; NaN in any gives NaN.
 
     A group holds one sensor's channels (at most three rows), so the grouped
-    NumPy step is bounded.
+    NumPy step is bounded. ``encode`` turns each composite's samples into a value
+    of type ``encoded`` in that step, without a second Python worker per task.
     """
     t = traces.select("event_id", "kind", "sensor", "channel", "start_time", "samples")
-    schema = ("event_id string, kind string, sensor string, start_time timestamp, n_channels int, "
-              "samples array<double>")
-    out = t.groupBy("event_id", "kind", "sensor").applyInPandas(_composite_group, schema)
-    return out.withColumn("samples", restore_nan("samples"))
+    schema = f"event_id string, kind string, sensor string, start_time timestamp, n_channels int, samples {encoded}"
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        out = _composite_group(pdf)
+        return out if encode is None else out.assign(samples=[encode(a) for a in out["samples"]])
+
+    out = t.groupBy("event_id", "kind", "sensor").applyInPandas(run, schema)
+    return out.withColumn("samples", restore_nan("samples")) if encoded == "array<double>" else out
 
 
 def exponential_average(x: np.ndarray, alpha: np.ndarray) -> np.ndarray:

@@ -22,8 +22,8 @@ def event_bundles(spark: SparkSession, root: str) -> DataFrame:
     """One message per event and sensor with a composite waveform: the event's id is the key, its origin time the
     timestamp, and the value holds the sensor's picks and its waveform as packed text."""
     fixed = load(spark, root, "event_traces").where(F.col("kind") == "fixed")
-    waves = tr.composite(fixed).select("event_id", "sensor", F.unix_micros("start_time").alias("start_us"),
-                                       ms.pack_samples(F.col("samples")).alias("packed"))
+    waves = tr.composite(fixed, ms.packed_text, "string").select(
+        "event_id", "sensor", F.unix_micros("start_time").alias("start_us"), F.col("samples").alias("packed"))
     # The rate of the channels that the composite is made of: the longest, then the earliest.
     rates = fixed.groupBy("event_id", "sensor").agg(
         F.min_by("sample_rate", F.struct(-F.size("samples"), "start_time", "channel")).alias("sample_rate"))

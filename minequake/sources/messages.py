@@ -45,13 +45,17 @@ def read_messages(messages: DataFrame, schema: StructType | str) -> tuple[DataFr
             parsed.where(~good).drop("_m"))
 
 
+def packed_text(samples: np.ndarray | None) -> str | None:
+    """Base64 text of one array of samples as big-endian float32."""
+    return None if samples is None else base64.b64encode(np.asarray(samples, dtype=">f4").tobytes()).decode()
+
+
 @lazy_pandas_udf("string")
 def _pack(samples: pd.Series) -> pd.Series:
-    return pd.Series([None if a is None else base64.b64encode(np.asarray(a, dtype=">f4").tobytes()).decode()
-                      for a in samples])
+    return samples.map(packed_text)
 
 
-@lazy_pandas_udf("array<double>")
+@lazy_pandas_udf("array<double>", once=True)
 def _unpack(text: pd.Series) -> pd.Series:
     def one(t):
         try:

@@ -34,3 +34,12 @@ def test_damaged_messages_stop_no_other(spark, sf01, scratch):
     bundles, damaged = exchange.read_bundles(mixed)
     assert bundles.count() == 3
     assert sorted(str(r["value"]) for r in damaged.collect()) == sorted(map(str, bad))
+
+
+def test_each_step_of_the_exchange_runs_one_python_worker_per_task(spark, sf01):
+    def python_steps(df):
+        return df._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython")
+
+    messages = exchange.event_bundles(spark, sf01)
+    assert python_steps(messages) == 0  # besides the composite's grouped step, which packs its samples itself
+    assert python_steps(exchange.read_bundles(messages.checkpoint())[0]) == 1
