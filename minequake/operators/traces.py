@@ -326,12 +326,14 @@ def sta_lta_udf(samples: pd.Series, ns: pd.Series, nl: pd.Series) -> pd.Series:
     return pd.Series(_sta_lta_batch(samples, ns.to_numpy(), nl.to_numpy()))
 
 
+def _window_samples(rate: Column, *seconds: float) -> list[Column]:
+    return [F.floor(F.lit(s) * rate).cast("int") for s in seconds]
+
+
 def sta_lta(samples: Column, rate: Column, sta: float = 0.01, lta: float = 0.1) -> Column:
     """Recursive STA/LTA ratio with ``ns = int(sta * rate)``, ``nl = int(lta * rate)``;
     the first ``nl`` values are 0; traces with NaN give null."""
-    ns = F.floor(F.lit(sta) * rate).cast("int")
-    nl = F.floor(F.lit(lta) * rate).cast("int")
-    return sta_lta_udf(samples, ns, nl)
+    return sta_lta_udf(samples, *_window_samples(rate, sta, lta))
 
 
 def onsets(ratio: np.ndarray, on: float, off: float) -> list[tuple[int, int]]:
@@ -353,7 +355,10 @@ def onsets(ratio: np.ndarray, on: float, off: float) -> list[tuple[int, int]]:
     return res
 
 
-@pandas_udf("array<struct<n:int,on_index:int,off_index:int>>")
+INTERVALS = "array<struct<n:int,on_index:int,off_index:int>>"
+
+
+@pandas_udf(INTERVALS)
 def onsets_udf(ratio: pd.Series, on: pd.Series, off: pd.Series) -> pd.Series:
     out = []
     for r, a, b in zip(ratio, on, off):
@@ -365,10 +370,26 @@ def onsets_udf(ratio: pd.Series, on: pd.Series, off: pd.Series) -> pd.Series:
     return pd.Series(out)
 
 
+@pandas_udf(INTERVALS)
+def _sta_lta_onsets_udf(samples: pd.Series, ns: pd.Series, nl: pd.Series, on: pd.Series, off: pd.Series) -> pd.Series:
+    return onsets_udf.func(pd.Series(_sta_lta_batch(samples, ns.to_numpy(), nl.to_numpy())), on, off)
+
+
+def sta_lta_intervals(traces: DataFrame, samples: Column, sta: float = 0.01, lta: float = 0.1, on: float = 5.0,
+                      off: float = 3.0) -> DataFrame:
+    """The :func:`trigger_intervals` of the :func:`sta_lta` ratio of ``samples``, found in one Python step."""
+    windows = _window_samples(F.col("sample_rate"), sta, lta)
+    return _interval_rows(traces, _sta_lta_onsets_udf(samples, *windows, F.lit(on), F.lit(off)))
+
+
 def trigger_intervals(traces: DataFrame, ratio_col: str = "ratio", on: float = 5.0,
                       off: float = 3.0) -> DataFrame:
     """One row per on/off interval of a ratio trace, numbered from 1 per trace."""
-    t = traces.withColumn("_iv", F.explode(onsets_udf(F.col(ratio_col), F.lit(on), F.lit(off))))
+    return _interval_rows(traces, onsets_udf(F.col(ratio_col), F.lit(on), F.lit(off)))
+
+
+def _interval_rows(traces: DataFrame, intervals: Column) -> DataFrame:
+    t = traces.withColumn("_iv", F.explode(intervals))
     return t.withColumn("n", F.col("_iv.n")) \
         .withColumn("on_time", sample_time(F.col("start_time"), F.col("_iv.on_index"), F.col("sample_rate"))) \
         .withColumn("off_time", sample_time(F.col("start_time"), F.col("_iv.off_index"), F.col("sample_rate"))) \

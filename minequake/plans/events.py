@@ -340,8 +340,7 @@ def ingest_and_split_events(spark: SparkSession, root: str, min_sensors: int = 3
     t = longest_traces(spark, root).join(new.select("event_id"), "event_id", "left_semi")
     rates = t.groupBy("event_id", "sensor").agg(F.min("sample_rate").alias("sample_rate"))
     comp = tr.composite(t).join(rates, ["event_id", "sensor"])
-    comp = comp.withColumn("ratio", tr.sta_lta(tr.fill_nan(F.col("samples")), F.col("sample_rate"), sta, lta))
-    onsets = tr.trigger_intervals(comp.drop("samples"), "ratio", on, off) \
+    onsets = tr.sta_lta_intervals(comp, tr.fill_nan(F.col("samples")), sta, lta, on, off) \
         .select("event_id", "sensor", F.unix_micros("on_time").alias("t")).withColumn("cand", F.lit(True))
     w_us, b_us, a_us = int(round(window * 1e6)), int(round(before * 1e6)), int(round(after * 1e6))
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import tracemalloc
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from minequake.operators import traces as tr
 
@@ -49,3 +51,18 @@ def test_one_long_trace_does_not_pad_the_others():
     tracemalloc.stop()
     assert [len(r) for r in out] == [600] * 2000 + [100_000]
     assert peak < 64e6
+
+
+def test_intervals_in_one_step_equal_those_of_the_ratio(spark):
+    rng = np.random.default_rng(3)
+    quiet = rng.normal(size=(5, 3000))
+    quiet[:4, 1500:1600] *= 40.0
+    quiet[3, 7] = np.nan
+    start = dt.datetime(2026, 3, 2)
+    rows = [(i, start, 6000.0, x.tolist()) for i, x in enumerate(quiet)] + [(5, start, 6000.0, None), (6, start, 6000.0, [])]
+    traces = spark.createDataFrame(rows, "id int, start_time timestamp, sample_rate double, samples array<double>")
+    ratio = traces.withColumn("ratio", tr.sta_lta(F.col("samples"), F.col("sample_rate")))
+    want = tr.trigger_intervals(ratio).select("id", "n", "on_time", "off_time")
+    got = tr.sta_lta_intervals(traces, F.col("samples")).select("id", "n", "on_time", "off_time")
+    assert sorted(got.collect()) == sorted(want.collect()) and {r["id"] for r in got.collect()} >= {0, 1, 2}
+    assert got._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
