@@ -19,3 +19,21 @@ def test_udfs_get_batches_in_slices(spark):
     got = rows.select("id", _values_at_once(F.col("samples")).alias("n")).orderBy("id").collect()
     assert [r["id"] for r in got] == list(range(400))
     assert max(r["n"][0] for r in got) <= udf.SLICE_VALUES + 10_000
+
+
+@udf.lazy_pandas_udf("long")
+def _rows_at_once(samples: pd.Series) -> pd.Series:
+    return pd.Series([len(samples)] * len(samples))
+
+
+def test_python_workers_get_small_batches(spark):
+    rows = spark.range(0, 400, 1, 1).select(F.array_repeat(F.lit(1.0), 10_000).alias("samples"))
+    most = rows.select(_rows_at_once(F.col("samples")).alias("n")).agg(F.max("n")).first()[0]
+    assert most * 80_000 <= udf.BATCH_BYTES + 80_000
+
+
+def test_a_session_keeps_its_own_batch_size(spark):
+    own = spark.newSession()
+    own.conf.set(udf.BATCH_SIZE_KEY, "1048576")
+    udf.bound_batches(own)
+    assert own.conf.get(udf.BATCH_SIZE_KEY) == "1048576"
