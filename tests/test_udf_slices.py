@@ -7,6 +7,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from minequake.functions import udf
+from minequake.tables import load
 
 
 @udf.lazy_pandas_udf("array<double>")
@@ -37,3 +38,11 @@ def test_a_session_keeps_its_own_batch_size(spark):
     own.conf.set(udf.BATCH_SIZE_KEY, "1048576")
     udf.bound_batches(own)
     assert own.conf.get(udf.BATCH_SIZE_KEY) == "1048576"
+
+
+def test_batches_are_small_in_the_session_that_loads_the_table(spark, tmp_path):
+    rows = spark.range(0, 400, 1, 1).select(F.array_repeat(F.lit(1.0), 10_000).alias("samples"))
+    rows.write.parquet(str(tmp_path / "event_traces.parquet"))
+    traces = load(spark.newSession(), str(tmp_path), "event_traces")
+    most = traces.select(_rows_at_once(F.col("samples")).alias("n")).agg(F.max("n")).first()[0]
+    assert most * 80_000 <= udf.BATCH_BYTES + 80_000
