locate_by_picks: look only at grid nodes that can be the best for an event

Symptom: locating an event compared all its picks with all 16,038 grid nodes, so nearly all of the time was NumPy arithmetic in Python workers.
Evidence: over 9,000 events Python took 9,076 of 9,634 CPU seconds a GB, all in the stage that searches the grid.
Fix: every third node along each axis is tried first. The spread of an event's residuals can change only so much from one node to the next, so just the nodes around good ones are computed, by the same formula. Picks are handed over as Arrow tables instead of pandas frames.
Effect: at 1 GB of input CPU 1003 -> 412 s, shuffle 0.19 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 82 -> 26 s, peak JVM execution memory of a task 139 -> 139 MB; at 6 GB of input CPU 4850 -> 1338 s, shuffle 1.11 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 276 -> 80 s, peak JVM execution memory of a task 320 -> 286 MB; with hot keys, at 1 GB of input CPU 978 -> 380 s, shuffle 0.19 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 78 -> 23 s, peak JVM execution memory of a task 139 -> 139 MB.

@@ -11,7 +11,7 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -131,30 +131,48 @@ def grid_search_picks(picks: DataFrame, grid: Grid = Grid(), vp: float = VP, vs:
     travel time (ties: smallest ix, iy, iz); origin time is the mean.
 
     ``picks`` has ``event_id, phase, pick_us`` (epoch microseconds) and the
-    sensor's ``sx, sy, sz``. Each event's picks form one small group; NumPy
-    evaluates every node for it at once.
+    sensor's ``sx, sy, sz``. Each event's picks form one small group.
+
+    Every third node along each axis is tried first. From one node to another, the standard deviation changes by at most
+    their distance times the picks' root mean square slowness, so only nodes next to a good one can be the best.
     """
     ix, iy, iz, gx, gy, gz = grid.coords()
-
-    def search(pdf: pd.DataFrame) -> pd.DataFrame:
-        if len(pdf) < min_picks:
-            return pd.DataFrame(columns=["event_id", "ix", "iy", "iz", "x", "y", "z", "origin_us", "rms"])
-        ref = int(pdf["pick_us"].min())
-        p = (pdf["pick_us"].to_numpy(dtype=np.int64) - ref) / 1e6
-        v = np.where(pdf["phase"].to_numpy() == "P", vp, vs)
-        d = np.sqrt((gx[None, :] - pdf["sx"].to_numpy()[:, None]) ** 2
-                    + (gy[None, :] - pdf["sy"].to_numpy()[:, None]) ** 2
-                    + (gz[None, :] - pdf["sz"].to_numpy()[:, None]) ** 2)
-        r = p[:, None] - d / v[:, None]
+    shape = np.array([grid.nx, grid.ny, grid.nz])[:, None]
+    middles = np.stack(np.meshgrid(*(np.minimum(np.arange(1, n + 1, 3), n - 1) for n in shape.ravel()), indexing="ij")).reshape(3, -1)
+    steps = np.indices((3, 3, 3)).reshape(3, -1) - 1
+
+    def flat(nodes: np.ndarray) -> np.ndarray:
+        return (nodes[0] * grid.ny + nodes[1]) * grid.nz + nodes[2]
+
+    kinds = {"event_id": pa.string(), **dict.fromkeys(("ix", "iy", "iz"), pa.int32()), **dict.fromkeys("xyz", pa.float64()),
+             "origin_us": pa.int64(), "rms": pa.float64()}
+
+    def search(event: pa.Table) -> pa.Table:
+        if len(event) < min_picks:
+            return pa.schema(kinds).empty_table()
+        pick_us, phase, sx, sy, sz = (event[c].to_numpy()[:, None] for c in ("pick_us", "phase", "sx", "sy", "sz"))
+        ref = int(pick_us.min())
+        p = (pick_us - ref) / 1e6
+        v = np.where(phase == "P", vp, vs)
+
+        def residuals(n):
+            return p - np.sqrt((gx[n] - sx) ** 2 + (gy[n] - sy) ** 2 + (gz[n] - sz) ** 2) / v
+
+        spread = residuals(flat(middles)).std(axis=0)
+        most = spread.min() + math.sqrt(3 * (1 / v ** 2).mean()) * grid.spacing
+        # The margin covers rounding, and nodes in order give the smallest one of a tie.
+        nodes = (middles[:, ~(spread > most * (1 + 1e-9)), None] + steps[:, None]).reshape(3, -1)
+        nodes = np.unique(flat(nodes[:, ((nodes >= 0) & (nodes < shape)).all(axis=0)]))
+        r = residuals(nodes)
         mean = r.mean(axis=0)
-        var = ((r - mean[None, :]) ** 2).mean(axis=0)
-        k = int(np.argmin(var))
-        return pd.DataFrame({"event_id": [pdf["event_id"].iloc[0]], "ix": [int(ix[k])], "iy": [int(iy[k])],
-                             "iz": [int(iz[k])], "x": [float(gx[k])], "y": [float(gy[k])], "z": [float(gz[k])],
-                             "origin_us": [ref + int(np.floor(mean[k] * 1e6 + 0.5))],
-                             "rms": [float(math.sqrt(max(var[k], 0.0)))]})
+        var = ((r - mean) ** 2).mean(axis=0)
+        best = int(np.argmin(var))
+        k = nodes[best]
+        found = (event["event_id"][0].as_py(), ix[k], iy[k], iz[k], gx[k], gy[k], gz[k], ref + int(np.floor(mean[best] * 1e6 + 0.5)),
+                 math.sqrt(max(var[best], 0.0)))
+        return pa.table([[value] for value in found], schema=pa.schema(kinds))
 
     schema = "event_id string, ix int, iy int, iz int, x double, y double, z double, origin_us long, rms double"
-    out = picks.groupBy("event_id").applyInPandas(search, schema)
+    out = picks.select("event_id", "phase", "pick_us", "sx", "sy", "sz").groupBy("event_id").applyInArrow(search, schema)
     return out.select("event_id", "ix", "iy", "iz", "x", "y", "z",
                       F.timestamp_micros("origin_us").alias("origin_time"), "rms")
