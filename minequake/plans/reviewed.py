recharacterize_reviewed_events: measure waveforms once and store the result

Symptom: magnitude, energy, corner frequency and mechanism each had the waveforms measured again, and joining the source parameters repeated all of it.
Evidence: the plan held 12 grouped pandas steps and 44 exchanges; 121 MB of shuffled traces were read four times (481 MB), and four stages of 14 to 15 s did the same work.
Fix: the measures and the results per event are stored once in the checkpoint folder, and later steps read them from there.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1230 -> 900 s, shuffle 1.00 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.69 GB, longest task 30 -> 20 s, peak JVM execution memory of a task 405 -> 271 MB; at 6 GB of input CPU 5909 -> 2469 s, shuffle 6.31 -> 6.30 GB, spill 0.00 -> 0.00 GB, read 4.10 -> 4.15 GB, longest task 119 -> 59 s, peak JVM execution memory of a task 408 -> 312 MB; with hot keys, at 1 GB of input CPU 1696 -> 726 s, shuffle 1.00 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.69 GB, longest task 47 -> 13 s, peak JVM execution memory of a task 405 -> 271 MB.

@@ -47,10 +47,12 @@ def recharacterize_reviewed_events(spark: SparkSession, root: str, store: str |
     found = written(found.select("event_id", "n_picks", "x", "y", "z", "origin_time"), "relocated")
     origins = found.select("event_id", *(F.col(c).alias(f"o{c}") for c in "xyz"))
 
-    measures = ch.measure_arrivals(load(spark, root, "event_traces").where("kind = 'fixed'"),
-                                   usable.join(origins, "event_id", "left_semi").select("event_id", "sensor", "arrival_id", "phase", "pick_time"),
-                                   origins, sensors)
+    # Measures and results each feed several later steps, so they are computed once and stored.
+    measures = written(ch.measure_arrivals(load(spark, root, "event_traces").where("kind = 'fixed'"),
+                                           usable.join(origins, "event_id", "left_semi").select("event_id", "sensor", "arrival_id", "phase", "pick_time"),
+                                           origins, sensors), "measures")
     solved = found.join(event_results(measures, origins, sensors, vp, vs), "event_id", "left").withColumnRenamed("moment_magnitude", "magnitude")
+    solved = written(solved, "results")
     solved = solved.join(cat.source_parameters(solved, vs=vs), "event_id")
     solved = written(solved.select("event_id", "n_picks", "x", "y", "z", "origin_time", *RESULTS, "strike", "dip", "rake"), "solved")
 

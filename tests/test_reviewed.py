@@ -40,6 +40,19 @@ def test_picks_off_the_preferred_origin_change_nothing(spark, sf01, scratch):
     assert before and before == after
 
 
+def test_waveforms_are_measured_once(spark, sf01, monkeypatch):
+    given = []
+
+    def noting(step):
+        return lambda first, *args, **options: given.append(first) or step(first, *args, **options)
+
+    monkeypatch.setattr(reviewed, "event_results", noting(reviewed.event_results))
+    monkeypatch.setattr(reviewed.cat, "source_parameters", noting(reviewed.cat.source_parameters))
+    reviewed.recharacterize_reviewed_events(spark, sf01)
+    # Both steps use what they are given several times, so it must be stored and not hold the steps before it.
+    assert len(given) == 2 and not any("FlatMapGroups" in g._jdf.queryExecution().toString() for g in given)
+
+
 def test_pick_errors_match_a_direct_computation(spark, data_dir):
     root = os.path.join(data_dir, "sf0.1")
     events = ev.current_versions(spark.read.parquet(f"{root}/quake_events.parquet"))
